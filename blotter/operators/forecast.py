@@ -68,7 +68,7 @@ def count_pipeline(num_features: int = 5000, reg_param: float = 0.2, max_iter: i
         HashingTF(inputCol="district_tokens", outputCol="district_features", numFeatures=num_features),
         LinearRegression(featuresCol="district_features", labelCol="label",
                          predictionCol="district_level", fitIntercept=False,
-                         standardization=False, regParam=0.0, maxIter=max_iter, tol=1e-9),
+                         standardization=False, regParam=0.0, maxIter=max_iter),
     ]
     if date_effect:
         stages += [
@@ -76,7 +76,7 @@ def count_pipeline(num_features: int = 5000, reg_param: float = 0.2, max_iter: i
             SQLTransformer(statement="SELECT *, label - district_level AS residual FROM __THIS__"),
             LinearRegression(featuresCol="date_features", labelCol="residual",
                              predictionCol="date_effect", fitIntercept=False,
-                             standardization=False, regParam=reg_param, maxIter=max_iter, tol=1e-9),
+                             standardization=False, regParam=reg_param, maxIter=max_iter),
             SQLTransformer(statement="SELECT *, district_level + date_effect AS prediction FROM __THIS__"),
         ]
     else:

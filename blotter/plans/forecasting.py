@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from blotter.operators import forecast
 from blotter.plans.common import cleaned_reports, json_dashboard
 from blotter.plans.context import job_dir, state_dir
+from blotter.plans.ingest import CLEANED_REPORTS_SQL
 from blotter.sources import read_table
 
 FIRST_VALIDATION_YEAR = 2014
@@ -138,3 +139,37 @@ def rolling_year_backtest(spark: SparkSession, source_dir: str, years=BACKTEST_Y
     for r in results[1:]:
         out = out.unionByName(r)
     return out.select("year", "n", "hits", (F.col("hits") / F.col("n") * 100).alias("pct"))
+
+
+# Reference SQL (DuckDB) for the label series and the district-mean baseline.
+_DAILY = CLEANED_REPORTS_SQL + """
+, daily AS (
+  SELECT district, incident_date, count(*) AS n,
+         CASE WHEN year(incident_date) < 2014 THEN 'train' ELSE 'validation' END AS split
+  FROM cleaned WHERE incident_date IS NOT NULL GROUP BY district, incident_date
+)
+"""
+DAILY_DISTRICT_COUNTS_SQL = _DAILY + "SELECT district, incident_date, n FROM daily"
+DAILY_COUNTS_SPLIT_SQL = _DAILY + "SELECT * FROM daily"
+DISTRICT_LEVEL_ACCURACY_SQL = _DAILY + """
+, means AS (SELECT district, avg(n) AS m FROM daily WHERE split = 'train' GROUP BY district)
+SELECT split, count(*) AS n, count_if(abs(d.n - trunc(m.m)) <= 3) AS hits,
+       count_if(abs(d.n - trunc(m.m)) <= 3) / count(*) * 100 AS pct
+FROM daily d LEFT JOIN means m ON d.district IS NOT DISTINCT FROM m.district
+GROUP BY split
+"""
+FORECAST_GRID_SQL = CLEANED_REPORTS_SQL + """
+SELECT district, CAST(d AS DATE) AS forecast_date
+FROM (SELECT DISTINCT district FROM cleaned WHERE district IS NOT NULL),
+     range(DATE '2017-01-01', DATE '2017-01-31', INTERVAL 1 DAY) t(d)
+"""
+DISTRICT_LEVEL_FORECAST_SQL = _DAILY + """
+, means AS (SELECT district, avg(n) AS m FROM daily WHERE split = 'train' GROUP BY district)
+, grid AS (
+  SELECT district, CAST(d AS DATE) AS forecast_date
+  FROM (SELECT DISTINCT district FROM cleaned WHERE district IS NOT NULL),
+       range(DATE '2017-01-01', DATE '2017-01-31', INTERVAL 1 DAY) t(d)
+)
+SELECT g.district, g.forecast_date, CAST(trunc(m.m) AS BIGINT) AS predicted
+FROM grid g LEFT JOIN means m ON g.district = m.district
+"""

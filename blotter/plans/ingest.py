@@ -97,3 +97,91 @@ def query_reports(df: DataFrame, sql: str, name: str = "offence_reports") -> Dat
 def ad_hoc_sql_over_reports(spark: SparkSession, source_dir: str, sql: str = DEFAULT_AD_HOC_SQL) -> DataFrame:
     """Run a user's SQL text over the cleaned offence table, named ``offence_reports``."""
     return query_reports(cleaned_reports(spark, source_dir), sql)
+
+
+# Reference SQL (DuckDB) for the cleaned rows, over the raw ``offence_reports``
+# table; the other jobs' reference SQL starts from this common table expression.
+CLEANED_REPORTS_SQL = """
+WITH cleaned AS (
+  SELECT
+    incident_num AS incident_id,
+    translate(nullif(category, ''), '/,', '--') AS category,
+    translate(nullif(descript, ''), ',', ';') AS description,
+    nullif(day_of_week, '') AS day_of_week,
+    CASE WHEN regexp_full_match(report_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+         THEN CAST(try_strptime(report_date, '%m/%d/%Y') AS DATE) END AS incident_date,
+    nullif(report_time, '') AS time_of_day,
+    TRY_CAST(substr(nullif(report_time, ''), 1, 2) AS INTEGER) AS hour,
+    nullif(pd_district, '') AS district,
+    translate(nullif(resolution, ''), ',', ';') AS resolution,
+    translate(nullif(address, ''), '/', '-') AS address,
+    TRY_CAST(nullif(x, '') AS DOUBLE) AS x,
+    TRY_CAST(nullif(y, '') AS DOUBLE) AS y,
+    nullif(location, '') AS location,
+    nullif(pd_id, '') AS offence_id,
+    TRY_CAST(nullif(split_part(nullif(report_date, ''), '/', 1), '') AS INTEGER) AS month,
+    TRY_CAST(nullif(split_part(nullif(report_date, ''), '/', 2), '') AS INTEGER) AS day,
+    TRY_CAST(nullif(split_part(nullif(report_date, ''), '/', 3), '') AS INTEGER) AS year
+  FROM offence_reports
+)
+"""
+
+CLEAN_OFFENCE_REPORTS_SQL = CLEANED_REPORTS_SQL + "SELECT * FROM cleaned"
+
+WRITE_REPORTS_BY_YEAR_SQL = CLEAN_OFFENCE_REPORTS_SQL
+
+DUPLICATE_OFFENCE_ROWS_SQL = """
+SELECT pd_id, count(*) AS copies FROM offence_reports GROUP BY pd_id HAVING count(*) > 1
+"""
+
+EXPORT_REPORTS_FOR_MAPPING_SQL = """
+WITH exported AS (
+  SELECT
+    incident_num AS incident_id,
+    replace(nullif(category, ''), '/', '-') AS category,
+    nullif(descript, '') AS description,
+    nullif(day_of_week, '') AS day_of_week,
+    CASE WHEN regexp_full_match(report_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+         THEN CAST(try_strptime(report_date, '%m/%d/%Y') AS DATE) END AS incident_date,
+    nullif(report_time, '') AS time_of_day,
+    nullif(pd_district, '') AS district,
+    CASE WHEN resolution = 'NONE' THEN 'NO RESOLUTION' ELSE nullif(resolution, '') END AS resolution,
+    replace(nullif(address, ''), '/', '-') AS address,
+    TRY_CAST(nullif(x, '') AS DOUBLE) AS x,
+    TRY_CAST(nullif(y, '') AS DOUBLE) AS y,
+    nullif(location, '') AS location,
+    nullif(pd_id, '') AS offence_id
+  FROM offence_reports
+)
+SELECT CAST(row_number() OVER (ORDER BY offence_id NULLS FIRST) - 1 AS BIGINT) AS row_index,
+       incident_id, category, description, day_of_week, incident_date, time_of_day, district,
+       resolution, address, x, y, location, offence_id,
+       CAST(year(incident_date) AS INTEGER) AS year, CAST(month(incident_date) AS INTEGER) AS month,
+       CAST(day(incident_date) AS INTEGER) AS day
+FROM exported
+"""
+
+
+def _quality_row(name: str, unparsable: str = "false") -> str:
+    missing = f"{name} IS NULL" if name == "incident_num" else f"({name} IS NULL OR {name} = '')"
+    return (f"SELECT '{name}' AS column_name, CAST(count_if({missing}) AS BIGINT) AS missing, "
+            f"CAST(count_if(NOT {missing} AND ({unparsable})) AS BIGINT) AS unparsable FROM offence_reports")
+
+
+OFFENCE_FIELD_QUALITY_SQL = "\nUNION ALL\n".join([
+    _quality_row("incident_num"),
+    _quality_row("category", "regexp_matches(category, '\\p{Ll}') OR category LIKE ' %' OR category LIKE '% '"),
+    _quality_row("descript"),
+    _quality_row("day_of_week"),
+    _quality_row("report_date", "NOT coalesce(regexp_full_match(report_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') "
+                                "AND try_strptime(report_date, '%m/%d/%Y') IS NOT NULL, false)"),
+    _quality_row("report_time", "NOT regexp_full_match(report_time, '([01]?[0-9]|2[0-3]):[0-5][0-9]')"),
+    _quality_row("pd_district", "pd_district NOT IN ('SOUTHERN', 'MISSION', 'NORTHERN', 'CENTRAL', 'BAYVIEW', "
+                                "'TENDERLOIN', 'INGLESIDE', 'TARAVAL', 'PARK', 'RICHMOND')"),
+    _quality_row("resolution"),
+    _quality_row("address"),
+    _quality_row("x", "NOT regexp_full_match(x, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')"),
+    _quality_row("y", "NOT regexp_full_match(y, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')"),
+    _quality_row("location"),
+    _quality_row("pd_id"),
+])

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.operators import headlines, ranking, summaries
 from blotter.plans.common import cleaned_reports, csv_report, json_dashboard, offence_classes
 from blotter.plans.context import job_dir
+from blotter.plans.ingest import CLEANED_REPORTS_SQL
 from blotter.sources import stage_counts
 
 # Reporting period of the dashboard: the year, its month, and the first day of the "week".
@@ -195,3 +196,172 @@ def headline_category(spark: SparkSession, source_dir: str, out_dir: str | None
     leaders = headlines.category_period_leaders(cleaned_reports(spark, source_dir), *period)
     res = headlines.headline_category(leaders)
     return json_dashboard(res, job_dir(spark, "dashboard/headline_category", out_dir))
+
+
+# Reference SQL (DuckDB) for the report jobs, over the raw tables.
+_C = CLEANED_REPORTS_SQL
+
+_MONTH_LABEL = ("CASE WHEN month BETWEEN 1 AND 12 THEN ['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug',"
+                "'Sep','Oct','Nov','Dec'][month] ELSE CAST(month AS VARCHAR) END")
+
+MONTHLY_CATEGORY_REPORT_SQL = _C + f"""
+SELECT {_MONTH_LABEL} AS month_name, category, count(category) AS n FROM cleaned GROUP BY month, category
+"""
+MONTHLY_COUNTS_SQL = _C + "SELECT month, count(category) AS n FROM cleaned GROUP BY month"
+HOURLY_COUNTS_SQL = _C + "SELECT hour, count(category) AS n FROM cleaned GROUP BY hour"
+YEARLY_CATEGORY_COUNTS_SQL = _C + "SELECT year, category, count(category) AS n FROM cleaned GROUP BY year, category"
+WEEKDAY_HOUR_COUNTS_SQL = _C + """
+SELECT day_of_week, hour, count(category) AS n FROM cleaned GROUP BY day_of_week, hour
+"""
+CATEGORY_COUNTS_SQL = _C + "SELECT category, count(*) AS n FROM cleaned GROUP BY category"
+DISTRICT_RESOLUTION_COUNTS_SQL = _C + """
+SELECT district, resolution, count(*) AS n FROM cleaned GROUP BY district, resolution
+"""
+INCIDENT_WEIGHTS_SQL = _C + """
+SELECT incident_id, district, year, x, y, count(*) AS weight FROM cleaned GROUP BY incident_id, district, year, x, y
+"""
+RESOLUTION_POINTS_SQL = _C + "SELECT DISTINCT incident_id, district, year, resolution, x, y FROM cleaned"
+DISTRICT_ADDRESSES_SQL = _C + "SELECT DISTINCT district, address FROM cleaned"
+ADDRESS_COUNTS_SQL = _C + "SELECT district, address, count(category) AS n FROM cleaned GROUP BY district, address"
+REPEAT_ADDRESS_TOTALS_SQL = _C + """
+SELECT district, count(*) AS addresses, CAST(sum(n) AS BIGINT) AS n
+FROM (SELECT district, address, count(category) AS n FROM cleaned GROUP BY district, address)
+WHERE district IN ('NORTHERN', 'SOUTHERN', 'CENTRAL') AND n <> 1
+GROUP BY district
+"""
+ADDRESS_CORRELATION_SQL = _C + """
+, totals AS (
+  SELECT district, count(*) AS addresses, sum(n) AS n
+  FROM (SELECT district, address, count(category) AS n FROM cleaned GROUP BY district, address)
+  WHERE district IN ('NORTHERN', 'SOUTHERN', 'CENTRAL') AND n <> 1
+  GROUP BY district
+)
+SELECT CASE WHEN stddev_pop(addresses) * stddev_pop(n) > 0
+            THEN covar_pop(addresses, n) / (stddev_pop(addresses) * stddev_pop(n)) END AS r
+FROM totals
+"""
+_RATE = """
+SELECT district, count_if(resolution IS NOT NULL AND resolution <> 'NONE') AS resolved,
+       count(resolution) AS total
+FROM cleaned WHERE district IS NOT NULL GROUP BY district
+"""
+RESOLUTION_RATE_BY_DISTRICT_SQL = _C + f"""
+SELECT district, resolved, total, resolved / total * 100 AS pct FROM ({_RATE}) WHERE resolved >= 2
+"""
+RESOLUTION_CORRELATION_SQL = _C + f"""
+SELECT CASE WHEN stddev_pop(resolved) * stddev_pop(total) > 0
+            THEN covar_pop(resolved, total) / (stddev_pop(resolved) * stddev_pop(total)) END AS r
+FROM ({_RATE}) WHERE resolved >= 2
+"""
+MONTHLY_RESOLUTION_RATE_SQL = _C + """
+SELECT year, month, district, resolved, total, resolved / total * 100 AS pct
+FROM (SELECT year, month, district,
+             count_if(resolution IS NOT NULL AND resolution <> 'NONE') AS resolved, count(resolution) AS total
+      FROM cleaned WHERE year IS NOT NULL AND month IS NOT NULL AND district IS NOT NULL
+      GROUP BY year, month, district)
+WHERE total >= 1
+"""
+_CLASS_COUNTS = """
+, flags AS (
+  SELECT category, bool_or(class_name = 'blue') AS is_blue, bool_or(class_name = 'white') AS is_white
+  FROM offence_classes GROUP BY category
+), class_counts AS (
+  SELECT c.year, c.district, count(c.category) AS total,
+         count(*) FILTER (WHERE f.is_blue) AS blue, count(*) FILTER (WHERE f.is_white) AS white
+  FROM cleaned c LEFT JOIN flags f ON c.category = f.category
+  GROUP BY c.year, c.district
+)
+"""
+COLLAR_CLASS_COUNTS_SQL = _C + _CLASS_COUNTS + "SELECT * FROM class_counts"
+COLLAR_CLASS_SHARES_SQL = _C + _CLASS_COUNTS + """
+SELECT year, district, white / total * 100 AS white_pct, blue / total * 100 AS blue_pct
+FROM class_counts WHERE year IS NOT NULL AND district IS NOT NULL AND blue >= 1 AND white >= 1
+"""
+COLLAR_YEARLY_PEAKS_SQL = _C + _CLASS_COUNTS + """
+SELECT year, max(white) AS white_peak, max(blue) AS blue_peak
+FROM class_counts WHERE year IS NOT NULL GROUP BY year HAVING max(white) >= 1 AND max(blue) >= 1
+"""
+
+
+def _top_k_sql(key: str, label: str, drop_singletons: bool, k: int = 3) -> str:
+    where = "WHERE n <> 1" if drop_singletons else ""
+    return _C + f"""
+SELECT {label}, category, n FROM (
+  SELECT *, dense_rank() OVER (PARTITION BY {key} ORDER BY n DESC) AS r
+  FROM (SELECT {key}, category, count(category) AS n FROM cleaned GROUP BY {key}, category) {where}
+) WHERE r <= {k}
+"""
+
+
+TOP_CATEGORIES_BY_DISTRICT_SQL = _top_k_sql("district", "district", True)
+TOP_CATEGORIES_BY_HOUR_SQL = _top_k_sql("hour", "hour", False)
+TOP_CATEGORIES_BY_MONTH_SQL = _top_k_sql("month", _MONTH_LABEL + " AS month_name", False)
+PEAK_HOUR_BY_WEEKDAY_SQL = _C + """
+SELECT day_of_week, hour, n FROM (
+  SELECT *, max(n) OVER (PARTITION BY day_of_week) AS top
+  FROM (SELECT day_of_week, hour, count(category) AS n FROM cleaned
+        WHERE day_of_week IS NOT NULL GROUP BY day_of_week, hour)
+) WHERE n = top
+"""
+DOMINANT_CATEGORY_BY_HOUR_DISTRICT_SQL = _C + """
+SELECT hour, district, category, n FROM (
+  SELECT *, max(n) OVER (PARTITION BY hour, district) AS top
+  FROM (SELECT hour, district, category, count(*) AS n FROM cleaned
+        WHERE category IS NOT NULL AND category <> 'OTHER OFFENSES' AND hour IS NOT NULL AND district IS NOT NULL
+        GROUP BY hour, district, category)
+) WHERE n = top
+"""
+TOP_ADDRESSES_BY_DISTRICT_SQL = _C + """
+SELECT district, address, n FROM (
+  SELECT *, dense_rank() OVER (PARTITION BY district ORDER BY n DESC) AS r
+  FROM (SELECT district, address, count(category) AS n FROM cleaned
+        WHERE district IS NOT NULL AND address IS NOT NULL GROUP BY district, address)
+) WHERE r <= 3
+"""
+_PERIOD = """
+, period AS (
+  SELECT district, category,
+         month = 11 AS in_month, month = 11 AND day >= 3 AS in_week
+  FROM cleaned WHERE year = 2016
+)
+"""
+PERIOD_TOTALS_SQL = _C + _PERIOD + """
+SELECT count_if(in_week AND category IS NOT NULL) AS week_n,
+       count_if(in_month AND category IS NOT NULL) AS month_n,
+       count(category) AS year_n
+FROM period HAVING count_if(in_week) > 0
+"""
+DISTRICT_PERIOD_COUNTS_SQL = _C + _PERIOD + """
+SELECT district, count_if(in_week AND category IS NOT NULL) AS week_n,
+       count_if(in_month AND category IS NOT NULL) AS month_n, count(category) AS year_n
+FROM period GROUP BY district
+"""
+HEADLINE_DISTRICT_SQL = _C + _PERIOD + """
+SELECT district, week_n, month_n, year_n FROM (
+  SELECT district, count_if(in_week AND category IS NOT NULL) AS week_n,
+         count_if(in_month AND category IS NOT NULL) AS month_n, count(category) AS year_n,
+         count_if(in_week) AS week_rows
+  FROM period WHERE district IS NOT NULL GROUP BY district
+) WHERE week_rows > 0
+ORDER BY week_n DESC, month_n DESC, year_n DESC, district LIMIT 1
+"""
+_LEADERS = """
+, leaders AS (
+  SELECT period, category, n FROM (
+    SELECT period, category, n, row_number() OVER (PARTITION BY period ORDER BY n DESC, category) AS r
+    FROM (
+      SELECT 'week' AS period, category, count_if(in_week) AS n FROM period WHERE category IS NOT NULL GROUP BY category
+      UNION ALL
+      SELECT 'month', category, count_if(in_month) FROM period WHERE category IS NOT NULL GROUP BY category
+      UNION ALL
+      SELECT 'year', category, count(*) FROM period WHERE category IS NOT NULL GROUP BY category
+    ) WHERE n > 0
+  ) WHERE r = 1
+)
+"""
+CATEGORY_PERIOD_LEADERS_SQL = _C + _PERIOD + _LEADERS + "SELECT * FROM leaders"
+HEADLINE_CATEGORY_SQL = _C + _PERIOD + _LEADERS + """
+SELECT min(category) AS category, max(n) FILTER (WHERE period = 'week') AS week_n,
+       max(n) FILTER (WHERE period = 'month') AS month_n, max(n) FILTER (WHERE period = 'year') AS year_n
+FROM leaders HAVING count(*) = 3 AND min(category) = max(category)
+"""

@@ -106,4 +106,5 @@ def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
     return (spark.read.option("header", True)
             .option("inferSchema", True)
             .option("escape", '"')
+            .option("recursiveFileLookup", True)
             .csv(path))

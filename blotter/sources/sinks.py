@@ -14,9 +14,12 @@ def write_csv_report(df: DataFrame, path: str, header: bool = True, single_file:
     tables); row-level outputs should keep their partitions.
     """
     out = df.coalesce(1) if single_file else df
+    # Spark's CSV writer trims values by default; text is kept exactly.
     (out.write.mode(mode)
         .option("header", header)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path))
 
 
@@ -53,7 +56,11 @@ def stage_counts(counts: DataFrame, table: str, path: str | None = None) -> Data
     """
     spark = counts.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    writer = counts.write.format("csv").option("sep", ",").mode("overwrite")
+    writer = (counts.write.format("csv")
+              .option("sep", ",")
+              .option("ignoreLeadingWhiteSpace", False)
+              .option("ignoreTrailingWhiteSpace", False)
+              .mode("overwrite"))
     if path:
         writer = writer.option("path", path)
     writer.saveAsTable(table)

@@ -11,7 +11,7 @@ from blotter.plans.common import cleaned_reports, raw_reports
 from blotter.plans.context import job_dir
 from blotter.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
 from blotter.sources import read_table, write_csv_report, write_parquet_table, write_partitioned_by_year
-from blotter.sources.csv_lines import ingest_lines
+from blotter.sources.csv_lines import bad_lines, ingest_lines, parse_report_lines
 
 
 def clean_offence_reports(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -41,8 +41,15 @@ def ingest_report_csv(spark: SparkSession, source_dir: str, out_dir: str | None
 
 
 def quarantine_report_lines(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The export lines that cannot be read as records, as stored in the quarantine."""
-    return _ingest(spark, source_dir, out_dir)[1]
+    """The export lines that cannot be read as records, stored in the quarantine.
+
+    Uses the ingest's parsing rules but writes only the quarantine, so a
+    cleaned table stored by ``ingest_report_csv`` is left as it is.
+    """
+    bad = bad_lines(parse_report_lines(read_table(spark, source_dir, "report_lines")))
+    quarantine = job_dir(spark, "quarantine", out_dir)
+    write_parquet_table(bad, quarantine)
+    return spark.read.schema(bad.schema).parquet(quarantine)
 
 
 def export_reports_for_mapping(spark: SparkSession, source_dir: str, out_dir: str | None = None,

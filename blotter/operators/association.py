@@ -117,10 +117,8 @@ def category_sets(df: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_set("category")).alias("items")))
 
 
-def category_pairs(df: DataFrame) -> DataFrame:
-    """(category_a, category_b, incidents): incidents holding both, a < b, highest first."""
-    sets = category_sets(df)
-
+def pair_incidents(sets: DataFrame) -> DataFrame:
+    """(category_a, category_b, incidents) from (incident_id, items) sorted distinct sets."""
     def pairs_from(a, i):
         rest = F.slice("items", i + 2, F.size("items"))
         return F.transform(rest, lambda b: F.struct(a.alias("category_a"), b.alias("category_b")))
@@ -131,6 +129,11 @@ def category_pairs(df: DataFrame) -> DataFrame:
             .orderBy(F.desc("incidents"), "category_a", "category_b"))
 
 
+def category_pairs(df: DataFrame) -> DataFrame:
+    """(category_a, category_b, incidents): incidents holding both, a < b, highest first."""
+    return pair_incidents(category_sets(df))
+
+
 def category_dependencies(df: DataFrame) -> DataFrame:
     """(category, depends_on, dependency): shared incidents / rows of ``category``.
 

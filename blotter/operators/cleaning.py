@@ -25,6 +25,13 @@ def _blanked(raw: DataFrame) -> dict:
     return cols
 
 
+def _swap(c, pairs):
+    """Replace every occurrence of each single character by another (literal, no regex)."""
+    for old, new in pairs:
+        c = F.replace(c, F.lit(old), F.lit(new))
+    return c
+
+
 def clean_reports(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Clean raw offence rows; one output row per input row, repeats kept.
 
@@ -40,15 +47,15 @@ def clean_reports(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return raw.select(
         *[F.col(k) for k in keep],
         s["incident_num"].cast("bigint").alias("incident_id"),
-        F.translate(s["category"], "/,", "--").alias("category"),
-        F.translate(s["descript"], ",", ";").alias("description"),
+        _swap(s["category"], [("/", "-"), (",", "-")]).alias("category"),
+        _swap(s["descript"], [(",", ";")]).alias("description"),
         s["day_of_week"].alias("day_of_week"),
         parse_report_date(date).alias("incident_date"),
         s["report_time"].alias("time_of_day"),
         hour_of_day(s["report_time"]).alias("hour"),
         s["pd_district"].alias("district"),
-        F.translate(s["resolution"], ",", ";").alias("resolution"),
-        F.translate(s["address"], "/", "-").alias("address"),
+        _swap(s["resolution"], [(",", ";")]).alias("resolution"),
+        _swap(s["address"], [("/", "-")]).alias("address"),
         to_number(s["x"]).alias("x"),
         to_number(s["y"]).alias("y"),
         s["location"].alias("location"),
@@ -78,14 +85,14 @@ def clean_for_export(raw: DataFrame) -> DataFrame:
     res = s["resolution"]
     return raw.select(
         s["incident_num"].cast("bigint").alias("incident_id"),
-        F.translate(s["category"], "/", "-").alias("category"),
+        _swap(s["category"], [("/", "-")]).alias("category"),
         s["descript"].alias("description"),
         s["day_of_week"].alias("day_of_week"),
         date.alias("incident_date"),
         s["report_time"].alias("time_of_day"),
         s["pd_district"].alias("district"),
         F.when(res == F.lit(UNRESOLVED), F.lit("NO RESOLUTION")).otherwise(res).alias("resolution"),
-        F.translate(s["address"], "/", "-").alias("address"),
+        _swap(s["address"], [("/", "-")]).alias("address"),
         to_number(s["x"]).alias("x"),
         to_number(s["y"]).alias("y"),
         s["location"].alias("location"),

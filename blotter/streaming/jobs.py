@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
 
+from blotter.operators.association import pair_incidents
 from blotter.operators.cleaning import clean_reports
 from blotter.operators.ranking import rank_district_categories
 from blotter.plans.context import state_dir
@@ -31,10 +32,6 @@ from blotter.streaming.io import (
     use_rocksdb_state,
 )
 
-PAIR_SCHEMA = StructType([StructField("category_a", StringType(), True),
-                          StructField("category_b", StringType(), True)])
-
-
 def _dirs(spark: SparkSession, job: str, source_dir: str, out_dir: str | None) -> tuple[str, str]:
     root = state_dir(spark, f"streams/{job}", source_dir, out_dir)
     return f"{root}/table", f"{root}/checkpoint"
@@ -145,55 +142,39 @@ def stream_incident_weights(spark: SparkSession, source_dir: str, out_dir: str |
 
 # Category pairs with per-incident state -------------------------------------------------------
 
-def start_category_pairs(spark: SparkSession, source_dir: str, table: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None, trigger: dict | None = None) -> StreamingQuery:
-    """Start the pair-counting query; it writes one row per new pair of an incident.
+SET_SCHEMA = StructType([StructField("incident_id", LongType(), True),
+                         StructField("items", ArrayType(StringType()), True)])
 
-    The state function is defined here so that it travels to the Python
-    workers by value.
-    """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    def _pairs_of_new_categories(key, batches, state):
-        """Emit each category pair of an incident once, when its second member first arrives.
-
-        The state holds the incident's distinct categories seen so far, at most one
-        entry per category, so it stays small however many rows the incident has.
-        """
-        import pandas as pd
-
-        seen = set(state.get[0]) if state.exists else set()
-        arrived = set()
-        for batch in batches:
-            arrived.update(batch["category"].dropna().unique().tolist())
-        new = sorted(arrived - seen)
-        if not new:
-            return
-        pairs = [(min(a, b), max(a, b)) for a in new for b in seen]
-        pairs += [(a, b) for i, a in enumerate(new) for b in new[i + 1:]]
-        state.update((sorted(seen | set(new)),))
-        if pairs:
-            yield pd.DataFrame(pairs, columns=["category_a", "category_b"])
 
+def start_category_sets(spark: SparkSession, source_dir: str, table: str, checkpoint: str,
+                        max_files_per_trigger: int | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Keep each incident's distinct categories in the state store; write the sets that change.
+
+    The state per incident holds at most one entry per category, so it stays
+    small however many rows the incident has, and the aggregation runs in the
+    JVM. Each micro-batch writes the new sets of the incidents it touched.
+    """
     use_rocksdb_state(spark)
-    rows = (_cleaned_stream(spark, source_dir, max_files_per_trigger)
+    sets = (_cleaned_stream(spark, source_dir, max_files_per_trigger)
             .where(F.col("incident_id").isNotNull() & F.col("category").isNotNull())
-            .select("incident_id", "category"))
-    pairs = rows.groupBy("incident_id").applyInPandasWithState(
-        _pairs_of_new_categories, PAIR_SCHEMA, "categories array<string>", "append",
-        GroupStateTimeout.NoTimeout)
-    return start_file_sink(pairs, table, checkpoint, trigger)
+            .groupBy("incident_id")
+            .agg(F.array_sort(F.collect_set("category")).alias("items")))
+    return start_upsert_sink(sets, table, checkpoint, trigger)
 
 
 def stream_category_pair_incidents(spark: SparkSession, source_dir: str, out_dir: str | None = None,
                                    max_files_per_trigger: int | None = None,
                                    trigger: dict | None = None) -> DataFrame:
-    """Category pair incident counts kept current across batches and restarts."""
+    """Category pair incident counts kept current across batches and restarts.
+
+    The pairs are expanded from the newest category set of every incident, so
+    an incident whose rows, or copies of them, arrive in different batches is
+    still counted once per pair.
+    """
     table, checkpoint = _dirs(spark, "category_pair_incidents", source_dir, out_dir)
-    run(start_category_pairs(spark, source_dir, table, checkpoint, max_files_per_trigger, trigger))
-    return (_read_table(spark, table, PAIR_SCHEMA)
-            .groupBy("category_a", "category_b").agg(F.count(F.lit(1)).alias("incidents"))
-            .orderBy(F.desc("incidents"), "category_a", "category_b"))
+    run(start_category_sets(spark, source_dir, table, checkpoint, max_files_per_trigger, trigger))
+    latest = read_latest(spark, table, ["incident_id"], ["items"], SET_SCHEMA)
+    return pair_incidents(latest)
 
 
 # Event-time windows ---------------------------------------------------------------------------

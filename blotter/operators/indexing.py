@@ -27,6 +27,9 @@ def with_row_index(df: DataFrame, order_by: str, index: str = "row_index",
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     position = F.col("_pos") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    return (tagged.join(offsets, "_pid")
+    # One offset row per partition: a size fixed by the partition count. The
+    # broadcast join keeps the tagged rows where they are, so partition order
+    # still matches index order.
+    return (tagged.join(F.broadcast(offsets), "_pid")
                   .select((F.col("_offset") + position).alias(index),
                           *[c for c in df.columns]))

@@ -61,7 +61,9 @@ def export_reports_for_mapping(spark: SparkSession, source_dir: str, out_dir: st
     keeps one file per partition, still in index order by part number.
     """
     indexed = with_row_index(clean_for_export(raw_reports(spark, source_dir)), "offence_id")
-    write_csv_report(indexed.orderBy("row_index"), job_dir(spark, "mapping_export", out_dir),
+    # Partitions hold consecutive index ranges in order and are sorted inside,
+    # so folding them into one file keeps the index order without a new sort.
+    write_csv_report(indexed.sortWithinPartitions("row_index"), job_dir(spark, "mapping_export", out_dir),
                      single_file=single_file)
     return indexed
 

@@ -139,5 +139,6 @@ def test_export_index_is_dense_in_offence_id_order(spark, out_dir):
     ordered = [r.offence_id for r in sorted(export, key=lambda r: r.row_index)]
     keys = [(o is not None, (o or "").encode("utf-8")) for o in ordered]
     assert keys == sorted(keys)
-    written = spark.read.option("header", True).csv(f"{out_dir}/mapping_export")
+    written = spark.read.option("header", True).option("multiLine", True).csv(f"{out_dir}/mapping_export")
     assert written.columns[0] == "row_index" and written.count() == len(export)
+    assert [int(r.row_index) for r in written.select("row_index").collect()] == list(range(len(export)))

@@ -124,14 +124,16 @@ def pair_incidents(sets: DataFrame) -> DataFrame:
         return F.transform(rest, lambda b: F.struct(a.alias("category_a"), b.alias("category_b")))
 
     pairs = sets.select(F.inline(F.flatten(F.transform("items", pairs_from))))
-    return (pairs.groupBy("category_a", "category_b")
-            .agg(F.count(F.lit(1)).alias("incidents"))
-            .orderBy(F.desc("incidents"), "category_a", "category_b"))
+    return pairs.groupBy("category_a", "category_b").agg(F.count(F.lit(1)).alias("incidents"))
 
 
-def category_pairs(df: DataFrame) -> DataFrame:
-    """(category_a, category_b, incidents): incidents holding both, a < b, highest first."""
-    return pair_incidents(category_sets(df))
+def category_pairs(df: DataFrame, ordered: bool = True) -> DataFrame:
+    """(category_a, category_b, incidents): incidents holding both, a < b, highest first.
+
+    ``ordered=False`` skips the final sort when the pairs feed another step.
+    """
+    pairs = pair_incidents(category_sets(df))
+    return pairs.orderBy(F.desc("incidents"), "category_a", "category_b") if ordered else pairs
 
 
 def category_dependencies(df: DataFrame) -> DataFrame:
@@ -140,7 +142,7 @@ def category_dependencies(df: DataFrame) -> DataFrame:
     The denominator counts rows, not incidents, so this is not rule
     confidence. Both directions of every pair are listed.
     """
-    pairs = category_pairs(df)
+    pairs = category_pairs(df, ordered=False)
     both = pairs.select(F.inline(F.array(
         F.struct(F.col("category_a").alias("category"), F.col("category_b").alias("depends_on"),
                  F.col("incidents")),
@@ -148,8 +150,7 @@ def category_dependencies(df: DataFrame) -> DataFrame:
                  F.col("incidents")))))
     rows = category_counts(df).where(F.col("category").isNotNull())
     return (both.join(rows, "category")
-                .select("category", "depends_on", (F.col("incidents") / F.col("n")).alias("dependency"))
-                .orderBy(F.desc("dependency"), "category", "depends_on"))
+                .select("category", "depends_on", (F.col("incidents") / F.col("n")).alias("dependency")))
 
 
 def top_dependencies(df: DataFrame, k: int = 5) -> DataFrame:

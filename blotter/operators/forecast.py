@@ -90,6 +90,18 @@ def fit_count_model(train: DataFrame, num_features: int = 5000, reg_param: float
     return count_pipeline(num_features, reg_param, max_iter, date_effect).fit(model_inputs(train))
 
 
+def save_model(model, path: str) -> None:
+    """Save a fitted pipeline, replacing an earlier one at ``path``."""
+    model.write().overwrite().save(path)
+
+
+def load_model(path: str):
+    """Load a pipeline saved by ``save_model``."""
+    from pyspark.ml import PipelineModel
+
+    return PipelineModel.load(path)
+
+
 def score(model, rows: DataFrame, date_col: str = "incident_date", label: str | None = "n") -> DataFrame:
     """``rows`` with the model's untruncated ``prediction`` added."""
     scored = model.transform(model_inputs(rows, date_col, label))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import month_label
+from blotter.operators.filters import drop_singletons, filter_values
 from blotter.operators.summaries import address_counts, counts_by, weekday_hour_counts
 from blotter.schema import CATCH_ALL_CATEGORY
 
@@ -44,7 +45,7 @@ def rank_district_categories(counts: DataFrame, k: int = 3, keep_singletons: boo
     ``keep_singletons``; groups with n = 0 stay.
     """
     if not keep_singletons:
-        counts = counts.where(F.col("n") != 1)
+        counts = drop_singletons(counts)
     return top_k_per_group(counts, ["district"], "n", k).select("district", "category", "n")
 
 
@@ -78,9 +79,8 @@ def peak_hour_by_weekday(df: DataFrame) -> DataFrame:
 
 def dominant_category(df: DataFrame, exclude: Sequence[str] = (CATCH_ALL_CATEGORY,)) -> DataFrame:
     """The commonest category or categories per (hour, district), ordered by hour."""
-    cat = F.col("category")
-    kept = df.where(cat.isNotNull() & ~cat.isin(*exclude)
-                    & F.col("hour").isNotNull() & F.col("district").isNotNull())
+    kept = filter_values(df, "category", exclude=exclude).where(
+        F.col("hour").isNotNull() & F.col("district").isNotNull())
     counts = kept.groupBy("hour", "district", "category").agg(F.count(F.lit(1)).alias("n"))
     return (top_k_per_group(counts, ["hour", "district"], "n", 1)
             .select("hour", "district", "category", "n")

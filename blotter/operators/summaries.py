@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions import month_label, pearson
+from blotter.operators.filters import drop_singletons, filter_values
 from blotter.schema import UNRESOLVED
 
 
@@ -94,9 +95,9 @@ def repeat_address_totals(df: DataFrame,
                           districts: Sequence[str] = ("NORTHERN", "SOUTHERN", "CENTRAL"),
                           keep_singletons: bool = False) -> DataFrame:
     """Per listed district: addresses whose count is not 1, and their offence total."""
-    counts = address_counts(df.where(F.col("district").isin(*districts)))
+    counts = address_counts(filter_values(df, "district", include=districts))
     if not keep_singletons:
-        counts = counts.where(F.col("n") != 1)
+        counts = drop_singletons(counts)
     return (counts.groupBy("district")
                   .agg(F.count(F.lit(1)).alias("addresses"), F.sum("n").alias("n")))
 

@@ -48,20 +48,18 @@ def model_path(spark: SparkSession, source_dir: str, out_dir: str | None = None)
 def _train(spark: SparkSession, source_dir: str, out_dir: str | None):
     rows = _split_rows(spark, source_dir)
     model = forecast.fit_count_model(rows.where(F.col("split") == F.lit("train")))
-    model.write().overwrite().save(model_path(spark, source_dir, out_dir))
+    forecast.save_model(model, model_path(spark, source_dir, out_dir))
     return model, rows
 
 
 def load_count_model(spark: SparkSession, source_dir: str, out_dir: str | None = None):
     """The saved count model of this source, trained and saved first if there is none."""
-    from pyspark.ml import PipelineModel
-
     path = model_path(spark, source_dir, out_dir)
     try:
-        return PipelineModel.load(path)
+        return forecast.load_model(path)
     except Exception:
         _train(spark, source_dir, out_dir)
-        return PipelineModel.load(path)
+        return forecast.load_model(path)
 
 
 def train_count_model(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -174,7 +174,7 @@ def stream_category_pair_incidents(spark: SparkSession, source_dir: str, out_dir
     table, checkpoint = _dirs(spark, "category_pair_incidents", source_dir, out_dir)
     run(start_category_sets(spark, source_dir, table, checkpoint, max_files_per_trigger, trigger))
     latest = read_latest(spark, table, ["incident_id"], ["items"], SET_SCHEMA)
-    return pair_incidents(latest)
+    return pair_incidents(latest).orderBy(F.desc("incidents"), "category_a", "category_b")
 
 
 # Event-time windows ---------------------------------------------------------------------------

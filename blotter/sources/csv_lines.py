@@ -30,7 +30,11 @@ FIELD = r'(?:"(?:[^"]|"")*"|[^,"][^,]*|)'
 RECORD = r"^" + FIELD + r"(?:," + FIELD + r"){" + str(len(RAW_SCHEMA.fields) - 1) + r"}\z"
 # Each field preceded by its separator; a separator is prepended to the line.
 SEPARATED_FIELD = r',("(?:[^"]|"")*"|[^,"][^,]*|)'
-INTEGER = r"^[+-]?[0-9]+\z"
+# A first field that can hold an incident number: empty, the token null, a
+# quoted empty field, or an integer, quoted or not.
+FIRST_FIELD_OK = r'^(?:null|""|("?)[+-]?[0-9]+\1|)(?:,|\z)'
+# The digits of a leading integer, for the 64-bit range check.
+LEADING_INTEGER = r'^"?([+-]?[0-9]+)'
 
 
 def _unquote(field):
@@ -47,17 +51,20 @@ def parse_report_lines(lines: DataFrame) -> DataFrame:
     values, NULL where empty) for every line that is neither a header nor
     blank.
     """
-    text = F.regexp_replace(F.col("line"), r"\r\z", "")
+    line = F.col("line")
+    text = F.when(line.endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(line)
     staged = lines.select("file_name", "line_no", "line", text.alias("_text"))
     body = staged.where((F.col("line_no") != 1) & (F.col("_text") != F.lit("")))
-    shaped = F.col("_text").rlike(RECORD)
-    fields = F.transform(F.regexp_extract_all(F.concat(F.lit(","), F.col("_text")), F.lit(SEPARATED_FIELD), 1),
-                         _unquote)
-    parsed = body.withColumn("fields", F.when(shaped, fields))
-    first = F.get(F.col("fields"), 0)
-    first_ok = first.isNull() | (first.rlike(INTEGER) & first.try_cast("bigint").isNotNull())
-    return (parsed.withColumn("good", F.coalesce(F.col("fields").isNotNull() & first_ok, F.lit(False)))
-                  .drop("_text"))
+    t = F.col("_text")
+    # Each check is one pass over the line; the optimizer may copy them into
+    # later filters, so none of them builds intermediate values.
+    digits = F.regexp_extract(t, LEADING_INTEGER, 1)
+    fits = (digits == F.lit("")) | digits.try_cast("bigint").isNotNull()
+    good = t.rlike(RECORD) & t.rlike(FIRST_FIELD_OK) & fits
+    fields = F.transform(F.regexp_extract_all(F.concat(F.lit(","), t), F.lit(SEPARATED_FIELD), 1), _unquote)
+    return (body.withColumn("good", F.coalesce(good, F.lit(False)))
+                .withColumn("fields", F.when(F.col("good"), fields))
+                .drop("_text"))
 
 
 def good_records(parsed: DataFrame) -> DataFrame:

@@ -188,3 +188,39 @@ def class_yearly_peaks(df: DataFrame, classes: DataFrame) -> DataFrame:
                   .groupBy("year")
                   .agg(F.max("white").alias("white_peak"), F.max("blue").alias("blue_peak"))
                   .where((F.col("white_peak") >= 1) & (F.col("blue_peak") >= 1)))
+
+
+def district_year_trend(df: DataFrame) -> DataFrame:
+    """Per (district, year): offences n, the previous year's n and the change from it.
+
+    The previous year is the district's preceding year present in the data;
+    a district's first year has NULL change. The window runs over one
+    district's years, so its size is bounded by the calendar.
+    """
+    from pyspark.sql import Window
+
+    counts = (df.where(F.col("district").isNotNull() & F.col("year").isNotNull())
+                .groupBy("district", "year").agg(_n()))
+    prev = F.lag("n").over(Window.partitionBy("district").orderBy("year"))
+    return (counts.withColumn("prev_n", prev)
+                  .select("district", "year", "n", "prev_n",
+                          (F.col("n") - F.col("prev_n")).alias("change"),
+                          F.try_divide((F.col("n") - F.col("prev_n")) * 100, F.col("prev_n").cast("double"))
+                          .alias("pct_change")))
+
+
+def chronic_addresses(df: DataFrame, min_days: int = 10) -> DataFrame:
+    """Addresses with offences on at least ``min_days`` distinct days, busiest first.
+
+    Tells places with steady offending apart from places with one large
+    incident. The distinct-day count aggregates (address, day) pairs first, so
+    a hot address costs at most one row per day and task.
+    """
+    per_day = (df.where(F.col("district").isNotNull() & F.col("address").isNotNull()
+                        & F.col("incident_date").isNotNull())
+                 .groupBy("district", "address", "incident_date")
+                 .agg(F.count(F.lit(1)).alias("_rows")))
+    return (per_day.groupBy("district", "address")
+                   .agg(F.count(F.lit(1)).alias("days"), F.sum("_rows").alias("n"))
+                   .where(F.col("days") >= min_days)
+                   .orderBy(F.desc("days"), F.desc("n"), "district", "address"))

@@ -164,6 +164,16 @@ def top_addresses_by_district(spark: SparkSession, source_dir: str) -> DataFrame
     return ranking.top_addresses_by_district(cleaned_reports(spark, source_dir))
 
 
+def district_year_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Offences per district and year with the change from the district's previous year."""
+    return summaries.district_year_trend(cleaned_reports(spark, source_dir))
+
+
+def chronic_addresses(spark: SparkSession, source_dir: str, min_days: int = 10) -> DataFrame:
+    """Addresses with offences on many distinct days, busiest first."""
+    return summaries.chronic_addresses(cleaned_reports(spark, source_dir), min_days)
+
+
 def period_totals(spark: SparkSession, source_dir: str, out_dir: str | None = None,
                   period: tuple[int, int, int] = PERIOD) -> DataFrame:
     """Week, month and year totals of the reporting period; appended to the dashboard."""
@@ -365,3 +375,15 @@ SELECT min(category) AS category, max(n) FILTER (WHERE period = 'week') AS week_
        max(n) FILTER (WHERE period = 'month') AS month_n, max(n) FILTER (WHERE period = 'year') AS year_n
 FROM leaders HAVING count(*) = 3 AND min(category) = max(category)
 """
+DISTRICT_YEAR_TREND_SQL = _C + """
+SELECT district, year, n, prev_n, n - prev_n AS change,
+       CASE WHEN prev_n <> 0 THEN (n - prev_n) * 100 / CAST(prev_n AS DOUBLE) END AS pct_change
+FROM (SELECT district, year, n, lag(n) OVER (PARTITION BY district ORDER BY year) AS prev_n
+      FROM (SELECT district, year, count(category) AS n FROM cleaned
+            WHERE district IS NOT NULL AND year IS NOT NULL GROUP BY district, year))
+"""
+CHRONIC_ADDRESSES_SQL = _C + """
+SELECT district, address, count(DISTINCT incident_date) AS days, count(*) AS n FROM cleaned
+WHERE district IS NOT NULL AND address IS NOT NULL AND incident_date IS NOT NULL
+GROUP BY district, address HAVING count(DISTINCT incident_date) >= 10
+"""

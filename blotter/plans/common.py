@@ -28,8 +28,11 @@ def csv_report(result: DataFrame, path: str, single_file: bool = True) -> DataFr
     run the analysis a second time.
     """
     write_csv_report(result, path, single_file=single_file)
+    # The writer leaves NULL unquoted and empty and writes an empty string as
+    # "". A null marker that never occurs in text keeps the two apart on read.
     return (result.sparkSession.read.schema(result.schema)
             .option("header", True).option("escape", '"')
+            .option("nullValue", "\u0000")
             .csv(path))
 
 

@@ -139,7 +139,7 @@ def rolling_year_backtest(spark: SparkSession, source_dir: str, years=BACKTEST_Y
     return out.select("year", "n", "hits", (F.col("hits") / F.col("n") * 100).alias("pct"))
 
 
-# Reference SQL (DuckDB) for the label series and the district-mean baseline.
+# Expected-result SQL (DuckDB) for the label series and the district-mean baseline.
 _DAILY = CLEANED_REPORTS_SQL + """
 , daily AS (
   SELECT district, incident_date, count(*) AS n,

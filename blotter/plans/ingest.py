@@ -108,8 +108,8 @@ def ad_hoc_sql_over_reports(spark: SparkSession, source_dir: str, sql: str = DEF
     return query_reports(cleaned_reports(spark, source_dir), sql)
 
 
-# Reference SQL (DuckDB) for the cleaned rows, over the raw ``offence_reports``
-# table; the other jobs' reference SQL starts from this common table expression.
+# Expected-result SQL (DuckDB) for the cleaned rows, over the raw ``offence_reports``
+# table; the other jobs' expected-result SQL starts from this common table expression.
 CLEANED_REPORTS_SQL = """
 WITH cleaned AS (
   SELECT

@@ -70,7 +70,7 @@ def frequent_category_sets(spark: SparkSession, source_dir: str, min_share: floa
     return association.frequent_category_sets(cleaned_reports(spark, source_dir), min_share)
 
 
-# Reference SQL (DuckDB) for the association jobs, over the raw tables.
+# Expected-result SQL (DuckDB) for the association jobs, over the raw tables.
 _C = CLEANED_REPORTS_SQL
 
 MULTI_OFFENCE_INCIDENTS_SQL = _C + """

@@ -208,7 +208,7 @@ def headline_category(spark: SparkSession, source_dir: str, out_dir: str | None
     return json_dashboard(res, job_dir(spark, "dashboard/headline_category", out_dir))
 
 
-# Reference SQL (DuckDB) for the report jobs, over the raw tables.
+# Expected-result SQL (DuckDB) for the report jobs, over the raw tables.
 _C = CLEANED_REPORTS_SQL
 
 _MONTH_LABEL = ("CASE WHEN month BETWEEN 1 AND 12 THEN ['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug',"

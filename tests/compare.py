@@ -1,4 +1,4 @@
-"""Helpers to compare Spark results with DuckDB reference SQL."""
+"""Helpers to compare Spark results with DuckDB expected-result SQL."""
 
 from __future__ import annotations
 
@@ -54,7 +54,7 @@ def normalised(rows) -> list:
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
 
-def reference_rows(source_dir: str, sql: str):
+def expected_rows(source_dir: str, sql: str):
     con = duck(source_dir)
     rel = con.sql(sql)
     # DuckDB widens some integer aggregates to HUGEINT; Spark's are 64-bit.
@@ -63,7 +63,7 @@ def reference_rows(source_dir: str, sql: str):
 
 
 def assert_same(df, source_dir: str, sql: str) -> None:
-    cols, types, expected = reference_rows(source_dir, sql)
+    cols, types, expected = expected_rows(source_dir, sql)
     assert df.columns == cols, (df.columns, cols)
     spark_types = [_SPARK_TO_DUCK.get(f.dataType.simpleString(), f.dataType.simpleString()) for f in df.schema]
     assert spark_types == types, (spark_types, types)

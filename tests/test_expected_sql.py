@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns the same rows and types as DuckDB on the same tables."""
+"""Each job with expected-result SQL returns the same rows and types as DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -22,7 +22,7 @@ def _jobs():
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,job,sql", list(_jobs()))
-def test_job_matches_reference_sql(spark, module, job, sql, scale):
+def test_job_matches_expected_sql(spark, module, job, sql, scale):
     source = data_dir(scale)
     df = getattr(module, job)(spark, source)
     assert_same(df, source, sql)

@@ -18,8 +18,11 @@ def with_row_index(df: DataFrame, order_by: str, index: str = "row_index",
                    partitions: int | None = None) -> DataFrame:
     """``df`` with ``index`` first: 0.. in ascending order of ``order_by``, NULLs first."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (df.repartitionByRange(n, F.col(order_by).asc_nulls_first())
-                .sortWithinPartitions(F.col(order_by).asc_nulls_first())
+    # Rows that tie on the order key (a hot key, or many NULLs) are spread by a
+    # hash of the whole row, so no single range partition has to hold them all.
+    order = [F.col(order_by).asc_nulls_first(), F.xxhash64(*[F.col(c) for c in df.columns]).asc()]
+    tagged = (df.repartitionByRange(n, *order)
+                .sortWithinPartitions(*order)
                 .withColumn("_pid", F.spark_partition_id())
                 .withColumn("_pos", F.monotonically_increasing_id())
                 .checkpoint(eager=True))

@@ -123,16 +123,22 @@ def forecast_accuracy_by_district(spark: SparkSession, source_dir: str, out_dir:
 
 def rolling_year_backtest(spark: SparkSession, source_dir: str, years=BACKTEST_YEARS) -> DataFrame:
     """Refit the model on all years before y and score year y, for each y."""
+    from concurrent.futures import ThreadPoolExecutor
+
     daily = (daily_district_counts(spark, source_dir)
              .withColumn("_year", F.year("incident_date"))
              .checkpoint(eager=True))
-    results = []
-    for y in years:
+
+    def backtest(y: int) -> DataFrame:
         model = forecast.fit_count_model(daily.where(F.col("_year") < F.lit(y)))
         scored = forecast.score(model, daily.where(F.col("_year") == F.lit(y)))
-        results.append(scored.agg(F.count(F.lit(1)).alias("n"),
-                                  F.count_if(forecast.within(3)).alias("hits"))
-                             .select(F.lit(y).alias("year"), "n", "hits"))
+        return (scored.agg(F.count(F.lit(1)).alias("n"), F.count_if(forecast.within(3)).alias("hits"))
+                      .select(F.lit(y).alias("year"), "n", "hits"))
+
+    # The yearly fits are independent; submitting them from a few threads lets
+    # their small Spark jobs share the cluster instead of queueing.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        results = list(pool.map(backtest, list(years)))
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)

@@ -9,6 +9,7 @@ machine-local temporary folder.
 from __future__ import annotations
 
 import hashlib
+import os
 
 from pyspark.sql import SparkSession
 
@@ -43,6 +44,20 @@ def source_key(source_dir: str) -> str:
     return hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
 
+def table_fingerprint(path: str) -> str:
+    """Sizes and modification times of a table's files on a local file system, else ''.
+
+    Keys built with it change when the table is rewritten in place, so state
+    derived from an earlier version (a saved model) is not reused.
+    """
+    if not os.path.exists(path):
+        return ""
+    files = [path] if os.path.isfile(path) else sorted(
+        os.path.join(d, f) for d, _, names in os.walk(path) for f in names)
+    stats = [(f, os.stat(f).st_size, os.stat(f).st_mtime_ns) for f in files]
+    return hashlib.sha1(repr(stats).encode("utf-8")).hexdigest()[:12]
+
+
 def job_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
     """Folder for one job's outputs: ``<out_dir or root>/<job>``."""
     root = out_dir.rstrip("/") if out_dir else output_root(spark)

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from blotter.operators import forecast
 from blotter.plans.common import cleaned_reports, json_dashboard
-from blotter.plans.context import job_dir, state_dir
+from blotter.plans.context import job_dir, state_dir, table_fingerprint
 from blotter.plans.ingest import CLEANED_REPORTS_SQL
-from blotter.sources import read_table
+from blotter.sources import read_table, table_path
 
 FIRST_VALIDATION_YEAR = 2014
 FORECAST_START = dt.date(2017, 1, 1)
@@ -42,7 +42,9 @@ def _split_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def model_path(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> str:
-    return state_dir(spark, "models/count_model", source_dir, out_dir)
+    """Where the count model of this source is saved; a rewritten table gets a new place."""
+    version = table_fingerprint(table_path(source_dir, "offence_reports"))
+    return f"{state_dir(spark, 'models/count_model', source_dir, out_dir)}{'-' + version if version else ''}"
 
 
 def _train(spark: SparkSession, source_dir: str, out_dir: str | None):

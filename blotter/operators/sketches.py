@@ -11,9 +11,8 @@ and task, however skewed the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from blotter.operators.forecast import daily_district_counts
 
@@ -45,40 +44,37 @@ def approx_daily_count_quantiles(df: DataFrame, accuracy: int = 10000) -> DataFr
 
 
 def heavy_hitters(df: DataFrame, column: str, min_share: float,
-                  candidate_share: float | None = None) -> tuple[DataFrame, int]:
-    """Values of ``column`` holding at least ``min_share`` of all rows, with their counts.
-
-    Returns (value, n_est) rows and the row count N. Candidates come from a
-    frequent-items sketch with a support below ``min_share``, so every value
-    at the threshold is among them; their counts are then exact.
+                  candidate_share: float | None = None) -> DataFrame:
+    """Values of ``column`` holding at least ``min_share`` of all rows: value, n_est, share.
+
+    Candidates come from a frequent-items sketch with a support below
+    ``min_share``, so every value at the threshold is among them. The sketch
+    keeps at most ``1/support`` values, which bounds the broadcast candidate
+    list; a second pass counts rows per candidate, with all other rows in one
+    NULL group, so the counts are exact and the row total comes from the same
+    aggregation.
     """
-    total = df.count()
-    spark = df.sparkSession
-    schema = StructType([StructField(column, StringType(), True), StructField("n_est", LongType(), True)])
-    if total == 0:
-        return spark.createDataFrame([], schema), 0
     support = candidate_share if candidate_share is not None else 0.8 * min_share
     candidates = (df.freqItems([column], support)
                     .select(F.explode(f"{column}_freqItems").alias(column))
                     .where(F.col(column).isNotNull())
-                    .distinct())
-    counted = (df.select(column)
-                 .join(candidates, column, "left_semi")
-                 .groupBy(column)
-                 .agg(F.count(F.lit(1)).alias("n_est")))
-    need = min_share * total * (1 - 1e-12)
-    return counted.where(F.col("n_est") >= F.lit(need)), total
+                    .distinct()
+                    .withColumn("_candidate", F.lit(True)))
+    tagged = df.select(column).join(F.broadcast(candidates), column, "left")
+    counts = (tagged.groupBy(F.when(F.col("_candidate"), F.col(column)).alias(column))
+                    .agg(F.count(F.lit(1)).alias("n_est")))
+    total = F.sum("n_est").over(Window.partitionBy())
+    return (counts.withColumn("_total", total)
+                  .where(F.col(column).isNotNull()
+                         & (F.col("n_est") >= F.lit(min_share * (1 - 1e-12)) * F.col("_total")))
+                  .select(column, "n_est", (F.col("n_est") / F.col("_total")).alias("share")))
 
 
 def approx_category_heavy_hitters(df: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Categories with at least ``min_share`` of all rows: category, n_est, share."""
-    hits, total = heavy_hitters(df, "category", min_share)
-    if total == 0:
-        return hits.select("category", "n_est", F.lit(None).cast(DoubleType()).alias("share"))
-    return hits.select("category", "n_est", (F.col("n_est") / F.lit(total)).alias("share"))
+    return heavy_hitters(df, "category", min_share)
 
 
 def approx_hot_addresses(df: DataFrame, min_share: float = 0.005) -> DataFrame:
     """Addresses holding at least ``min_share`` of all rows: address, n_est."""
-    hits, _ = heavy_hitters(df, "address", min_share)
-    return hits.select("address", "n_est")
+    return heavy_hitters(df, "address", min_share).select("address", "n_est")

@@ -38,7 +38,10 @@ def write_partitioned_by_year(df: DataFrame, path: str, column: str = "year") ->
 
     NULL years land in Spark's default partition and read back as NULL. Rows
     are sorted by year inside each task so a task keeps one file open at a
-    time instead of one per year.
+    time instead of one per year. There is no shuffle: offence rows arrive
+    roughly in date order, so most input splits hold one or two years and
+    write one or two files each; a shuffle by year alone would funnel a whole
+    year into one task.
     """
     (df.sortWithinPartitions(column)
        .write.mode("overwrite")

@@ -179,19 +179,27 @@ def frequent_category_sets(df: DataFrame, min_share: float = 0.001, floor: int =
     B baskets contain it. Runs Spark ML's parallel FP-growth over the distinct
     category sets; the only value brought to the driver is the basket count.
     """
+    from pyspark import StorageLevel
     from pyspark.ml.fpm import FPGrowth
 
     spark = df.sparkSession
-    baskets = category_sets(df).select("items")
-    total = baskets.count()
-    if total == 0:
-        return spark.createDataFrame([], FREQUENT_SETS_SCHEMA)
-    need = min_basket_count(total, min_share, floor)
-    # FP-growth keeps sets with count >= ceil(minSupport * B); half a basket
-    # below the target keeps that ceiling exact despite rounding.
-    model = FPGrowth(itemsCol="items", minSupport=(need - 0.5) / total, minConfidence=1.0).fit(baskets)
-    return (model.freqItemsets
-            .where((F.size("items") >= 2) & (F.col("freq") >= need))
-            .select(F.array_sort("items").alias("categories"),
-                    F.size("items").cast("int").alias("size"),
-                    F.col("freq").cast("bigint").alias("incidents")))
+    # The basket count and the fit both read the baskets; keep them once.
+    baskets = category_sets(df).select("items").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        total = baskets.count()
+        if total == 0:
+            return spark.createDataFrame([], FREQUENT_SETS_SCHEMA)
+        need = min_basket_count(total, min_share, floor)
+        # FP-growth keeps sets with count >= ceil(minSupport * B); half a basket
+        # below the target keeps that ceiling exact despite rounding.
+        model = FPGrowth(itemsCol="items", minSupport=(need - 0.5) / total, minConfidence=1.0).fit(baskets)
+        # The itemsets are small; store them before the baskets are released so
+        # reading the result does not mine the baskets again.
+        return (model.freqItemsets
+                .where((F.size("items") >= 2) & (F.col("freq") >= need))
+                .select(F.array_sort("items").alias("categories"),
+                        F.size("items").cast("int").alias("size"),
+                        F.col("freq").cast("bigint").alias("incidents"))
+                .checkpoint(eager=True))
+    finally:
+        baskets.unpersist()

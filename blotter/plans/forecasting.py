@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,7 +60,7 @@ def load_count_model(spark: SparkSession, source_dir: str, out_dir: str | None =
     path = model_path(spark, source_dir, out_dir)
     try:
         return forecast.load_model(path)
-    except Exception:
+    except AnalysisException:
         _train(spark, source_dir, out_dir)
         return forecast.load_model(path)
 

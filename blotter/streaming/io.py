@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -100,7 +101,7 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str], values: Seq
     """
     try:
         written = spark.read.parquet(path)
-    except Exception:
+    except AnalysisException:
         return spark.createDataFrame([], schema)
     newest = F.max_by(F.struct(*values), F.col("batch")).alias("_v")
     latest = written.groupBy(*keys).agg(newest) if keys else written.agg(newest)

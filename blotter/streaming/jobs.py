@@ -9,6 +9,7 @@ neither lost nor counted twice.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -44,7 +45,7 @@ def _cleaned_stream(spark: SparkSession, source_dir: str, max_files: int | None)
 def _read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception:
+    except AnalysisException:
         return spark.createDataFrame([], schema)
 
 

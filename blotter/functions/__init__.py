@@ -7,6 +7,7 @@ from blotter.functions.columns import (
     month_label,
     parse_report_date,
     pearson,
+    split_date_parts,
     to_number,
     truncate_prediction,
 )
@@ -18,6 +19,7 @@ __all__ = [
     "month_label",
     "parse_report_date",
     "pearson",
+    "split_date_parts",
     "to_number",
     "truncate_prediction",
 ]

@@ -35,6 +35,11 @@ def date_part(date_text: Column | str, index: int) -> Column:
     return F.get(F.split(_col(date_text), "/"), F.lit(index)).try_cast("int")
 
 
+def split_date_parts(date_text: Column | str) -> tuple[Column, Column, Column]:
+    """(month, day, year) integer parts of a month/day/year date, without a calendar check."""
+    return date_part(date_text, 0), date_part(date_text, 1), date_part(date_text, 2)
+
+
 def parse_report_date(date_text: Column | str) -> Column:
     """A month/day/year date with optional zero padding; NULL unless it is real."""
     c = _col(date_text)

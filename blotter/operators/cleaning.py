@@ -66,6 +66,20 @@ def clean_reports(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def sanitize_delimiters(df: DataFrame) -> DataFrame:
+    """Make text columns of a cleaned table safe for comma-delimited files.
+
+    Category: '/' and ',' become '-'. Address: '/' becomes '-'. Resolution
+    and description: ',' becomes ';'. Every occurrence is replaced.
+    """
+    return df.withColumns({
+        "category": _swap(F.col("category"), [("/", "-"), (",", "-")]),
+        "address": _swap(F.col("address"), [("/", "-")]),
+        "resolution": _swap(F.col("resolution"), [(",", ";")]),
+        "description": _swap(F.col("description"), [(",", ";")]),
+    })
+
+
 def relabel_unresolved(df: DataFrame, old: str = UNRESOLVED, new: str = "NO RESOLUTION",
                        column: str = "resolution") -> DataFrame:
     """Replace a whole resolution value; substrings and other cases are left alone."""

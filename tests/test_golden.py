@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.operators import association, headlines, ranking, summaries
 from blotter.sources.csv_lines import ingest_lines
@@ -123,3 +124,19 @@ def test_baskets_keep_repeats(golden):
     baskets = {r.incident_id: r.categories for r in association.incident_baskets(golden).collect()}
     assert baskets[1] == ["ASSAULT", "ASSAULT", LT]
     assert baskets[6] == ["NOISE- NIGHT"]
+
+
+def test_column_helpers(spark):
+    from blotter.functions import month_label, split_date_parts
+    from blotter.operators.cleaning import relabel_unresolved, sanitize_delimiters
+
+    df = spark.createDataFrame([("11/3/2016", 13, "A/B, C", "X / Y", "NONE", "a, b")],
+                               "d string, m int, category string, address string, resolution string, "
+                               "description string")
+    month, day, year = split_date_parts("d")
+    row = df.select(month, day, year, month_label("m").alias("label")).first()
+    assert tuple(row) == (11, 3, 2016, "13")
+    clean = sanitize_delimiters(df).first()
+    assert (clean.category, clean.address, clean.description) == ("A-B- C", "X - Y", "a; b")
+    assert relabel_unresolved(df).first().resolution == "NO RESOLUTION"
+    assert relabel_unresolved(df.withColumn("resolution", F.lit("none"))).first().resolution == "none"

@@ -184,7 +184,7 @@ def _events(spark: SparkSession, source_dir: str, max_files: int | None) -> Data
     d = F.col("incident_date")
     return (_cleaned_stream(spark, source_dir, max_files)
             .where(d.isNotNull() & F.col("hour").isNotNull() & F.col("district").isNotNull()
-                   & (F.col("hour") <= 23))
+                   & F.col("hour").between(0, 23))
             .withColumn("event_time", F.make_timestamp(F.year(d), F.month(d), F.dayofmonth(d),
                                                        F.col("hour"), F.lit(0), F.lit(0))))
 

@@ -104,7 +104,7 @@ def test_hourly_windows_keep_late_rows(results):
     got, cleaned, _ = results
     d = F.col("incident_date")
     want = (cleaned.where(d.isNotNull() & F.col("hour").isNotNull() & F.col("district").isNotNull()
-                          & (F.col("hour") <= 23))
+                          & F.col("hour").between(0, 23))
             .groupBy("district", F.make_timestamp(F.year(d), F.month(d), F.dayofmonth(d), F.col("hour"),
                                                   F.lit(0), F.lit(0)).alias("window_start"))
             .agg(F.count(F.lit(1)).alias("n")))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from blotter.functions import (
     blank_to_null,
-    date_part,
     hour_of_day,
     parse_report_date,
     to_number,
@@ -17,12 +16,10 @@ from blotter.functions import (
 from blotter.schema import RAW_COLUMNS, UNRESOLVED
 
 
-def _blanked(raw: DataFrame) -> dict:
-    cols = {}
-    for name in RAW_COLUMNS:
-        c = F.col(name)
-        cols[name] = c if name == "incident_num" else blank_to_null(c)
-    return cols
+def _blanked(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The raw columns with empty strings as NULL, each computed once."""
+    cols = [F.col(n) if n == "incident_num" else blank_to_null(F.col(n)).alias(n) for n in RAW_COLUMNS]
+    return raw.select(*[F.col(k) for k in keep], *cols)
 
 
 def _swap(c, pairs):
@@ -41,28 +38,36 @@ def clean_reports(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     becomes ';'. Case and spaces are kept. The date is split into integer
     month, day and year parts without a calendar check, and parsed into a real
     date where it is one. ``keep`` names extra input columns to carry in front.
+
+    The work runs in stages (blanks, then the date split, then the typed
+    columns) so that each value is computed once per row; Spark keeps stages
+    apart when merging them would repeat a costly expression.
     """
-    s = _blanked(raw)
-    date = s["report_date"]
-    return raw.select(
-        *[F.col(k) for k in keep],
-        s["incident_num"].cast("bigint").alias("incident_id"),
-        _swap(s["category"], [("/", "-"), (",", "-")]).alias("category"),
-        _swap(s["descript"], [(",", ";")]).alias("description"),
-        s["day_of_week"].alias("day_of_week"),
-        parse_report_date(date).alias("incident_date"),
-        s["report_time"].alias("time_of_day"),
-        hour_of_day(s["report_time"]).alias("hour"),
-        s["pd_district"].alias("district"),
-        _swap(s["resolution"], [(",", ";")]).alias("resolution"),
-        _swap(s["address"], [("/", "-")]).alias("address"),
-        to_number(s["x"]).alias("x"),
-        to_number(s["y"]).alias("y"),
-        s["location"].alias("location"),
-        s["pd_id"].alias("offence_id"),
-        date_part(date, 0).alias("month"),
-        date_part(date, 1).alias("day"),
-        date_part(date, 2).alias("year"),
+    k = [F.col(c) for c in keep]
+    parts = _blanked(raw, keep).withColumn("_date", F.split(F.col("report_date"), "/"))
+
+    def part(i: int):
+        return F.get(F.col("_date"), F.lit(i)).try_cast("int")
+
+    return parts.select(
+        *k,
+        F.col("incident_num").cast("bigint").alias("incident_id"),
+        _swap(F.col("category"), [("/", "-"), (",", "-")]).alias("category"),
+        _swap(F.col("descript"), [(",", ";")]).alias("description"),
+        F.col("day_of_week"),
+        parse_report_date(F.col("report_date")).alias("incident_date"),
+        F.col("report_time").alias("time_of_day"),
+        hour_of_day(F.col("report_time")).alias("hour"),
+        F.col("pd_district").alias("district"),
+        _swap(F.col("resolution"), [(",", ";")]).alias("resolution"),
+        _swap(F.col("address"), [("/", "-")]).alias("address"),
+        to_number(F.col("x")).alias("x"),
+        to_number(F.col("y")).alias("y"),
+        F.col("location"),
+        F.col("pd_id").alias("offence_id"),
+        part(0).alias("month"),
+        part(1).alias("day"),
+        part(2).alias("year"),
     )
 
 
@@ -92,26 +97,25 @@ def clean_for_export(raw: DataFrame) -> DataFrame:
 
     Empty strings become NULL, the whole value NONE becomes NO RESOLUTION, '/'
     becomes '-' in address and category (commas stay), and the date is parsed
-    with year, month and day taken from the parsed date.
+    once, with year, month and day taken from the parsed date.
     """
-    s = _blanked(raw)
-    date = parse_report_date(s["report_date"])
-    res = s["resolution"]
-    return raw.select(
-        s["incident_num"].cast("bigint").alias("incident_id"),
-        _swap(s["category"], [("/", "-")]).alias("category"),
-        s["descript"].alias("description"),
-        s["day_of_week"].alias("day_of_week"),
-        date.alias("incident_date"),
-        s["report_time"].alias("time_of_day"),
-        s["pd_district"].alias("district"),
+    res = F.col("resolution")
+    staged = _blanked(raw).withColumn("_date", parse_report_date(F.col("report_date")))
+    return staged.select(
+        F.col("incident_num").cast("bigint").alias("incident_id"),
+        _swap(F.col("category"), [("/", "-")]).alias("category"),
+        F.col("descript").alias("description"),
+        F.col("day_of_week"),
+        F.col("_date").alias("incident_date"),
+        F.col("report_time").alias("time_of_day"),
+        F.col("pd_district").alias("district"),
         F.when(res == F.lit(UNRESOLVED), F.lit("NO RESOLUTION")).otherwise(res).alias("resolution"),
-        _swap(s["address"], [("/", "-")]).alias("address"),
-        to_number(s["x"]).alias("x"),
-        to_number(s["y"]).alias("y"),
-        s["location"].alias("location"),
-        s["pd_id"].alias("offence_id"),
-        F.year(date).alias("year"),
-        F.month(date).alias("month"),
-        F.dayofmonth(date).alias("day"),
+        _swap(F.col("address"), [("/", "-")]).alias("address"),
+        to_number(F.col("x")).alias("x"),
+        to_number(F.col("y")).alias("y"),
+        F.col("location"),
+        F.col("pd_id").alias("offence_id"),
+        F.year("_date").alias("year"),
+        F.month("_date").alias("month"),
+        F.dayofmonth("_date").alias("day"),
     )

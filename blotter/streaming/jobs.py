@@ -213,9 +213,11 @@ def stream_windows_late_cutoff(spark: SparkSession, source_dir: str, out_dir: st
                                trigger: dict | None = None) -> DataFrame:
     """Hourly district windows that close ``lateness`` after the latest event seen.
 
-    A window is written once, when the watermark passes its end; rows that
-    arrive after their window closed are dropped, and the state of closed
-    windows is released.
+    A window is written once, when the watermark (latest event time seen,
+    minus ``lateness``) passes its end, and its state is then released. Rows
+    that arrive after their window was written are dropped. Spark judges a
+    row late against the watermark of the previous micro-batch, so a row in
+    the same micro-batch that closes its window still counts.
     """
     use_rocksdb_state(spark)
     table, checkpoint = _dirs(spark, "windows_late_cutoff", source_dir, out_dir)

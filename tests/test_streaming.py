@@ -126,3 +126,34 @@ def test_late_cutoff_drops_only_late_rows(spark, arriving):
     joined = windows.alias("w").join(everything.alias("a"), ["district", "window_start"])
     assert joined.count() == windows.count()
     assert joined.where(F.col("w.n") > F.col("a.n")).count() == 0
+
+
+def test_rows_later_than_the_cutoff_are_dropped(spark):
+    from blotter.schema import RAW_SCHEMA
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    folder = os.path.join(base, "offence_reports.parquet")
+    os.makedirs(folder)
+
+    def record(i, date, time):
+        # Made-up offence rows; only the date, time and district matter here.
+        return (i, "ASSAULT", None, "Monday", date, time, "PARK", "NONE", "A ST", None, None, None, str(i))
+
+    batches = [
+        [record(1, "03/01/2016", "10:15"), record(2, "03/01/2016", "10:40")],
+        [record(3, "03/05/2016", "08:00")],  # moves the watermark to 03/04 08:00
+        [record(4, "03/05/2016", "09:00")],  # this batch closes and writes the 03/01 10:00 window
+        [record(5, "03/01/2016", "10:50")],  # arrives after its window closed
+    ]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, RAW_SCHEMA).coalesce(1).write.parquet(os.path.join(base, f"stage{i}"))
+        part = [f for f in os.listdir(os.path.join(base, f"stage{i}")) if f.endswith(".parquet")][0]
+        os.rename(os.path.join(base, f"stage{i}", part), os.path.join(folder, f"part-{i:05d}.parquet"))
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    cut = {r.window_start.isoformat(): r.n
+           for r in jobs.stream_windows_late_cutoff(spark, base, out, max_files_per_trigger=1).collect()}
+    assert cut.get("2016-03-01T10:00:00") == 2
+    kept = {r.window_start.isoformat(): r.n
+            for r in jobs.stream_hourly_district_windows(spark, base, out, max_files_per_trigger=1).collect()}
+    assert kept["2016-03-01T10:00:00"] == 3 and kept["2016-03-05T08:00:00"] == 1

@@ -24,20 +24,17 @@ def clean_offence_reports(spark: SparkSession, source_dir: str, out_dir: str | N
     return spark.read.schema(CLEAN_SCHEMA).parquet(path)
 
 
-def _ingest(spark: SparkSession, source_dir: str, out_dir: str | None) -> tuple[DataFrame, DataFrame]:
-    cleaned, bad = ingest_lines(read_table(spark, source_dir, "report_lines"))
-    table, quarantine = job_dir(spark, "ingested_table", out_dir), job_dir(spark, "quarantine", out_dir)
-    write_parquet_table(cleaned, table)
-    write_parquet_table(bad, quarantine)
-    return spark.read.schema(cleaned.schema).parquet(table), spark.read.schema(bad.schema).parquet(quarantine)
-
-
 def ingest_report_csv(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the export files' lines, quarantine bad lines, clean and store the records.
 
-    Returns the stored offence table, with each row's file_name and line_no.
+    Both outputs replace earlier copies. Returns the stored offence table, with
+    each row's file_name and line_no.
     """
-    return _ingest(spark, source_dir, out_dir)[0]
+    cleaned, bad = ingest_lines(read_table(spark, source_dir, "report_lines"))
+    table = job_dir(spark, "ingested_table", out_dir)
+    write_parquet_table(cleaned, table)
+    write_parquet_table(bad, job_dir(spark, "quarantine", out_dir))
+    return spark.read.schema(cleaned.schema).parquet(table)
 
 
 def quarantine_report_lines(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -57,3 +57,13 @@ def test_filters(spark):
     assert filter_period(df, 2016, 11).count() == 2
     assert filter_period(df, 2016, 11, 3).count() == 1
     assert sorted(r.n for r in drop_singletons(df).collect()) == [0, 2, 5]
+
+
+def test_period_headlines_prune_the_stored_table(spark, out_dir):
+    from blotter.plans import ingest
+
+    stored = ingest.write_reports_by_year(spark, data_dir("sf0.01"), out_dir)
+    p = plan(headlines.period_totals(stored))
+    assert "PartitionFilters: [isnotnull(year" in p and "(year#" in p and "= 2016)" in p
+    assert headlines.period_totals(stored).collect() == headlines.period_totals(
+        cleaned_reports(spark, data_dir("sf0.01"))).collect()

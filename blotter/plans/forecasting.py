@@ -107,8 +107,10 @@ def alarming_district_forecast(spark: SparkSession, source_dir: str, out_dir: st
 def forecast_lookup(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer the forecast page's requests in bulk from the saved model's forecasts."""
     requests = read_table(spark, source_dir, "forecast_requests")
-    return forecast.lookup_forecasts(requests, _forecast_counts(spark, source_dir, out_dir),
-                                     _alarming(spark, source_dir, out_dir))
+    model = load_count_model(spark, source_dir, out_dir)
+    grid = forecast_grid(spark, source_dir)
+    return forecast.lookup_forecasts(requests, forecast.forecast_counts(model, grid),
+                                     forecast.alarming_district(model, grid))
 
 
 def district_level_forecast(spark: SparkSession, source_dir: str) -> DataFrame:

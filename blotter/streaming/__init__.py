@@ -1,5 +1,9 @@
 """Structured Streaming versions of the cleaning, ingest and running reports.
 
+Each job has ``start_<job>`` (start with any trigger, returns the query),
+``read_<job>`` (current result from the sink) and ``stream_<job>`` (process
+what is available, then return the result); see ``blotter.streaming.jobs``.
+
 Every job reads its table as a stream of arriving files, keeps its progress
 (and any aggregation state) in a checkpoint folder, and writes to a sink that
 a restart can neither double nor skip:

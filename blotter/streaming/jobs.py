@@ -1,10 +1,19 @@
 """Streaming jobs over arriving offence rows and export lines.
 
-Each ``start_*`` function declares and starts one streaming query and returns
-it; each ``stream_*`` job runs its queries until the available input is
-processed and returns the current result read from the sink. A later run
-with the same folders resumes from the checkpoint, so input seen before is
-neither lost nor counted twice.
+Every job comes in three parts:
+
+- ``start_<job>`` declares the stream and starts it with the given trigger
+  (by default it processes what is available and stops; pass e.g.
+  ``{"processingTime": "1 minute"}`` to keep it running) and returns the
+  ``StreamingQuery``;
+- ``read_<job>`` returns the job's current result from its sink, at any time,
+  also while the query runs;
+- ``stream_<job>`` starts the job, waits until the available input is
+  processed, and returns the result.
+
+A later start with the same folders resumes from the checkpoint, so input
+seen before is neither lost nor counted twice. Folders live under the output
+root, keyed by the source folder, unless ``out_dir`` is given.
 """
 
 from __future__ import annotations
@@ -33,15 +42,26 @@ from blotter.streaming.io import (
     use_rocksdb_state,
 )
 
+PERIOD = (2016, 11, 3)
+WEIGHT_KEYS = ["incident_id", "district", "year", "x", "y"]
+DAILY_SCHEMA = StructType([CLEAN_SCHEMA["district"], CLEAN_SCHEMA["incident_date"], StructField("n", LongType())])
+TOTALS = ["week_n", "month_n", "year_n", "week_rows"]
+TOTALS_SCHEMA = StructType([StructField(n, LongType()) for n in TOTALS])
+DISTRICT_CATEGORY_SCHEMA = StructType([CLEAN_SCHEMA["district"], CLEAN_SCHEMA["category"],
+                                       StructField("n", LongType())])
+WEIGHT_SCHEMA = StructType([CLEAN_SCHEMA[k] for k in WEIGHT_KEYS] + [StructField("weight", LongType())])
+SET_SCHEMA = StructType([StructField("incident_id", LongType(), True),
+                         StructField("items", ArrayType(StringType()), True)])
+WINDOW_SCHEMA = StructType([StructField("district", StringType()),
+                            StructField("window_start", TimestampType()),
+                            StructField("n", LongType())])
+
+
 def _dirs(spark: SparkSession, job: str, source_dir: str, out_dir: str | None) -> tuple[str, str]:
     root = state_dir(spark, f"streams/{job}", source_dir, out_dir)
     return f"{root}/table", f"{root}/checkpoint"
 
 
-def _cleaned_stream(spark: SparkSession, source_dir: str, max_files: int | None) -> DataFrame:
-    return clean_reports(offence_stream(spark, table_path(source_dir, "offence_reports"), max_files))
-
-
 def _read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
@@ -49,210 +69,338 @@ def _read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame
         return spark.createDataFrame([], schema)
 
 
-# Cleaning and de-duplication ---------------------------------------------------------------
+# Stream definitions: transformations only ---------------------------------------------------
+
+def cleaned_offences(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
+    """Arriving offence rows, cleaned as in the batch cleaning."""
+    return clean_reports(offence_stream(spark, table_path(source_dir, "offence_reports"), max_files))
+
+
+def unique_offences(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
+    """Cleaned rows, each offence_id passed on once; seen ids are kept without expiry."""
+    return cleaned_offences(spark, source_dir, max_files).dropDuplicates(["offence_id"])
+
+
+def daily_count_updates(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
+    """Running (district, incident_date, n) counts."""
+    return (cleaned_offences(spark, source_dir, max_files)
+            .where(F.col("incident_date").isNotNull())
+            .groupBy("district", "incident_date")
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
+def period_total_updates(spark: SparkSession, source_dir: str, max_files: int | None = None,
+                         period: tuple[int, int, int] = PERIOD) -> DataFrame:
+    """Running week, month and year totals of the period, with the week's row count."""
+    year, month, from_day = period
+    in_month = F.col("month") == F.lit(month)
+    in_week = in_month & (F.col("day") >= F.lit(from_day))
+    cat = F.col("category").isNotNull()
+    return (cleaned_offences(spark, source_dir, max_files)
+            .where(F.col("year") == F.lit(year))
+            .agg(F.count_if(in_week & cat).alias("week_n"),
+                 F.count_if(in_month & cat).alias("month_n"),
+                 F.count("category").alias("year_n"),
+                 F.count_if(in_week).alias("week_rows")))
+
+
+def district_category_updates(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
+    """Running (district, category, n) counts of rows with a category."""
+    return (cleaned_offences(spark, source_dir, max_files)
+            .groupBy("district", "category").agg(F.count("category").alias("n")))
+
+
+def incident_weight_updates(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
+    """Running rows per incident location."""
+    return (cleaned_offences(spark, source_dir, max_files)
+            .groupBy(*WEIGHT_KEYS).agg(F.count(F.lit(1)).alias("weight")))
+
+
+def category_set_updates(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
+    """Each incident's distinct categories, kept in the state store.
+
+    The state per incident holds at most one entry per category, so it stays
+    small however many rows the incident has, and the aggregation runs in the
+    JVM. Each micro-batch emits the new sets of the incidents it touched.
+    """
+    return (cleaned_offences(spark, source_dir, max_files)
+            .where(F.col("incident_id").isNotNull() & F.col("category").isNotNull())
+            .groupBy("incident_id")
+            .agg(F.array_sort(F.collect_set("category")).alias("items")))
+
+
+def offence_events(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
+    """Cleaned rows with an event time: the incident date at its hour (0 to 23)."""
+    d = F.col("incident_date")
+    return (cleaned_offences(spark, source_dir, max_files)
+            .where(d.isNotNull() & F.col("hour").isNotNull() & F.col("district").isNotNull()
+                   & F.col("hour").between(0, 23))
+            .withColumn("event_time", F.make_timestamp(F.year(d), F.month(d), F.dayofmonth(d),
+                                                       F.col("hour"), F.lit(0), F.lit(0))))
+
+
+def hourly_window_updates(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
+    """Running counts per district and one-hour event-time window, without a lateness limit."""
+    return (offence_events(spark, source_dir, max_files)
+            .groupBy(F.window("event_time", "1 hour").alias("w"), "district")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .select("district", F.col("w.start").alias("window_start"), "n"))
+
+
+def closed_hourly_windows(spark: SparkSession, source_dir: str, max_files: int | None = None,
+                          lateness: str = "1 day") -> DataFrame:
+    """Counts per district and hour window, emitted once the window closes.
+
+    A window closes when the watermark (latest event time seen, minus
+    ``lateness``) passes its end; its state is then released and rows that
+    arrive later are dropped. Spark judges a row late against the watermark of
+    the previous micro-batch, so a row in the same micro-batch that closes its
+    window still counts.
+    """
+    return (offence_events(spark, source_dir, max_files)
+            .withWatermark("event_time", lateness)
+            .groupBy(F.window("event_time", "1 hour").alias("w"), "district")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .select("district", F.col("w.start").alias("window_start"), "n"))
+
+
+# Jobs ---------------------------------------------------------------------------------------
+
+def start_clean_offence_reports(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                                max_files_per_trigger: int | None = None,
+                                trigger: dict | None = None) -> StreamingQuery:
+    """Append cleaned arriving rows to the cleaned table (exactly-once file sink)."""
+    table, checkpoint = _dirs(spark, "clean_offence_reports", source_dir, out_dir)
+    return start_file_sink(cleaned_offences(spark, source_dir, max_files_per_trigger), table, checkpoint, trigger)
+
+
+def read_clean_offence_reports(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _read_table(spark, _dirs(spark, "clean_offence_reports", source_dir, out_dir)[0], CLEAN_SCHEMA)
+
 
 def stream_clean_offence_reports(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                                 max_files_per_trigger: int | None = None,
-                                 trigger: dict | None = None) -> DataFrame:
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Clean offence rows as they arrive and append them to the cleaned table."""
-    table, checkpoint = _dirs(spark, "clean_offence_reports", source_dir, out_dir)
-    run(start_file_sink(_cleaned_stream(spark, source_dir, max_files_per_trigger), table, checkpoint, trigger))
-    return _read_table(spark, table, CLEAN_SCHEMA)
+    run(start_clean_offence_reports(spark, source_dir, out_dir, max_files_per_trigger))
+    return read_clean_offence_reports(spark, source_dir, out_dir)
+
+
+def start_dedupe_offence_reports(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                                 max_files_per_trigger: int | None = None,
+                                 trigger: dict | None = None) -> StreamingQuery:
+    """Append each offence record once, however far apart its copies arrive."""
+    use_rocksdb_state(spark)
+    table, checkpoint = _dirs(spark, "dedupe_offence_reports", source_dir, out_dir)
+    return start_file_sink(unique_offences(spark, source_dir, max_files_per_trigger), table, checkpoint, trigger)
+
+
+def read_dedupe_offence_reports(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _read_table(spark, _dirs(spark, "dedupe_offence_reports", source_dir, out_dir)[0], CLEAN_SCHEMA)
 
 
 def stream_dedupe_offence_reports(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                                  max_files_per_trigger: int | None = None,
-                                  trigger: dict | None = None) -> DataFrame:
-    """Clean arriving rows and pass each offence_id on once, however late a copy arrives.
+                                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Clean arriving rows and pass each offence_id on once, however late a copy arrives."""
+    run(start_dedupe_offence_reports(spark, source_dir, out_dir, max_files_per_trigger))
+    return read_dedupe_offence_reports(spark, source_dir, out_dir)
 
-    The seen ids are kept in the state store with no expiry, since copies may
-    arrive at any distance.
-    """
+
+def start_daily_district_counts(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                                max_files_per_trigger: int | None = None,
+                                trigger: dict | None = None) -> StreamingQuery:
+    """Keep per-district daily counts in the state store; write changed days per batch."""
     use_rocksdb_state(spark)
-    table, checkpoint = _dirs(spark, "dedupe_offence_reports", source_dir, out_dir)
-    once = _cleaned_stream(spark, source_dir, max_files_per_trigger).dropDuplicates(["offence_id"])
-    run(start_file_sink(once, table, checkpoint, trigger))
-    return _read_table(spark, table, CLEAN_SCHEMA)
+    table, checkpoint = _dirs(spark, "daily_district_counts", source_dir, out_dir)
+    return start_upsert_sink(daily_count_updates(spark, source_dir, max_files_per_trigger),
+                             table, checkpoint, trigger)
+
 
+def read_daily_district_counts(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    table = _dirs(spark, "daily_district_counts", source_dir, out_dir)[0]
+    return read_latest(spark, table, ["district", "incident_date"], ["n"], DAILY_SCHEMA)
 
-# Running aggregates -------------------------------------------------------------------------
 
 def stream_daily_district_counts(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                                 max_files_per_trigger: int | None = None,
-                                 trigger: dict | None = None) -> DataFrame:
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-district daily counts kept current; late rows update their own day."""
-    use_rocksdb_state(spark)
-    table, checkpoint = _dirs(spark, "daily_district_counts", source_dir, out_dir)
-    counts = (_cleaned_stream(spark, source_dir, max_files_per_trigger)
-              .where(F.col("incident_date").isNotNull())
-              .groupBy("district", "incident_date")
-              .agg(F.count(F.lit(1)).alias("n")))
-    run(start_upsert_sink(counts, table, checkpoint, trigger))
-    schema = StructType([CLEAN_SCHEMA["district"], CLEAN_SCHEMA["incident_date"], StructField("n", LongType())])
-    return read_latest(spark, table, ["district", "incident_date"], ["n"], schema)
+    run(start_daily_district_counts(spark, source_dir, out_dir, max_files_per_trigger))
+    return read_daily_district_counts(spark, source_dir, out_dir)
 
 
-def stream_period_totals(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                         period: tuple[int, int, int] = (2016, 11, 3),
-                         max_files_per_trigger: int | None = None, trigger: dict | None = None) -> DataFrame:
-    """The dashboard's week, month and year totals kept current; no row while the week is empty."""
-    year, month, from_day = period
+def start_period_totals(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                        max_files_per_trigger: int | None = None, trigger: dict | None = None,
+                        period: tuple[int, int, int] = PERIOD) -> StreamingQuery:
+    """Keep the period's totals in the state store; write them per batch."""
     table, checkpoint = _dirs(spark, "period_totals", source_dir, out_dir)
-    in_month = F.col("month") == F.lit(month)
-    in_week = in_month & (F.col("day") >= F.lit(from_day))
-    cat = F.col("category").isNotNull()
-    totals = (_cleaned_stream(spark, source_dir, max_files_per_trigger)
-              .where(F.col("year") == F.lit(year))
-              .agg(F.count_if(in_week & cat).alias("week_n"),
-                   F.count_if(in_month & cat).alias("month_n"),
-                   F.count("category").alias("year_n"),
-                   F.count_if(in_week).alias("week_rows")))
-    run(start_upsert_sink(totals, table, checkpoint, trigger))
-    names = ["week_n", "month_n", "year_n", "week_rows"]
-    schema = StructType([StructField(n, LongType()) for n in names])
-    latest = read_latest(spark, table, [], names, schema)
+    return start_upsert_sink(period_total_updates(spark, source_dir, max_files_per_trigger, period),
+                             table, checkpoint, trigger)
+
+
+def read_period_totals(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    table = _dirs(spark, "period_totals", source_dir, out_dir)[0]
+    latest = read_latest(spark, table, [], TOTALS, TOTALS_SCHEMA)
     return latest.where(F.col("week_rows") > 0).select("week_n", "month_n", "year_n")
 
 
-def stream_top_categories_by_district(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                                      max_files_per_trigger: int | None = None,
-                                      trigger: dict | None = None) -> DataFrame:
-    """The three leading categories per district, from running (district, category) counts."""
+def stream_period_totals(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                         max_files_per_trigger: int | None = None,
+                         period: tuple[int, int, int] = PERIOD) -> DataFrame:
+    """The dashboard's week, month and year totals kept current; no row while the week is empty."""
+    run(start_period_totals(spark, source_dir, out_dir, max_files_per_trigger, period=period))
+    return read_period_totals(spark, source_dir, out_dir)
+
+
+def start_top_categories_by_district(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                                     max_files_per_trigger: int | None = None,
+                                     trigger: dict | None = None) -> StreamingQuery:
+    """Keep (district, category) counts in the state store; write changed counts per batch."""
     use_rocksdb_state(spark)
     table, checkpoint = _dirs(spark, "top_categories_by_district", source_dir, out_dir)
-    counts = (_cleaned_stream(spark, source_dir, max_files_per_trigger)
-              .groupBy("district", "category").agg(F.count("category").alias("n")))
-    run(start_upsert_sink(counts, table, checkpoint, trigger))
-    schema = StructType([CLEAN_SCHEMA["district"], CLEAN_SCHEMA["category"], StructField("n", LongType())])
-    return rank_district_categories(read_latest(spark, table, ["district", "category"], ["n"], schema))
+    return start_upsert_sink(district_category_updates(spark, source_dir, max_files_per_trigger),
+                             table, checkpoint, trigger)
 
 
-def stream_incident_weights(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                            max_files_per_trigger: int | None = None,
-                            trigger: dict | None = None) -> DataFrame:
-    """Incident map weights kept current, counting rows of one incident that arrive apart."""
+def read_top_categories_by_district(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    table = _dirs(spark, "top_categories_by_district", source_dir, out_dir)[0]
+    return rank_district_categories(read_latest(spark, table, ["district", "category"], ["n"],
+                                                DISTRICT_CATEGORY_SCHEMA))
+
+
+def stream_top_categories_by_district(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """The three leading categories per district, from running (district, category) counts."""
+    run(start_top_categories_by_district(spark, source_dir, out_dir, max_files_per_trigger))
+    return read_top_categories_by_district(spark, source_dir, out_dir)
+
+
+def start_incident_weights(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                           max_files_per_trigger: int | None = None,
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Keep incident location weights in the state store; write changed weights per batch."""
     use_rocksdb_state(spark)
-    keys = ["incident_id", "district", "year", "x", "y"]
     table, checkpoint = _dirs(spark, "incident_weights", source_dir, out_dir)
-    weights = (_cleaned_stream(spark, source_dir, max_files_per_trigger)
-               .groupBy(*keys).agg(F.count(F.lit(1)).alias("weight")))
-    run(start_upsert_sink(weights, table, checkpoint, trigger))
-    schema = StructType([CLEAN_SCHEMA[k] for k in keys] + [StructField("weight", LongType())])
-    return read_latest(spark, table, keys, ["weight"], schema)
+    return start_upsert_sink(incident_weight_updates(spark, source_dir, max_files_per_trigger),
+                             table, checkpoint, trigger)
 
 
-# Category pairs with per-incident state -------------------------------------------------------
+def read_incident_weights(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    table = _dirs(spark, "incident_weights", source_dir, out_dir)[0]
+    return read_latest(spark, table, WEIGHT_KEYS, ["weight"], WEIGHT_SCHEMA)
 
-SET_SCHEMA = StructType([StructField("incident_id", LongType(), True),
-                         StructField("items", ArrayType(StringType()), True)])
 
+def stream_incident_weights(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Incident map weights kept current, counting rows of one incident that arrive apart."""
+    run(start_incident_weights(spark, source_dir, out_dir, max_files_per_trigger))
+    return read_incident_weights(spark, source_dir, out_dir)
 
-def start_category_sets(spark: SparkSession, source_dir: str, table: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None, trigger: dict | None = None) -> StreamingQuery:
-    """Keep each incident's distinct categories in the state store; write the sets that change.
 
-    The state per incident holds at most one entry per category, so it stays
-    small however many rows the incident has, and the aggregation runs in the
-    JVM. Each micro-batch writes the new sets of the incidents it touched.
-    """
+def start_category_pair_incidents(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                                  max_files_per_trigger: int | None = None,
+                                  trigger: dict | None = None) -> StreamingQuery:
+    """Keep each incident's category set in the state store; write changed sets per batch."""
     use_rocksdb_state(spark)
-    sets = (_cleaned_stream(spark, source_dir, max_files_per_trigger)
-            .where(F.col("incident_id").isNotNull() & F.col("category").isNotNull())
-            .groupBy("incident_id")
-            .agg(F.array_sort(F.collect_set("category")).alias("items")))
-    return start_upsert_sink(sets, table, checkpoint, trigger)
+    table, checkpoint = _dirs(spark, "category_pair_incidents", source_dir, out_dir)
+    return start_upsert_sink(category_set_updates(spark, source_dir, max_files_per_trigger),
+                             table, checkpoint, trigger)
+
+
+def read_category_pair_incidents(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pairs expanded from the newest category set of every incident, highest first."""
+    table = _dirs(spark, "category_pair_incidents", source_dir, out_dir)[0]
+    latest = read_latest(spark, table, ["incident_id"], ["items"], SET_SCHEMA)
+    return pair_incidents(latest).orderBy(F.desc("incidents"), "category_a", "category_b")
 
 
 def stream_category_pair_incidents(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                                   max_files_per_trigger: int | None = None,
-                                   trigger: dict | None = None) -> DataFrame:
+                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Category pair incident counts kept current across batches and restarts.
 
-    The pairs are expanded from the newest category set of every incident, so
-    an incident whose rows, or copies of them, arrive in different batches is
+    An incident whose rows, or copies of them, arrive in different batches is
     still counted once per pair.
     """
-    table, checkpoint = _dirs(spark, "category_pair_incidents", source_dir, out_dir)
-    run(start_category_sets(spark, source_dir, table, checkpoint, max_files_per_trigger, trigger))
-    latest = read_latest(spark, table, ["incident_id"], ["items"], SET_SCHEMA)
-    return pair_incidents(latest).orderBy(F.desc("incidents"), "category_a", "category_b")
-
+    run(start_category_pair_incidents(spark, source_dir, out_dir, max_files_per_trigger))
+    return read_category_pair_incidents(spark, source_dir, out_dir)
 
-# Event-time windows ---------------------------------------------------------------------------
 
-def _events(spark: SparkSession, source_dir: str, max_files: int | None) -> DataFrame:
-    d = F.col("incident_date")
-    return (_cleaned_stream(spark, source_dir, max_files)
-            .where(d.isNotNull() & F.col("hour").isNotNull() & F.col("district").isNotNull()
-                   & F.col("hour").between(0, 23))
-            .withColumn("event_time", F.make_timestamp(F.year(d), F.month(d), F.dayofmonth(d),
-                                                       F.col("hour"), F.lit(0), F.lit(0))))
+def start_hourly_district_windows(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                                  max_files_per_trigger: int | None = None,
+                                  trigger: dict | None = None) -> StreamingQuery:
+    """Keep hour-window counts in the state store without expiry; write changed windows."""
+    use_rocksdb_state(spark)
+    table, checkpoint = _dirs(spark, "hourly_district_windows", source_dir, out_dir)
+    return start_upsert_sink(hourly_window_updates(spark, source_dir, max_files_per_trigger),
+                             table, checkpoint, trigger)
 
 
-WINDOW_SCHEMA = StructType([StructField("district", StringType()),
-                            StructField("window_start", TimestampType()),
-                            StructField("n", LongType())])
+def read_hourly_district_windows(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    table = _dirs(spark, "hourly_district_windows", source_dir, out_dir)[0]
+    return read_latest(spark, table, ["district", "window_start"], ["n"], WINDOW_SCHEMA)
 
 
 def stream_hourly_district_windows(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                                   max_files_per_trigger: int | None = None,
-                                   trigger: dict | None = None) -> DataFrame:
+                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Offences per district in one-hour event-time windows; late rows still count."""
-    use_rocksdb_state(spark)
-    table, checkpoint = _dirs(spark, "hourly_district_windows", source_dir, out_dir)
-    counts = (_events(spark, source_dir, max_files_per_trigger)
-              .groupBy(F.window("event_time", "1 hour").alias("w"), "district")
-              .agg(F.count(F.lit(1)).alias("n"))
-              .select("district", F.col("w.start").alias("window_start"), "n"))
-    run(start_upsert_sink(counts, table, checkpoint, trigger))
-    return read_latest(spark, table, ["district", "window_start"], ["n"], WINDOW_SCHEMA)
+    run(start_hourly_district_windows(spark, source_dir, out_dir, max_files_per_trigger))
+    return read_hourly_district_windows(spark, source_dir, out_dir)
 
 
-def stream_windows_late_cutoff(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                               lateness: str = "1 day", max_files_per_trigger: int | None = None,
-                               trigger: dict | None = None) -> DataFrame:
-    """Hourly district windows that close ``lateness`` after the latest event seen.
-
-    A window is written once, when the watermark (latest event time seen,
-    minus ``lateness``) passes its end, and its state is then released. Rows
-    that arrive after their window was written are dropped. Spark judges a
-    row late against the watermark of the previous micro-batch, so a row in
-    the same micro-batch that closes its window still counts.
-    """
+def start_windows_late_cutoff(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                              max_files_per_trigger: int | None = None, trigger: dict | None = None,
+                              lateness: str = "1 day") -> StreamingQuery:
+    """Append each hour window once it closes (exactly-once file sink)."""
     use_rocksdb_state(spark)
     table, checkpoint = _dirs(spark, "windows_late_cutoff", source_dir, out_dir)
-    counts = (_events(spark, source_dir, max_files_per_trigger)
-              .withWatermark("event_time", lateness)
-              .groupBy(F.window("event_time", "1 hour").alias("w"), "district")
-              .agg(F.count(F.lit(1)).alias("n"))
-              .select("district", F.col("w.start").alias("window_start"), "n"))
-    run(start_file_sink(counts, table, checkpoint, trigger))
-    return _read_table(spark, table, WINDOW_SCHEMA)
+    return start_file_sink(closed_hourly_windows(spark, source_dir, max_files_per_trigger, lateness),
+                           table, checkpoint, trigger)
 
 
-# Export-file ingest ---------------------------------------------------------------------------
+def read_windows_late_cutoff(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _read_table(spark, _dirs(spark, "windows_late_cutoff", source_dir, out_dir)[0], WINDOW_SCHEMA)
 
-def stream_ingest_report_csv(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                             max_files_per_trigger: int | None = None,
-                             trigger: dict | None = None) -> DataFrame:
-    """Parse arriving export lines; good rows to the cleaned table, bad lines to the quarantine.
+
+def stream_windows_late_cutoff(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                               max_files_per_trigger: int | None = None, lateness: str = "1 day") -> DataFrame:
+    """Hourly district windows that close ``lateness`` after the latest event seen; later rows are dropped."""
+    run(start_windows_late_cutoff(spark, source_dir, out_dir, max_files_per_trigger, lateness=lateness))
+    return read_windows_late_cutoff(spark, source_dir, out_dir)
+
+
+def start_ingest_report_csv(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                            max_files_per_trigger: int | None = None,
+                            trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+    """Parse arriving export lines: good rows to the cleaned table, bad lines to the quarantine.
 
     Two queries share the source, each with its own checkpoint and
-    exactly-once file sink. Returns the cleaned table.
+    exactly-once file sink.
     """
     root = state_dir(spark, "streams/ingest_report_csv", source_dir, out_dir)
     source = table_path(source_dir, "report_lines")
     good = parse_report_lines(report_line_stream(spark, source, max_files_per_trigger))
     bad = parse_report_lines(report_line_stream(spark, source, max_files_per_trigger))
     cleaned = clean_reports(good_records(good), keep=("file_name", "line_no"))
-    good_q = start_file_sink(cleaned, f"{root}/table", f"{root}/checkpoint_table", trigger)
-    bad_q = start_file_sink(bad_lines(bad), f"{root}/quarantine", f"{root}/checkpoint_quarantine", trigger)
-    run(good_q)
-    run(bad_q)
-    return _read_table(spark, f"{root}/table", cleaned.schema)
+    return (start_file_sink(cleaned, f"{root}/table", f"{root}/checkpoint_table", trigger),
+            start_file_sink(bad_lines(bad), f"{root}/quarantine", f"{root}/checkpoint_quarantine", trigger))
+
+
+INGESTED_SCHEMA = StructType([StructField("file_name", StringType()), StructField("line_no", LongType())]
+                             + CLEAN_SCHEMA.fields)
+
+
+def read_ingest_report_csv(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    root = state_dir(spark, "streams/ingest_report_csv", source_dir, out_dir)
+    return _read_table(spark, f"{root}/table", INGESTED_SCHEMA)
 
 
 def read_stream_quarantine(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The quarantine written by ``stream_ingest_report_csv``."""
+    """The quarantine written by the streaming ingest."""
     root = state_dir(spark, "streams/ingest_report_csv", source_dir, out_dir)
     return _read_table(spark, f"{root}/quarantine", REPORT_LINE_SCHEMA)
+
+
+def stream_ingest_report_csv(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Ingest export lines as they arrive, quarantine bad lines, and return the cleaned table."""
+    for query in start_ingest_report_csv(spark, source_dir, out_dir, max_files_per_trigger):
+        run(query)
+    return read_ingest_report_csv(spark, source_dir, out_dir)

@@ -157,3 +157,17 @@ def test_rows_later_than_the_cutoff_are_dropped(spark):
     kept = {r.window_start.isoformat(): r.n
             for r in jobs.stream_hourly_district_windows(spark, base, out, max_files_per_trigger=1).collect()}
     assert kept["2016-03-01T10:00:00"] == 3 and kept["2016-03-05T08:00:00"] == 1
+
+
+def test_running_query_serves_current_results(spark, arriving):
+    _, live = arriving
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    query = jobs.start_daily_district_counts(spark, live, out, trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        current = jobs.read_daily_district_counts(spark, live, out)
+        raw = spark.read.parquet(os.path.join(live, "offence_reports.parquet"))
+        same_rows(current, forecast.daily_district_counts(clean_reports(raw)))
+        assert query.isActive
+    finally:
+        query.stop()

@@ -92,20 +92,72 @@ def start_upsert_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict |
     return writer.start()
 
 
+def snapshot_dir(table: str) -> str:
+    """Folder of the compacted snapshots of an upsert table."""
+    return table.rstrip("/") + "_snapshots"
+
+
+def latest_snapshot(spark: SparkSession, table: str) -> int | None:
+    """The batch id covered by the newest snapshot of ``table``, or None."""
+    try:
+        snaps = spark.read.parquet(snapshot_dir(table))
+    except AnalysisException:
+        return None
+    return snaps.agg(F.max("upto")).first()[0]
+
+
+def _newest(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    newest = F.max_by(F.struct(*values), F.col("batch")).alias("_v")
+    latest = rows.groupBy(*keys).agg(newest) if keys else rows.agg(newest)
+    return latest.select(*keys, *[F.col("_v")[v].alias(v) for v in values])
+
+
+def _upserts(spark: SparkSession, table: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Rows a reader needs: the newest snapshot plus the batches written after it."""
+    written = spark.read.parquet(table)
+    upto = latest_snapshot(spark, table)
+    if upto is None:
+        return written
+    snap = (spark.read.parquet(f"{snapshot_dir(table)}/upto={upto}")
+            .select(*keys, *values, F.lit(upto).cast(written.schema["batch"].dataType).alias("batch")))
+    return written.where(F.col("batch") > F.lit(upto)).unionByName(snap)
+
+
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str],
                 schema: StructType) -> DataFrame:
     """The newest value of every key written by ``start_upsert_sink``.
 
+    Reads the newest snapshot of ``compact_upserts`` and only the batches
+    written after it; older batch folders are pruned by partition filter.
     ``schema`` describes the aggregate rows; with no batch written yet the
     result is empty.
     """
     try:
-        written = spark.read.parquet(path)
+        rows = _upserts(spark, path, keys, values)
     except AnalysisException:
         return spark.createDataFrame([], schema)
-    newest = F.max_by(F.struct(*values), F.col("batch")).alias("_v")
-    latest = written.groupBy(*keys).agg(newest) if keys else written.agg(newest)
-    return latest.select(*keys, *[F.col("_v")[v].alias(v) for v in values])
+    return _newest(rows, keys, values)
+
+
+def compact_upserts(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]) -> int | None:
+    """Write a snapshot of the newest row per key up to the last written batch.
+
+    Safe while the stream runs: only batches up to the last one seen are
+    folded in, and the snapshot goes to a new folder named by that batch id
+    (rewriting it is idempotent). Nothing is deleted; later reads skip the
+    folded batches. Returns the batch id covered, or None when nothing was
+    written yet.
+    """
+    try:
+        written = spark.read.parquet(path)
+    except AnalysisException:
+        return None
+    upto = written.agg(F.max("batch")).first()[0]
+    if upto is None:
+        return None
+    rows = _upserts(spark, path, keys, values).where(F.col("batch") <= F.lit(upto))
+    _newest(rows, keys, values).write.mode("overwrite").parquet(f"{snapshot_dir(path)}/upto={upto}")
+    return upto
 
 
 def run(query: StreamingQuery) -> None:

@@ -33,6 +33,7 @@ from blotter.sources import table_path
 from blotter.sources.csv_lines import bad_lines, good_records, parse_report_lines
 from blotter.streaming.io import (
     REPORT_LINE_SCHEMA,
+    compact_upserts,
     offence_stream,
     read_latest,
     report_line_stream,
@@ -404,3 +405,24 @@ def stream_ingest_report_csv(spark: SparkSession, source_dir: str, out_dir: str
     for query in start_ingest_report_csv(spark, source_dir, out_dir, max_files_per_trigger):
         run(query)
     return read_ingest_report_csv(spark, source_dir, out_dir)
+
+
+# Keys and values of the jobs that write through the upsert sink.
+UPSERT_JOBS = {
+    "daily_district_counts": (["district", "incident_date"], ["n"]),
+    "period_totals": ([], TOTALS),
+    "top_categories_by_district": (["district", "category"], ["n"]),
+    "incident_weights": (WEIGHT_KEYS, ["weight"]),
+    "category_pair_incidents": (["incident_id"], ["items"]),
+    "hourly_district_windows": (["district", "window_start"], ["n"]),
+}
+
+
+def compact(spark: SparkSession, job: str, source_dir: str, out_dir: str | None = None) -> int | None:
+    """Fold a running aggregate job's written batches into a snapshot (see ``compact_upserts``).
+
+    Run it now and then beside a long-running query so that reads stay
+    proportional to the result, not to the number of batches written.
+    """
+    keys, values = UPSERT_JOBS[job]
+    return compact_upserts(spark, _dirs(spark, job, source_dir, out_dir)[0], keys, values)

@@ -171,3 +171,19 @@ def test_running_query_serves_current_results(spark, arriving):
         assert query.isActive
     finally:
         query.stop()
+
+
+def test_compaction_keeps_results_and_skips_folded_batches(spark, arriving):
+    _, live = arriving
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    raw = spark.read.parquet(os.path.join(live, "offence_reports.parquet"))
+    want = forecast.daily_district_counts(clean_reports(raw))
+    jobs.stream_daily_district_counts(spark, live, out, max_files_per_trigger=1)
+    upto = jobs.compact(spark, "daily_district_counts", live, out)
+    assert upto is not None and upto >= 1
+    got = jobs.read_daily_district_counts(spark, live, out)
+    same_rows(got, want)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert f"(batch#" in plan and f"> {upto})" in plan
+    assert jobs.compact(spark, "daily_district_counts", live, out) == upto
+    same_rows(jobs.read_daily_district_counts(spark, live, out), want)

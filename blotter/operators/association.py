@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from blotter.operators.summaries import category_counts
+from blotter.sources.lineage import checkpoint
 from blotter.schema import CATCH_ALL_CATEGORY
 
 
@@ -195,11 +196,10 @@ def frequent_category_sets(df: DataFrame, min_share: float = 0.001, floor: int =
         model = FPGrowth(itemsCol="items", minSupport=(need - 0.5) / total, minConfidence=1.0).fit(baskets)
         # The itemsets are small; store them before the baskets are released so
         # reading the result does not mine the baskets again.
-        return (model.freqItemsets
-                .where((F.size("items") >= 2) & (F.col("freq") >= need))
-                .select(F.array_sort("items").alias("categories"),
-                        F.size("items").cast("int").alias("size"),
-                        F.col("freq").cast("bigint").alias("incidents"))
-                .checkpoint(eager=True))
+        return checkpoint(model.freqItemsets
+                          .where((F.size("items") >= 2) & (F.col("freq") >= need))
+                          .select(F.array_sort("items").alias("categories"),
+                                  F.size("items").cast("int").alias("size"),
+                                  F.col("freq").cast("bigint").alias("incidents")))
     finally:
         baskets.unpersist()

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.sources.lineage import checkpoint
+
 
 def with_row_index(df: DataFrame, order_by: str, index: str = "row_index",
                    partitions: int | None = None) -> DataFrame:
@@ -25,7 +27,7 @@ def with_row_index(df: DataFrame, order_by: str, index: str = "row_index",
                 .sortWithinPartitions(*order)
                 .withColumn("_pid", F.spark_partition_id())
                 .withColumn("_pos", F.monotonically_increasing_id())
-                .checkpoint(eager=True))
+                .transform(checkpoint))
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))

@@ -18,6 +18,7 @@ from blotter.plans.common import cleaned_reports, json_dashboard
 from blotter.plans.context import job_dir, state_dir, table_fingerprint
 from blotter.plans.ingest import CLEANED_REPORTS_SQL
 from blotter.sources import read_table, table_path
+from blotter.sources.lineage import checkpoint
 
 FIRST_VALIDATION_YEAR = 2014
 FORECAST_START = dt.date(2017, 1, 1)
@@ -39,7 +40,7 @@ def daily_counts_split(spark: SparkSession, source_dir: str,
 def _split_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     # The model makes many passes over its input; a reliable checkpoint keeps
     # them off the raw table and survives the loss of an executor.
-    return daily_counts_split(spark, source_dir).checkpoint(eager=True)
+    return checkpoint(daily_counts_split(spark, source_dir))
 
 
 def model_path(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> str:
@@ -130,9 +131,7 @@ def rolling_year_backtest(spark: SparkSession, source_dir: str, years=BACKTEST_Y
     """Refit the model on all years before y and score year y, for each y."""
     from concurrent.futures import ThreadPoolExecutor
 
-    daily = (daily_district_counts(spark, source_dir)
-             .withColumn("_year", F.year("incident_date"))
-             .checkpoint(eager=True))
+    daily = checkpoint(daily_district_counts(spark, source_dir).withColumn("_year", F.year("incident_date")))
 
     def backtest(y: int) -> DataFrame:
         model = forecast.fit_count_model(daily.where(F.col("_year") < F.lit(y)))

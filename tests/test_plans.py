@@ -38,9 +38,13 @@ def test_top_k_limits_before_the_shuffle(cleaned):
     assert "WindowGroupLimit" in p
 
 
-def test_conditional_aggregates_scan_once(cleaned):
-    for df in (headlines.district_period_counts(cleaned), summaries.resolution_rate(cleaned)):
+def test_conditional_aggregates_scan_once(spark, cleaned):
+    for df in (headlines.district_period_counts(cleaned), summaries.resolution_rate(cleaned),
+               headlines.period_totals(cleaned)):
         assert plan(df).count("FileScan parquet") == 1
+    classes = offence_classes(spark, data_dir("sf0.01"))
+    p = plan(summaries.class_counts(cleaned, classes))
+    assert p.count("offence_reports.parquet") == 1 and p.count("offence_classes.parquet") == 1
 
 
 def test_incident_ids_filtered_at_the_scan(cleaned):

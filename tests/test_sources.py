@@ -60,3 +60,21 @@ def test_partitioned_table_keeps_null_years(spark, out_dir):
     back = spark.read.parquet(f"{out_dir}/by_year")
     assert sorted((r.id, r.year) for r in back.collect()) == [(1, 2016), (2, None), (3, 2015)]
     assert back.where(F.col("year").isNull()).count() == 1
+
+
+def test_ad_hoc_sql_runs_over_the_cleaned_table(spark):
+    from blotter.plans import ingest
+    from blotter.plans.ingest import CLEANED_REPORTS_SQL
+    from tests.compare import duck, normalised
+    from tests.conftest import data_dir
+
+    source = data_dir("odd")
+    got = ingest.ad_hoc_sql_over_reports(spark, source)
+    want = duck(source).sql(CLEANED_REPORTS_SQL + """
+        SELECT district, year, count(*), count(DISTINCT incident_id) FROM cleaned
+        WHERE district IS NOT NULL GROUP BY district, year""").fetchall()
+    assert normalised(got.collect()) == normalised(want)
+    mine = ingest.ad_hoc_sql_over_reports(spark, source, "SELECT count(*) AS n FROM offence_reports")
+    assert mine.first().n == spark.read.parquet(f"{source}/offence_reports.parquet").count()
+    other = spark.createDataFrame([(1,)], "a int")
+    assert ingest.query_reports(other, "SELECT * FROM offence_reports").columns == ["a"]

@@ -16,6 +16,8 @@ def plan(df) -> str:
 
 @pytest.fixture(scope="module")
 def cleaned(spark):
+    # Results cached by earlier jobs would replace scans in these plans.
+    spark.catalog.clearCache()
     return cleaned_reports(spark, data_dir("sf0.01"))
 
 

@@ -224,3 +224,21 @@ def chronic_addresses(df: DataFrame, min_days: int = 10) -> DataFrame:
                    .agg(F.count(F.lit(1)).alias("days"), F.sum("_rows").alias("n"))
                    .where(F.col("days") >= min_days)
                    .orderBy(F.desc("days"), F.desc("n"), "district", "address"))
+
+
+def district_weekday_hour_grid(df: DataFrame) -> DataFrame:
+    """(district, day_of_week, hour, n, share): each district's offences by weekday and hour.
+
+    share is the cell's part of the district's offences, so districts of very
+    different size can be compared on one scale. Rows with a NULL district,
+    weekday or hour, or an hour outside 0..23, are left out. The district
+    total is a window over the grid cells, at most 168 per district.
+    """
+    from pyspark.sql import Window
+
+    cells = (df.where(F.col("district").isNotNull() & F.col("day_of_week").isNotNull()
+                      & F.col("hour").between(0, 23))
+               .groupBy("district", "day_of_week", "hour").agg(_n()))
+    total = F.sum("n").over(Window.partitionBy("district"))
+    return cells.select("district", "day_of_week", "hour", "n",
+                        F.try_divide(F.col("n"), total.cast("double")).alias("share"))

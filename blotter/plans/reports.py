@@ -174,6 +174,11 @@ def chronic_addresses(spark: SparkSession, source_dir: str, min_days: int = 10)
     return summaries.chronic_addresses(cleaned_reports(spark, source_dir), min_days)
 
 
+def district_weekday_hour_grid(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each district's offences by weekday and hour, with each cell's share, for patrol planning."""
+    return summaries.district_weekday_hour_grid(cleaned_reports(spark, source_dir))
+
+
 def period_totals(spark: SparkSession, source_dir: str, out_dir: str | None = None,
                   period: tuple[int, int, int] = PERIOD) -> DataFrame:
     """Week, month and year totals of the reporting period; appended to the dashboard."""
@@ -387,3 +392,11 @@ SELECT district, address, count(DISTINCT incident_date) AS days, count(*) AS n F
 WHERE district IS NOT NULL AND address IS NOT NULL AND incident_date IS NOT NULL
 GROUP BY district, address HAVING count(DISTINCT incident_date) >= 10
 """
+DISTRICT_WEEKDAY_HOUR_GRID_SQL = _C + """
+SELECT district, day_of_week, hour, n,
+       CASE WHEN sum(n) OVER (PARTITION BY district) <> 0
+            THEN n / CAST(sum(n) OVER (PARTITION BY district) AS DOUBLE) END AS share
+FROM (SELECT district, day_of_week, hour, count(category) AS n FROM cleaned
+      WHERE district IS NOT NULL AND day_of_week IS NOT NULL AND hour BETWEEN 0 AND 23
+      GROUP BY district, day_of_week, hour)
+"""

@@ -30,9 +30,11 @@ def csv_report(result: DataFrame, path: str, single_file: bool = True) -> DataFr
     write_csv_report(result, path, single_file=single_file)
     # The writer leaves NULL unquoted and empty and writes an empty string as
     # "". A null marker that never occurs in text keeps the two apart on read.
+    # Quoted values may span lines, so each part file is parsed whole.
     return (result.sparkSession.read.schema(result.schema)
             .option("header", True).option("escape", '"')
             .option("nullValue", "\u0000")
+            .option("multiLine", True)
             .csv(path))
 
 

@@ -16,7 +16,8 @@ from tests.golden import GOLDEN_CSV, golden_lines
 
 def test_csv_report_round_trip(spark, out_dir):
     # Made-up values with delimiters, quotes, edge spaces and NULLs.
-    rows = [("A, B", 'say "hi"', 1.5, None), (" lead", "trail ", None, 3), (None, "", 0.0, 0)]
+    rows = [("A, B", 'say "hi"', 1.5, None), (" lead", "trail ", None, 3), (None, "", 0.0, 0),
+            ("two\nlines", "x", 2.0, 1)]
     df = spark.createDataFrame(rows, "a string, b string, c double, d bigint")
     back = csv_report(df, f"{out_dir}/report")
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)

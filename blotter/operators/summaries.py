@@ -242,3 +242,20 @@ def district_weekday_hour_grid(df: DataFrame) -> DataFrame:
     total = F.sum("n").over(Window.partitionBy("district"))
     return cells.select("district", "day_of_week", "hour", "n",
                         F.try_divide(F.col("n"), total.cast("double")).alias("share"))
+
+
+def resolution_outcome_mix(df: DataFrame) -> DataFrame:
+    """(year, category, resolution, n, share): how outcomes split within each category and year.
+
+    Rows with a NULL year, category or resolution are left out. share is the
+    outcome's part of the (year, category) rows; the window runs over the
+    outcomes of one pair, so its size is bounded by the number of outcomes.
+    """
+    from pyspark.sql import Window
+
+    counts = (df.where(F.col("year").isNotNull() & F.col("category").isNotNull()
+                       & F.col("resolution").isNotNull())
+                .groupBy("year", "category", "resolution").agg(F.count(F.lit(1)).alias("n")))
+    total = F.sum("n").over(Window.partitionBy("year", "category"))
+    return counts.select("year", "category", "resolution", "n",
+                         F.try_divide(F.col("n"), total.cast("double")).alias("share"))

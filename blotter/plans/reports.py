@@ -179,6 +179,11 @@ def district_weekday_hour_grid(spark: SparkSession, source_dir: str) -> DataFram
     return summaries.district_weekday_hour_grid(cleaned_reports(spark, source_dir))
 
 
+def resolution_outcome_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each resolution outcome within every category and year."""
+    return summaries.resolution_outcome_mix(cleaned_reports(spark, source_dir))
+
+
 def period_totals(spark: SparkSession, source_dir: str, out_dir: str | None = None,
                   period: tuple[int, int, int] = PERIOD) -> DataFrame:
     """Week, month and year totals of the reporting period; appended to the dashboard."""
@@ -400,3 +405,9 @@ FROM (SELECT district, day_of_week, hour, count(category) AS n FROM cleaned
       WHERE district IS NOT NULL AND day_of_week IS NOT NULL AND hour BETWEEN 0 AND 23
       GROUP BY district, day_of_week, hour)
 """
+RESOLUTION_OUTCOME_MIX_SQL = _C + """
+SELECT year, category, resolution, n, n / CAST(sum(n) OVER (PARTITION BY year, category) AS DOUBLE) AS share
+FROM (SELECT year, category, resolution, count(*) AS n FROM cleaned
+      WHERE year IS NOT NULL AND category IS NOT NULL AND resolution IS NOT NULL
+      GROUP BY year, category, resolution)
+"""

@@ -176,6 +176,7 @@ def start_clean_offence_reports(spark: SparkSession, source_dir: str, out_dir: s
 
 
 def read_clean_offence_reports(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The cleaned table written so far."""
     return _read_table(spark, _dirs(spark, "clean_offence_reports", source_dir, out_dir)[0], CLEAN_SCHEMA)
 
 
@@ -196,6 +197,7 @@ def start_dedupe_offence_reports(spark: SparkSession, source_dir: str, out_dir:
 
 
 def read_dedupe_offence_reports(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One cleaned row per offence_id seen so far."""
     return _read_table(spark, _dirs(spark, "dedupe_offence_reports", source_dir, out_dir)[0], CLEAN_SCHEMA)
 
 
@@ -217,6 +219,7 @@ def start_daily_district_counts(spark: SparkSession, source_dir: str, out_dir: s
 
 
 def read_daily_district_counts(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Current (district, incident_date, n) counts."""
     table = _dirs(spark, "daily_district_counts", source_dir, out_dir)[0]
     return read_latest(spark, table, ["district", "incident_date"], ["n"], DAILY_SCHEMA)
 
@@ -239,6 +242,7 @@ def start_period_totals(spark: SparkSession, source_dir: str, out_dir: str | Non
 
 
 def read_period_totals(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Current week, month and year totals; no row while the week is empty."""
     table = _dirs(spark, "period_totals", source_dir, out_dir)[0]
     latest = read_latest(spark, table, [], TOTALS, TOTALS_SCHEMA)
     return latest.where(F.col("week_rows") > 0).select("week_n", "month_n", "year_n")
@@ -263,6 +267,7 @@ def start_top_categories_by_district(spark: SparkSession, source_dir: str, out_d
 
 
 def read_top_categories_by_district(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Current three leading categories per district, ties kept."""
     table = _dirs(spark, "top_categories_by_district", source_dir, out_dir)[0]
     return rank_district_categories(read_latest(spark, table, ["district", "category"], ["n"],
                                                 DISTRICT_CATEGORY_SCHEMA))
@@ -286,6 +291,7 @@ def start_incident_weights(spark: SparkSession, source_dir: str, out_dir: str |
 
 
 def read_incident_weights(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Current weight of every incident location."""
     table = _dirs(spark, "incident_weights", source_dir, out_dir)[0]
     return read_latest(spark, table, WEIGHT_KEYS, ["weight"], WEIGHT_SCHEMA)
 
@@ -336,6 +342,7 @@ def start_hourly_district_windows(spark: SparkSession, source_dir: str, out_dir:
 
 
 def read_hourly_district_windows(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Current count of every district and hour window."""
     table = _dirs(spark, "hourly_district_windows", source_dir, out_dir)[0]
     return read_latest(spark, table, ["district", "window_start"], ["n"], WINDOW_SCHEMA)
 
@@ -358,6 +365,7 @@ def start_windows_late_cutoff(spark: SparkSession, source_dir: str, out_dir: str
 
 
 def read_windows_late_cutoff(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The hour windows closed so far."""
     return _read_table(spark, _dirs(spark, "windows_late_cutoff", source_dir, out_dir)[0], WINDOW_SCHEMA)
 
 
@@ -390,6 +398,7 @@ INGESTED_SCHEMA = StructType([StructField("file_name", StringType()), StructFiel
 
 
 def read_ingest_report_csv(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The cleaned rows of the good export lines ingested so far."""
     root = state_dir(spark, "streams/ingest_report_csv", source_dir, out_dir)
     return _read_table(spark, f"{root}/table", INGESTED_SCHEMA)
 

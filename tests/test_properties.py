@@ -90,3 +90,32 @@ def test_dates_parse_only_when_real(spark):
     got = [r.incident_date for r in cleaned(spark, rows).collect()]
     assert got == [dt.date(2016, 11, 3), dt.date(2016, 11, 1), dt.date(2016, 10, 30), None, None,
                    dt.date(2014, 1, 1), None, None]
+
+
+# Made-up field text mixing the characters that need quoting.
+field_text = st.one_of(st.none(), st.text(alphabet='ab ,"/é', max_size=6))
+
+
+@PROPERTY
+@given(records=st.lists(st.tuples(st.one_of(st.none(), st.integers(-2**63, 2**63 - 1)),
+                                  st.lists(field_text, min_size=12, max_size=12)),
+                        min_size=1, max_size=15))
+def test_csv_lines_round_trip(spark, records):
+    import csv
+    import io
+
+    from blotter.sources.csv_lines import parse_report_lines
+
+    lines = [("f", 1, "header")]
+    expected = {}
+    for i, (num, rest) in enumerate(records, start=2):
+        values = [None if num is None else str(num)] + rest
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(["" if v is None else v for v in values])
+        lines.append(("f", i, buf.getvalue()))
+        expected[i] = [None if v in (None, "", "null") else v for v in values]
+    df = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
+    parsed = {r.line_no: r for r in parse_report_lines(df).collect()}
+    for i, fields in expected.items():
+        assert parsed[i].good, lines[i - 1]
+        assert list(parsed[i].fields) == fields

@@ -1,5 +1,9 @@
 """``DataFrame -> DataFrame`` analyses over the cleaned offence table.
 
-Every operator is lazy: it declares a plan and leaves execution, collection
-and writing to the caller, so operators compose with ``DataFrame.transform``.
+Operators declare plans and leave execution, collection and writing to the
+caller, so they compose with ``DataFrame.transform``. Two run Spark jobs
+when called, because their result depends on an intermediate one:
+``indexing.with_row_index`` (checkpoints the range-partitioned rows) and
+``association.frequent_category_sets`` (counts the baskets and fits
+FP-growth).
 """

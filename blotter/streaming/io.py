@@ -21,18 +21,23 @@ REPORT_LINE_SCHEMA = StructType([
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+_CHANGELOG_KEY = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB unless the session chose a provider.
 
     State that grows with the data (seen record ids, per-incident category
-    sets, open windows) then lives off the JVM heap and is checkpointed
-    incrementally. The choice is recorded in each new checkpoint.
+    sets, open windows) then lives off the JVM heap. Each micro-batch commits
+    only a changelog of the keys it touched, unless the session chose
+    otherwise, instead of a snapshot of the whole store. The provider is
+    recorded in each new checkpoint.
     """
     current = spark.conf.get(_PROVIDER_KEY, None)
     if current is None or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(_PROVIDER_KEY, ROCKSDB_PROVIDER)
+    if spark.conf.get(_CHANGELOG_KEY, None) is None:
+        spark.conf.set(_CHANGELOG_KEY, "true")
 
 
 def parquet_stream(spark: SparkSession, path: str, schema: StructType,

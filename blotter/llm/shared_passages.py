@@ -3,7 +3,8 @@
 Every run of thirteen words is hashed, and equal runs meet by hash: each task
 sends, for every range of hash values, one block with the hashes of many
 documents, and the task that receives a range finds out which runs also start
-in a document with a smaller id. What goes back are stretches of such runs.
+in a document with a smaller id. Stretches of such runs go back the same way, in
+one block for many documents.
 
 Within a slice of texts only the earliest document sends a run that several of
 them share; the others are already known to repeat it. A run that is common to
@@ -18,16 +19,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.frames import text_column, with_arrow_columns
-from blotter.llm.words import NOT_SPACE, covered, find_words, hash_ngrams, text_of_word, text_slices
+from blotter.llm.words import NOT_SPACE, covered, find_words, hash_ngrams, mix, text_of_word, text_slices
 
 WINDOW = 13
 #: Text bytes whose runs one range of hash values gets, on average.
 RANGE_BYTES = 16 << 20
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 SENT = "range bigint, ids binary, sizes binary, hashes binary"
 #: ``spans`` holds first and end run of each stretch in turn, counted among the runs that ``mark`` sums up.
-FOUND = "id bigint, range bigint, mark bigint, spans array<int>"
+STRETCHES = "range:bigint,mark:bigint,spans:array<int>"
+BLOCKS = f"part bigint, found array<struct<id:bigint,{STRETCHES}>>"
+FOUND = f"id bigint, _found array<struct<{STRETCHES}>>"
 #: The range that stands for what a document's own slice already showed.
 LOCAL = -1
 
@@ -57,7 +60,7 @@ def _earlier(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 def _stretches(marked: np.ndarray, begin: np.ndarray, ids: np.ndarray, ranges: np.ndarray,
                hashes: np.ndarray) -> pa.RecordBatch:
-    """Rows of FOUND for the groups of runs that begin at ``begin`` and hold a marked one."""
+    """Stretches of marked runs in the groups that begin at ``begin`` and hold a marked one."""
     group = np.repeat(np.arange(len(begin)), np.diff(np.r_[begin, len(marked)]))
     first = marked.copy()
     first[1:] &= ~marked[:-1] | (group[1:] != group[:-1])
@@ -112,10 +115,31 @@ def _block(ranges, ids: list[bytes], sizes: list[bytes], hashes: list[bytes]) ->
          pa.array(hashes, pa.binary())], names=["range", "ids", "sizes", "hashes"])
 
 
+def _by(keys: np.ndarray, name: str, rows: pa.Table | pa.RecordBatch, into: str) -> pa.Table:
+    """One row for each key, with its ``rows`` as a list of structs."""
+    order = np.argsort(keys, kind="stable")
+    rows = pa.Table.from_batches([rows]) if isinstance(rows, pa.RecordBatch) else rows
+    columns = [c.combine_chunks() for c in rows.take(pa.array(order)).columns]
+    begin = _begins(keys[order])
+    found = pa.StructArray.from_arrays([c.chunk(0) if isinstance(c, pa.ChunkedArray) else c for c in columns], rows.column_names)
+    return pa.table({name: keys[order][begin], into: pa.ListArray.from_arrays(np.r_[begin, len(order)].astype(np.int32), found)})
+
+
+def _back(rows: pa.Table | pa.RecordBatch, ranges: int) -> pa.Table:
+    """``rows`` in blocks, each for a part of the documents."""
+    return _by(_range_of(mix(rows["id"].to_numpy().astype(np.uint64)), ranges), "part", rows, "found")
+
+
+def _gather(blocks: pa.Table) -> pa.Table:
+    """What was found for each document of a part."""
+    rows = pa.Table.from_struct_array(blocks["found"].combine_chunks().flatten())
+    return _by(rows["id"].to_numpy(), "id", rows.drop_columns("id"), "_found")
+
+
 def _meet(blocks: pa.Table, ranges: int) -> pa.Table:
     place = blocks["range"][0].as_py()
     if place >= ranges:
-        return pa.concat_tables([pa.ipc.open_stream(b.as_buffer()).read_all() for b in blocks["hashes"]])
+        return _back(pa.concat_tables([pa.ipc.open_stream(b.as_buffer()).read_all() for b in blocks["hashes"]]), ranges)
 
     def joined(name: str, kind) -> np.ndarray:
         return np.concatenate([np.frombuffer(b.as_buffer(), kind) for b in blocks[name]])
@@ -123,11 +147,11 @@ def _meet(blocks: pa.Table, ranges: int) -> pa.Table:
     ids, sizes, hashes = joined("ids", np.int64), joined("sizes", np.int32), joined("hashes", np.uint64)
     found = _stretches(_earlier(hashes, np.repeat(ids, sizes)), np.cumsum(sizes, dtype=np.int64) - sizes,
                        ids, np.full(len(ids), place), hashes)
-    return pa.Table.from_batches([found])
+    return _back(found, ranges)
 
 
 def _marked_runs(hashes: np.ndarray, found: list[dict], ranges: int) -> np.ndarray:
-    """Which runs of one document are repeated, from the rows of FOUND with its id."""
+    """Which runs of one document are repeated, from what was found for its id."""
     out = np.zeros(len(hashes), bool)
     total = int(hashes.sum(dtype=np.uint64).view(np.int64))
     for row in found:
@@ -194,8 +218,8 @@ def remove_shared_passages(docs: DataFrame, id: str = "doc_id", text: str = "tex
     given = docs.select(F.col(id).cast("bigint").alias("id"), F.col(text).alias("text")).where("id is not null")
     ranges = int((given.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES) + 1
     found = (given.mapInArrow(lambda batches: _send(batches, ranges, window), SENT)
-             .groupBy("range").applyInArrow(lambda blocks: _meet(blocks, ranges), FOUND)
-             .groupBy("id").agg(F.collect_list(F.struct("range", "mark", "spans")).alias("_found"))
+             .groupBy("range").applyInArrow(lambda blocks: _meet(blocks, ranges), BLOCKS)
+             .groupBy("part").applyInArrow(_gather, FOUND)
              .withColumnRenamed("id", "_id"))
     joined = docs.join(found, F.col(id).cast("bigint") == F.col("_id"), "left").drop("_id")
     return with_arrow_columns(joined, "n_words bigint, n_removed bigint, kept_text string",

@@ -150,22 +150,21 @@ def _compare(members: DataFrame) -> DataFrame:
 
 def _links(docs: DataFrame, id: str, text: str, signed: DataFrame) -> DataFrame:
     """All links needed to connect similar classes."""
-    classes = (signed.where("class is not null").groupBy("class")
+    classes = (signed.where("class is not null").groupBy(F.col("class").alias("node"))
                .agg(F.min(F.struct("id", "text_key")).alias("rep"), F.first("bands").alias("bands"),
                     F.first("bytes").alias("bytes")))
-    placed = classes.select(F.col("class").alias("node"), "rep", "bytes", F.posexplode("bands").alias("band", "bucket"))
-    buckets = (placed.groupBy("bucket")
-               .agg(F.min("node").alias("leader"), F.max("node").alias("last"), F.first("band").alias("band"),
-                    F.count(F.lit(1)).alias("n"), F.bit_xor("node").alias("mark"), F.sum("bytes").alias("bytes"))
-               .where("leader <> last"))
+    placed = classes.select("node", F.posexplode("bands").alias("band", "bucket"))
+    shared = placed.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader <> last")
+    met = checkpoint(placed.join(shared.select("bucket", "leader"), "bucket")
+                     .join(classes.select("node", "rep", "bytes"), "node"))
     # Buckets with the same members would compare the same pairs: the first band's is enough.
-    buckets = (buckets.groupBy("leader", "last", "n", "mark")
-               .agg(F.min(F.struct("band", "bucket", "bytes")).alias("b"))
-               .select("leader", "b.*")
-               .withColumn("blocks", F.floor(F.col("bytes") / CELL_BYTES).cast("int") + 1))
-    members = checkpoint(
-        placed.select("bucket", "node", "rep").join(buckets, "bucket")
-        .withColumn("block", F.pmod(F.xxhash64("node", F.lit(7)), F.col("blocks")).cast("int")))
+    buckets = (met.groupBy("bucket", "band")
+               .agg(F.count(F.lit(1)).alias("n"), F.bit_xor("node").alias("mark"), F.min("node").alias("first"),
+                    F.sum("bytes").alias("all_bytes"))
+               .groupBy("first", "n", "mark").agg(F.min(F.struct("band", "bucket", "all_bytes")).alias("b"))
+               .select("b.bucket", (F.floor(F.col("b.all_bytes") / CELL_BYTES).cast("int") + 1).alias("blocks")))
+    members = checkpoint(met.join(buckets, "bucket").withColumn(
+        "block", F.pmod(F.xxhash64("node", F.lit(7)), F.col("blocks")).cast("int")))
     texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_key"))
     full = (members.join(texts, F.col("id").eqNullSafe(F.col("rep.id")) & (F.col("text_key") == F.col("rep.text_key")))
             .select("bucket", "band", "node", "block", "blocks", "leader", "text"))
@@ -228,6 +227,8 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
 
 def drop_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row of each group of near duplicates, and its own columns only."""
-    found = near_duplicates(docs, id, text).where("kept")
-    single = found.where("not repeated").select(docs.columns)
-    return single.union(found.where("repeated").dropDuplicates(["component_id"]).select(docs.columns))
+    kept = near_duplicates(docs, id, text).where("kept")
+    if docs.groupBy(id).count().where("count > 1").isEmpty():
+        return kept.select(docs.columns)
+    single = kept.where("not repeated").select(docs.columns)
+    return single.union(kept.where("repeated").dropDuplicates(["component_id"]).select(docs.columns))

@@ -20,8 +20,8 @@ from blotter.llm.frames import text_column, with_arrow_columns
 from blotter.llm.words import ALPHANUMERIC, LOWER_VALUES, find_words, text_of_word, text_slices, word_hashes
 
 #: Most confirmed toxic, and most unlabelled, documents that a fit looks at.
-TOXIC_ROWS = 6_000
-UNLABELLED_ROWS = 12_000
+TOXIC_ROWS = 3_000
+UNLABELLED_ROWS = 6_000
 #: Words the model knows: those that tell the two samples apart best.
 VOCABULARY = 2_000
 #: A word must be in so many texts, and its shares in the two samples differ by so many standard errors.

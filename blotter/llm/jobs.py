@@ -92,7 +92,7 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality of each document; a quarter of the labels is held out of the fit."""
     docs = _texts(spark, source_dir)
     labels = read_table(spark, source_dir, "labels").select("doc_id", "quality").where(~_held_out(4, 2))
-    ranking = fit_ranking(docs.join(labels, "doc_id"))
+    ranking = fit_ranking(docs, labels)
     return rank_quality(docs, ranking).select("doc_id", _held_out(4, 2).alias("held_out"), "score", "predicted")
 
 
@@ -101,7 +101,7 @@ def toxicity_model(spark: SparkSession, source_dir: str) -> ToxicWords:
     docs = _texts(spark, source_dir).where(~_held_out(5, 0))
     labels = read_table(spark, source_dir, "labels").select("doc_id", "toxic").where(~_held_out(5, 0))
     prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
-    return fit_toxicity(docs.join(labels.where("toxic = 1"), "doc_id", "left_semi"), docs, prior)
+    return fit_toxicity(docs, labels.where("toxic = 1"), prior)
 
 
 def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:

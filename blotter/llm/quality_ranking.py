@@ -73,16 +73,16 @@ def _collect_features(docs: DataFrame, text: str, label: Column) -> tuple[np.nda
     return rows.reshape(found.num_rows, -1 if found.num_rows else 261), found["label"].to_numpy()
 
 
-def fit_ranking(labelled: DataFrame, id: str = "doc_id", text: str = "text", label: str = "quality",
+def fit_ranking(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "quality",
                 sample_rows: int = SAMPLE_ROWS, seed: int = 5) -> Ranking:
-    """Fit on at most ``sample_rows`` documents that ``label`` marks 1 (better) or 0.
+    """Fit on at most ``sample_rows`` of the documents that ``labels`` marks 1 (better) or 0.
 
     Which rows are taken depends on a hash of their ids alone. Rows without a
     label are left out; if either label is missing, every document scores alike.
     """
-    few = (labelled.where(F.col(label).isin(0, 1)).select(F.col(id).alias("key"), F.col(label).alias("label"))
+    few = (labels.where(F.col(label).isin(0, 1)).select(F.col(id).alias("key"), F.col(label).alias("label"))
            .orderBy(F.xxhash64("key"), "key", "label").limit(sample_rows))
-    rows = labelled.select(F.col(id).alias("key"), text).join(F.broadcast(few), "key")
+    rows = docs.select(F.col(id).alias("key"), text).join(F.broadcast(few), "key")
     features, labels = _collect_features(rows, text, F.col("label"))
     order = np.lexsort((features.sum(1), labels))
     features, labels = features[order].astype(np.float64), labels[order]

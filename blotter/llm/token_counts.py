@@ -170,13 +170,14 @@ def chunk_starts(texts: Texts, tokenizer: Tokenizer) -> np.ndarray:
     return place[begins | edge[:-1]]
 
 
-_transducer: list = [None, None]
+#: This process's tokenizer and transducer.
+_compiled: list = [None, None]
 
 
 def _count(column: pa.Array, shared) -> list:
-    if _transducer[0] != shared.id:
-        _transducer[:] = shared.id, Transducer(shared.value.ranks)
-    transducer, special = _transducer[1], set(shared.value.special)
+    if _compiled[0] is not shared.value:
+        _compiled[:] = shared.value, Transducer(shared.value.ranks)
+    transducer, special = _compiled[1], set(shared.value.special)
     counts = [np.zeros(0, np.int64)]
     for texts in text_slices(column):
         starts = chunk_starts(texts, shared.value)

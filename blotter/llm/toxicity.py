@@ -79,21 +79,21 @@ def _collect_words(docs: DataFrame) -> list[np.ndarray]:
     return [np.frombuffer(x, np.uint64) for x in sorted(found)]
 
 
-def _sample(docs: DataFrame, id: str, text: str, rows: int) -> DataFrame:
-    """At most ``rows`` texts, chosen by a hash of their ids."""
-    few = docs.select(F.col(id).alias("key")).where("key is not null").orderBy(F.xxhash64("key"), "key").limit(rows)
+def _sample(docs: DataFrame, ids: DataFrame, id: str, text: str, rows: int) -> DataFrame:
+    """The texts of at most ``rows`` of the ``ids``, chosen by a hash of them."""
+    few = ids.select(F.col(id).alias("key")).where("key is not null").orderBy(F.xxhash64("key"), "key").limit(rows)
     return docs.select(F.col(id).alias("key"), F.col(text)).join(F.broadcast(few.distinct()), "key").select(text)
 
 
-def fit_toxicity(toxic: DataFrame, unlabelled: DataFrame, prior: float, id: str = "doc_id", text: str = "text",
+def fit_toxicity(docs: DataFrame, toxic: DataFrame, prior: float, id: str = "doc_id", text: str = "text",
                  toxic_rows: int = TOXIC_ROWS, unlabelled_rows: int = UNLABELLED_ROWS) -> ToxicWords:
-    """Fit on bounded samples of confirmed toxic and of unlabelled documents.
+    """Fit on bounded samples of confirmed toxic documents, whose ids ``toxic`` holds, and of all ``docs``.
 
-    ``prior`` is the share of toxic documents among the unlabelled ones. Without
-    toxic or unlabelled texts, or words that tell them apart, the model calls every text clean.
+    ``prior`` is the share of toxic documents among all. Without toxic texts,
+    texts, or words that tell the two samples apart, the model calls every text clean.
     """
-    positive = _collect_words(_sample(toxic, id, text, toxic_rows))
-    mixed = _collect_words(_sample(unlabelled, id, text, unlabelled_rows))
+    positive = _collect_words(_sample(docs, toxic, id, text, toxic_rows))
+    mixed = _collect_words(_sample(docs, docs, id, text, unlabelled_rows))
     if not positive or not mixed:
         return NO_TOXIC_WORDS
     row = np.repeat(np.arange(len(positive) + len(mixed)), [len(w) for w in positive + mixed])

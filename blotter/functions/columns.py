@@ -55,8 +55,9 @@ def hour_of_day(time_text: Column | str) -> Column:
 
 
 def to_number(text: Column | str) -> Column:
-    """Text as a double, or NULL when it is not a number."""
-    return _col(text).try_cast("double")
+    """Text as a double, or NULL when it is not a decimal number."""
+    c = _col(text)
+    return F.when(c.rlike(r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"), c.try_cast("double"))
 
 
 def month_label(month: Column | str) -> Column:

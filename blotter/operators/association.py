@@ -14,11 +14,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from blotter.operators.summaries import category_counts
 from blotter.sources.lineage import checkpoint
 from blotter.schema import CATCH_ALL_CATEGORY
 
@@ -60,12 +59,15 @@ def incident_companions(df: DataFrame, anchor: str = "VEHICLE THEFT",
     row already make the incident a multi-offence one, so no separate
     incident count is needed.
     """
-    counts = incident_category_counts(df)
-    cat = F.col("category")
-    anchors = counts.where(cat == F.lit(anchor)).select("incident_id")
-    companions = counts.where((cat != F.lit(anchor)) & ~cat.isin(*exclude)
-                              & (F.col("n") >= max(min_repeats, 1)))
-    return companions.join(anchors, "incident_id", "left_semi").select("incident_id", "category", "n")
+    anchored = (incident_category_counts(df).groupBy("incident_id")
+                .agg(F.collect_list(F.struct("category", "n")).alias("cats"))
+                .where(F.exists("cats", lambda c: c["category"] == F.lit(anchor))))
+
+    def companion(c):
+        ok = (c["category"] != F.lit(anchor)) & (c["n"] >= max(min_repeats, 1))
+        return ok & ~c["category"].isin(*exclude) if exclude else ok
+
+    return anchored.select("incident_id", F.inline(F.filter("cats", companion)))
 
 
 def companion_totals(df: DataFrame, anchor: str = "VEHICLE THEFT",
@@ -143,15 +145,24 @@ def category_dependencies(df: DataFrame) -> DataFrame:
     The denominator counts rows, not incidents, so this is not rule
     confidence. Both directions of every pair are listed.
     """
-    pairs = category_pairs(df, ordered=False)
-    both = pairs.select(F.inline(F.array(
-        F.struct(F.col("category_a").alias("category"), F.col("category_b").alias("depends_on"),
-                 F.col("incidents")),
-        F.struct(F.col("category_b").alias("category"), F.col("category_a").alias("depends_on"),
-                 F.col("incidents")))))
-    rows = category_counts(df).where(F.col("category").isNotNull())
-    return (both.join(rows, "category")
-                .select("category", "depends_on", (F.col("incidents") / F.col("n")).alias("dependency")))
+    counts = (df.where(F.col("category").isNotNull()).groupBy("incident_id", "category")
+              .agg(F.count(F.lit(1)).alias("n")))
+    incidents = counts.groupBy("incident_id").agg(F.collect_list(F.struct("category", "n")).alias("cats"))
+
+    def entries(c):
+        """The category's rows, and one shared incident for every other category beside it."""
+        own = F.struct(c["category"].alias("category"), F.lit(None).cast("string").alias("depends_on"),
+                       c["n"].alias("rows"), F.lit(0).cast("bigint").alias("shared"))
+        others = F.filter("cats", lambda o: (o["category"] != c["category"]) & F.col("incident_id").isNotNull())
+        return F.array_append(F.transform(others, lambda o: F.struct(
+            c["category"].alias("category"), o["category"].alias("depends_on"),
+            F.lit(0).cast("bigint").alias("rows"), F.lit(1).cast("bigint").alias("shared"))), own)
+
+    sums = (incidents.select(F.inline(F.flatten(F.transform("cats", entries))))
+            .groupBy("category", "depends_on").agg(F.sum("rows").alias("rows"), F.sum("shared").alias("shared")))
+    return (sums.withColumn("n", F.sum("rows").over(Window.partitionBy("category")))
+            .where(F.col("depends_on").isNotNull())
+            .select("category", "depends_on", (F.col("shared") / F.col("n")).alias("dependency")))
 
 
 def top_dependencies(df: DataFrame, k: int = 5) -> DataFrame:
@@ -191,6 +202,8 @@ def frequent_category_sets(df: DataFrame, min_share: float = 0.001, floor: int =
         if total == 0:
             return spark.createDataFrame([], FREQUENT_SETS_SCHEMA)
         need = min_basket_count(total, min_share, floor)
+        if total < need:
+            return spark.createDataFrame([], FREQUENT_SETS_SCHEMA)
         # FP-growth keeps sets with count >= ceil(minSupport * B); half a basket
         # below the target keeps that ceiling exact despite rounding.
         model = FPGrowth(itemsCol="items", minSupport=(need - 0.5) / total, minConfidence=1.0).fit(baskets)

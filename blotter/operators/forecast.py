@@ -86,7 +86,12 @@ def count_pipeline(num_features: int = 5000, reg_param: float = 0.2, max_iter: i
 
 def fit_count_model(train: DataFrame, num_features: int = 5000, reg_param: float = 0.2,
                     max_iter: int = 150, date_effect: bool = True):
-    """Fit the pipeline on (district, incident_date, n) training rows."""
+    """Fit the pipeline on (district, incident_date, n) training rows; None without any."""
+    if train.isEmpty():
+        return None
+    # Where no district's counts vary, there is no effect of the date to fit.
+    spread = train.groupBy("district").agg(F.min("n").alias("low"), F.max("n").alias("high")).where("low < high")
+    date_effect = date_effect and not spread.isEmpty()
     return count_pipeline(num_features, reg_param, max_iter, date_effect).fit(model_inputs(train))
 
 
@@ -103,7 +108,9 @@ def load_model(path: str):
 
 
 def score(model, rows: DataFrame, date_col: str = "incident_date", label: str | None = "n") -> DataFrame:
-    """``rows`` with the model's untruncated ``prediction`` added."""
+    """``rows`` with the model's untruncated ``prediction`` added, NULL if there is no model."""
+    if model is None:
+        return rows.withColumn("prediction", F.lit(None).cast("double"))
     scored = model.transform(model_inputs(rows, date_col, label))
     return scored.select(*rows.columns, "prediction")
 
@@ -154,7 +161,7 @@ def alarming_district(model, grid: DataFrame) -> DataFrame:
     """(forecast_date, district): the highest untruncated prediction per date, ties by name."""
     scored = score(model, grid, "forecast_date", None)
     w = Window.partitionBy("forecast_date").orderBy(F.desc("prediction"), F.asc("district"))
-    return (scored.withColumn("_r", F.row_number().over(w))
+    return (scored.where(F.col("prediction").isNotNull()).withColumn("_r", F.row_number().over(w))
                   .where(F.col("_r") == 1)
                   .select("forecast_date", "district"))
 

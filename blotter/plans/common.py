@@ -5,15 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.cleaning import clean_reports
+from blotter.schema import CLEAN_SCHEMA
 from blotter.sources import append_json_report, read_table, write_csv_report
+from blotter.sources.lineage import checkpoint
 
 
 def raw_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "offence_reports")
 
 
-def cleaned_reports(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The cleaned offence rows; projections and filters applied later reach the scan."""
+def cleaned_reports(spark: SparkSession, source_dir: str, stored_table: str | None = None) -> DataFrame:
+    """The cleaned offence rows; projections and filters applied later reach the scan.
+
+    They are cleaned from the raw table, or read from ``stored_table``, a
+    folder that holds them already: if it is partitioned by year, a job over
+    one year reads that year alone.
+    """
+    if stored_table:
+        return spark.read.schema(CLEAN_SCHEMA).parquet(stored_table)
     return clean_reports(raw_reports(spark, source_dir))
 
 
@@ -41,9 +50,9 @@ def csv_report(result: DataFrame, path: str, single_file: bool = True) -> DataFr
 def json_dashboard(result: DataFrame, path: str) -> DataFrame:
     """Append ``result`` as JSON records to a dashboard folder and return it.
 
-    Dashboard results are a handful of rows; they are cached so that the
-    returned DataFrame does not repeat the scan.
+    Dashboard results are a handful of rows; they are checkpointed, so the
+    returned DataFrame does not repeat the scan and a later run reads the tables anew.
     """
-    kept = result.cache()
+    kept = checkpoint(result)
     append_json_report(kept, path)
     return kept

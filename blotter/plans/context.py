@@ -9,7 +9,7 @@ machine-local temporary folder.
 from __future__ import annotations
 
 import hashlib
-import os
+import re
 
 from pyspark.sql import SparkSession
 
@@ -40,22 +40,12 @@ def output_root(spark: SparkSession) -> str:
 
 
 def source_key(source_dir: str) -> str:
-    """A short stable key for a source folder, so outputs of different inputs never mix."""
-    return hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    """A short stable key for a source folder, so outputs of different inputs never mix.
 
-
-def table_fingerprint(path: str) -> str:
-    """Sizes and modification times of a table's files on a local file system, else ''.
-
-    Keys built with it change when the table is rewritten in place, so state
-    derived from an earlier version (a saved model) is not reused.
+    A local path and its ``file:`` URI name the same folder.
     """
-    if not os.path.exists(path):
-        return ""
-    files = [path] if os.path.isfile(path) else sorted(
-        os.path.join(d, f) for d, _, names in os.walk(path) for f in names)
-    stats = [(f, os.stat(f).st_size, os.stat(f).st_mtime_ns) for f in files]
-    return hashlib.sha1(repr(stats).encode("utf-8")).hexdigest()[:12]
+    plain = re.sub(r"^file:/+", "/", source_dir).rstrip("/")
+    return hashlib.sha1(plain.encode("utf-8")).hexdigest()[:12]
 
 
 def job_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
@@ -65,5 +55,5 @@ def job_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
 
 
 def state_dir(spark: SparkSession, job: str, source_dir: str, out_dir: str | None = None) -> str:
-    """Folder for a job's state that belongs to one input (models, stream checkpoints)."""
+    """Folder for a job's outputs and state that belong to one input (reports, tables, models, stream checkpoints)."""
     return f"{job_dir(spark, job, out_dir)}/{source_key(source_dir)}"

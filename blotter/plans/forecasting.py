@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from blotter.operators import forecast
 from blotter.plans.common import cleaned_reports, json_dashboard
-from blotter.plans.context import job_dir, state_dir, table_fingerprint
+from blotter.plans.context import state_dir
 from blotter.plans.ingest import CLEANED_REPORTS_SQL
-from blotter.sources import read_table, table_path
+from blotter.sources import read_table
 from blotter.sources.lineage import checkpoint
+from blotter.sources.tables import is_missing
 
 FIRST_VALIDATION_YEAR = 2014
 FORECAST_START = dt.date(2017, 1, 1)
@@ -44,26 +45,30 @@ def _split_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def model_path(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> str:
-    """Where the count model of this source is saved; a rewritten table gets a new place."""
-    version = table_fingerprint(table_path(source_dir, "offence_reports"))
-    return f"{state_dir(spark, 'models/count_model', source_dir, out_dir)}{'-' + version if version else ''}"
+    """Where the count model of this source is saved."""
+    return state_dir(spark, "models/count_model", source_dir, out_dir)
 
 
 def _train(spark: SparkSession, source_dir: str, out_dir: str | None):
     rows = _split_rows(spark, source_dir)
     model = forecast.fit_count_model(rows.where(F.col("split") == F.lit("train")))
-    forecast.save_model(model, model_path(spark, source_dir, out_dir))
+    if model is not None:
+        forecast.save_model(model, model_path(spark, source_dir, out_dir))
     return model, rows
 
 
 def load_count_model(spark: SparkSession, source_dir: str, out_dir: str | None = None):
-    """The saved count model of this source, trained and saved first if there is none."""
-    path = model_path(spark, source_dir, out_dir)
+    """The saved count model of this source, trained and saved first if there is none.
+
+    New rows in the table do not change it: ``train_count_model`` fits it anew.
+    None if the source has no training rows.
+    """
     try:
-        return forecast.load_model(path)
-    except AnalysisException:
-        _train(spark, source_dir, out_dir)
-        return forecast.load_model(path)
+        return forecast.load_model(model_path(spark, source_dir, out_dir))
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
+        return _train(spark, source_dir, out_dir)[0]
 
 
 def train_count_model(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -96,13 +101,13 @@ def _alarming(spark: SparkSession, source_dir: str, out_dir: str | None) -> Data
 def forecast_district_counts(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole-number daily forecasts per district from the saved model; appended for the page."""
     res = _forecast_counts(spark, source_dir, out_dir)
-    return json_dashboard(res, job_dir(spark, "forecast_page/district_counts", out_dir))
+    return json_dashboard(res, state_dir(spark, "forecast_page/district_counts", source_dir, out_dir))
 
 
 def alarming_district_forecast(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """The district with the highest forecast on each day; appended for the page."""
     res = _alarming(spark, source_dir, out_dir)
-    return json_dashboard(res, job_dir(spark, "forecast_page/alarming_district", out_dir))
+    return json_dashboard(res, state_dir(spark, "forecast_page/alarming_district", source_dir, out_dir))
 
 
 def forecast_lookup(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -146,7 +151,7 @@ def rolling_year_backtest(spark: SparkSession, source_dir: str, years=BACKTEST_Y
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
-    return out.select("year", "n", "hits", (F.col("hits") / F.col("n") * 100).alias("pct"))
+    return out.select("year", "n", "hits", (F.try_divide("hits", "n") * 100).alias("pct"))
 
 
 # Expected-result SQL (DuckDB) for the label series and the district-mean baseline.

@@ -8,10 +8,11 @@ from blotter.operators import quality
 from blotter.operators.cleaning import clean_for_export
 from blotter.operators.indexing import with_row_index
 from blotter.plans.common import cleaned_reports, raw_reports
-from blotter.plans.context import job_dir
+from blotter.plans.context import state_dir
 from blotter.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
 from blotter.sources import read_table, write_csv_report, write_parquet_table, write_partitioned_by_year
-from blotter.sources.csv_lines import bad_lines, ingest_lines, parse_report_lines
+from blotter.sources.csv_lines import bad_lines, parse_report_lines, split_parsed
+from blotter.sources.lineage import checkpoint
 
 
 def clean_offence_reports(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -19,7 +20,7 @@ def clean_offence_reports(spark: SparkSession, source_dir: str, out_dir: str | N
 
     Returns the stored table, which replaces any earlier copy.
     """
-    path = job_dir(spark, "offence_table", out_dir)
+    path = state_dir(spark, "offence_table", source_dir, out_dir)
     write_parquet_table(cleaned_reports(spark, source_dir), path)
     return spark.read.schema(CLEAN_SCHEMA).parquet(path)
 
@@ -30,10 +31,11 @@ def ingest_report_csv(spark: SparkSession, source_dir: str, out_dir: str | None
     Both outputs replace earlier copies. Returns the stored offence table, with
     each row's file_name and line_no.
     """
-    cleaned, bad = ingest_lines(read_table(spark, source_dir, "report_lines"))
-    table = job_dir(spark, "ingested_table", out_dir)
+    # Stored once parsed, since both outputs need the lines.
+    cleaned, bad = split_parsed(checkpoint(parse_report_lines(read_table(spark, source_dir, "report_lines"))))
+    table = state_dir(spark, "ingested_table", source_dir, out_dir)
     write_parquet_table(cleaned, table)
-    write_parquet_table(bad, job_dir(spark, "quarantine", out_dir))
+    write_parquet_table(bad, state_dir(spark, "ingest_quarantine", source_dir, out_dir))
     return spark.read.schema(cleaned.schema).parquet(table)
 
 
@@ -44,23 +46,23 @@ def quarantine_report_lines(spark: SparkSession, source_dir: str, out_dir: str |
     cleaned table stored by ``ingest_report_csv`` is left as it is.
     """
     bad = bad_lines(parse_report_lines(read_table(spark, source_dir, "report_lines")))
-    quarantine = job_dir(spark, "quarantine", out_dir)
+    quarantine = state_dir(spark, "quarantine", source_dir, out_dir)
     write_parquet_table(bad, quarantine)
     return spark.read.schema(bad.schema).parquet(quarantine)
 
 
 def export_reports_for_mapping(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                               single_file: bool = True) -> DataFrame:
+                               single_file: bool = False) -> DataFrame:
     """Second cleaning for the mapping tool, every row exported with a running index.
 
-    The index follows the byte order of offence_id, NULL first. The export is
-    one CSV file with the index as its first column; ``single_file=False``
-    keeps one file per partition, still in index order by part number.
+    The index follows the byte order of offence_id, NULL first, and is the
+    first column. The export is written in parallel as CSV part files, in index
+    order by part number; ``single_file=True`` has one task write them all.
     """
     indexed = with_row_index(clean_for_export(raw_reports(spark, source_dir)), "offence_id")
     # Partitions hold consecutive index ranges in order and are sorted inside,
     # so folding them into one file keeps the index order without a new sort.
-    write_csv_report(indexed.sortWithinPartitions("row_index"), job_dir(spark, "mapping_export", out_dir),
+    write_csv_report(indexed.sortWithinPartitions("row_index"), state_dir(spark, "mapping_export", source_dir, out_dir),
                      single_file=single_file)
     return indexed
 
@@ -70,7 +72,7 @@ def write_reports_by_year(spark: SparkSession, source_dir: str, out_dir: str | N
 
     Period queries over the stored table read only the years they filter on.
     """
-    path = job_dir(spark, "offence_table_by_year", out_dir)
+    path = state_dir(spark, "offence_table_by_year", source_dir, out_dir)
     write_partitioned_by_year(cleaned_reports(spark, source_dir), path)
     return spark.read.schema(CLEAN_SCHEMA).parquet(path).select(*CLEAN_COLUMNS)
 

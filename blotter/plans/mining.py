@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators import association
 from blotter.plans.common import cleaned_reports, csv_report, json_dashboard
-from blotter.plans.context import job_dir
+from blotter.plans.context import state_dir
 from blotter.plans.ingest import CLEANED_REPORTS_SQL
 
 
@@ -28,13 +28,13 @@ def incident_companions(spark: SparkSession, source_dir: str, anchor: str = "VEH
 def vehicle_theft_companions(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Categories that repeatedly accompany vehicle thefts; written as CSV."""
     res = association.companion_totals(cleaned_reports(spark, source_dir), "VEHICLE THEFT")
-    return csv_report(res, job_dir(spark, "vehicle_theft_companions", out_dir))
+    return csv_report(res, state_dir(spark, "vehicle_theft_companions", source_dir, out_dir))
 
 
 def larceny_theft_companions(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Categories that repeatedly accompany larceny thefts; written as CSV."""
     res = association.companion_totals(cleaned_reports(spark, source_dir), "LARCENY-THEFT")
-    return csv_report(res, job_dir(spark, "larceny_theft_companions", out_dir))
+    return csv_report(res, state_dir(spark, "larceny_theft_companions", source_dir, out_dir))
 
 
 def companion_totals_all_anchors(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def incident_baskets(spark: SparkSession, source_dir: str) -> DataFrame:
 def category_pair_incidents(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Incidents holding each pair of categories; written as CSV."""
     res = association.category_pairs(cleaned_reports(spark, source_dir))
-    return csv_report(res, job_dir(spark, "category_pair_incidents", out_dir))
+    return csv_report(res, state_dir(spark, "category_pair_incidents", source_dir, out_dir))
 
 
 def category_dependencies(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def top_category_dependencies(spark: SparkSession, source_dir: str, out_dir: str
                               k: int = 5) -> DataFrame:
     """The k strongest dependencies; appended to the dashboard."""
     res = association.top_dependencies(cleaned_reports(spark, source_dir), k)
-    return json_dashboard(res, job_dir(spark, "dashboard/top_category_dependencies", out_dir))
+    return json_dashboard(res, state_dir(spark, "dashboard/top_category_dependencies", source_dir, out_dir))
 
 
 def frequent_category_sets(spark: SparkSession, source_dir: str, min_share: float = 0.001) -> DataFrame:

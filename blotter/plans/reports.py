@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators import headlines, ranking, summaries
 from blotter.plans.common import cleaned_reports, csv_report, json_dashboard, offence_classes
-from blotter.plans.context import job_dir
+from blotter.plans.context import state_dir
 from blotter.plans.ingest import CLEANED_REPORTS_SQL
 from blotter.sources import stage_counts
 
@@ -17,7 +17,7 @@ PERIOD = (2016, 11, 3)
 def monthly_category_report(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Offences per calendar month and category, years pooled, months named; written as CSV."""
     res = summaries.monthly_category_report(cleaned_reports(spark, source_dir))
-    return csv_report(res, job_dir(spark, "monthly_category_report", out_dir))
+    return csv_report(res, state_dir(spark, "monthly_category_report", source_dir, out_dir))
 
 
 def monthly_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -48,19 +48,19 @@ def category_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def district_resolution_counts(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Offences per district and outcome; written as CSV."""
     res = summaries.district_resolution_counts(cleaned_reports(spark, source_dir))
-    return csv_report(res, job_dir(spark, "district_resolution_counts", out_dir))
+    return csv_report(res, state_dir(spark, "district_resolution_counts", source_dir, out_dir))
 
 
 def incident_weights(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Severity weight of each incident location for the map layer; written as CSV part files."""
     res = summaries.incident_weights(cleaned_reports(spark, source_dir))
-    return csv_report(res, job_dir(spark, "incident_weights", out_dir), single_file=False)
+    return csv_report(res, state_dir(spark, "incident_weights", source_dir, out_dir), single_file=False)
 
 
 def resolution_points(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Distinct incident map points with their outcome; written as CSV part files."""
     res = summaries.resolution_points(cleaned_reports(spark, source_dir))
-    return csv_report(res, job_dir(spark, "resolution_points", out_dir), single_file=False)
+    return csv_report(res, state_dir(spark, "resolution_points", source_dir, out_dir), single_file=False)
 
 
 def district_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def address_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
 def resolution_rate_by_district(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Resolved share per district, highest first; written as CSV."""
     res = summaries.resolution_rate(cleaned_reports(spark, source_dir))
-    return csv_report(res, job_dir(spark, "resolution_rate_by_district", out_dir))
+    return csv_report(res, state_dir(spark, "resolution_rate_by_district", source_dir, out_dir))
 
 
 def resolution_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -107,13 +107,13 @@ def collar_class_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def collar_class_shares(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Blue- and white-collar shares per year and district; written as CSV."""
     res = summaries.class_shares(cleaned_reports(spark, source_dir), offence_classes(spark, source_dir))
-    return csv_report(res, job_dir(spark, "collar_class_shares", out_dir))
+    return csv_report(res, state_dir(spark, "collar_class_shares", source_dir, out_dir))
 
 
 def collar_yearly_peaks(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Largest single-district blue and white counts per year; written as CSV."""
     res = summaries.class_yearly_peaks(cleaned_reports(spark, source_dir), offence_classes(spark, source_dir))
-    return csv_report(res, job_dir(spark, "collar_yearly_peaks", out_dir))
+    return csv_report(res, state_dir(spark, "collar_yearly_peaks", source_dir, out_dir))
 
 
 def top_categories_by_district(spark: SparkSession, source_dir: str, out_dir: str | None = None,
@@ -125,38 +125,38 @@ def top_categories_by_district(spark: SparkSession, source_dir: str, out_dir: st
     as one CSV file.
     """
     staged = stage_counts(ranking.district_category_counts(cleaned_reports(spark, source_dir)), table,
-                          job_dir(spark, "staged/" + table, out_dir))
+                          state_dir(spark, "staged/" + table, source_dir, out_dir))
     return csv_report(ranking.rank_district_categories(staged),
-                      job_dir(spark, "top_categories_by_district", out_dir))
+                      state_dir(spark, "top_categories_by_district", source_dir, out_dir))
 
 
 def top_categories_by_hour(spark: SparkSession, source_dir: str, out_dir: str | None = None,
                            table: str = "hour_category_counts") -> DataFrame:
     """Three leading categories per hour of the day, ties kept, from staged counts."""
     staged = stage_counts(ranking.hour_category_counts(cleaned_reports(spark, source_dir)), table,
-                          job_dir(spark, "staged/" + table, out_dir))
-    return csv_report(ranking.rank_hour_categories(staged), job_dir(spark, "top_categories_by_hour", out_dir))
+                          state_dir(spark, "staged/" + table, source_dir, out_dir))
+    return csv_report(ranking.rank_hour_categories(staged), state_dir(spark, "top_categories_by_hour", source_dir, out_dir))
 
 
 def top_categories_by_month(spark: SparkSession, source_dir: str, out_dir: str | None = None,
                             table: str = "month_category_counts") -> DataFrame:
     """Three leading categories per calendar month, ties kept, from staged counts."""
     staged = stage_counts(summaries.monthly_category_counts(cleaned_reports(spark, source_dir)), table,
-                          job_dir(spark, "staged/" + table, out_dir))
-    return csv_report(ranking.rank_month_categories(staged), job_dir(spark, "top_categories_by_month", out_dir))
+                          state_dir(spark, "staged/" + table, source_dir, out_dir))
+    return csv_report(ranking.rank_month_categories(staged), state_dir(spark, "top_categories_by_month", source_dir, out_dir))
 
 
 def peak_hour_by_weekday(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Busiest hour or hours of each weekday; written as CSV."""
     res = ranking.peak_hour_by_weekday(cleaned_reports(spark, source_dir))
-    return csv_report(res, job_dir(spark, "peak_hour_by_weekday", out_dir))
+    return csv_report(res, state_dir(spark, "peak_hour_by_weekday", source_dir, out_dir))
 
 
 def dominant_category_by_hour_district(spark: SparkSession, source_dir: str,
                                        out_dir: str | None = None) -> DataFrame:
     """Commonest category or categories per hour and district, catch-all left out; CSV."""
     res = ranking.dominant_category(cleaned_reports(spark, source_dir))
-    return csv_report(res, job_dir(spark, "dominant_category_by_hour_district", out_dir))
+    return csv_report(res, state_dir(spark, "dominant_category_by_hour_district", source_dir, out_dir))
 
 
 def top_addresses_by_district(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -185,37 +185,42 @@ def resolution_outcome_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def period_totals(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                  period: tuple[int, int, int] = PERIOD) -> DataFrame:
+                  period: tuple[int, int, int] = PERIOD,
+                  stored_table: str | None = None) -> DataFrame:
     """Week, month and year totals of the reporting period; appended to the dashboard."""
-    res = headlines.period_totals(cleaned_reports(spark, source_dir), *period)
-    return json_dashboard(res, job_dir(spark, "dashboard/period_totals", out_dir))
+    res = headlines.period_totals(cleaned_reports(spark, source_dir, stored_table), *period)
+    return json_dashboard(res, state_dir(spark, "dashboard/period_totals", source_dir, out_dir))
 
 
 def district_period_counts(spark: SparkSession, source_dir: str,
-                           period: tuple[int, int, int] = PERIOD) -> DataFrame:
+                           period: tuple[int, int, int] = PERIOD,
+                           stored_table: str | None = None) -> DataFrame:
     """District league table for the week, month and year of the period."""
-    return headlines.district_period_counts(cleaned_reports(spark, source_dir), *period)
+    return headlines.district_period_counts(cleaned_reports(spark, source_dir, stored_table), *period)
 
 
 def headline_district(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                      period: tuple[int, int, int] = PERIOD) -> DataFrame:
+                      period: tuple[int, int, int] = PERIOD,
+                      stored_table: str | None = None) -> DataFrame:
     """The week's leading district; appended to the dashboard."""
-    res = headlines.headline_district(cleaned_reports(spark, source_dir), *period)
-    return json_dashboard(res, job_dir(spark, "dashboard/headline_district", out_dir))
+    res = headlines.headline_district(cleaned_reports(spark, source_dir, stored_table), *period)
+    return json_dashboard(res, state_dir(spark, "dashboard/headline_district", source_dir, out_dir))
 
 
 def category_period_leaders(spark: SparkSession, source_dir: str,
-                            period: tuple[int, int, int] = PERIOD) -> DataFrame:
+                            period: tuple[int, int, int] = PERIOD,
+                            stored_table: str | None = None) -> DataFrame:
     """Leading category of the week, the month and the year, each on its own."""
-    return headlines.category_period_leaders(cleaned_reports(spark, source_dir), *period)
+    return headlines.category_period_leaders(cleaned_reports(spark, source_dir, stored_table), *period)
 
 
 def headline_category(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                      period: tuple[int, int, int] = PERIOD) -> DataFrame:
+                      period: tuple[int, int, int] = PERIOD,
+                      stored_table: str | None = None) -> DataFrame:
     """The category leading all three periods, if one does; appended to the dashboard."""
-    leaders = headlines.category_period_leaders(cleaned_reports(spark, source_dir), *period)
+    leaders = headlines.category_period_leaders(cleaned_reports(spark, source_dir, stored_table), *period)
     res = headlines.headline_category(leaders)
-    return json_dashboard(res, job_dir(spark, "dashboard/headline_category", out_dir))
+    return json_dashboard(res, state_dir(spark, "dashboard/headline_category", source_dir, out_dir))
 
 
 # Expected-result SQL (DuckDB) for the report jobs, over the raw tables.

@@ -19,17 +19,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from blotter.operators.cleaning import clean_reports
 from blotter.schema import CSV_SCHEMA, RAW_SCHEMA
 
 # One CSV field: quoted (doubled quotes inside), unquoted (not starting with a
-# quote, no comma), or empty.
-FIELD = r'(?:"(?:[^"]|"")*"|[^,"][^,]*|)'
+# quote, no comma), or empty. Quoted text is matched without backtracking, so a
+# field may be of any length.
+QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+FIELD = r"(?:" + QUOTED + r'|[^,"][^,]*|)'
 # A whole line of exactly as many fields as the schema declares.
 RECORD = r"^" + FIELD + r"(?:," + FIELD + r"){" + str(len(RAW_SCHEMA.fields) - 1) + r"}\z"
 # Each field preceded by its separator; a separator is prepended to the line.
-SEPARATED_FIELD = r',("(?:[^"]|"")*"|[^,"][^,]*|)'
+SEPARATED_FIELD = r",(" + QUOTED + r'|[^,"][^,]*|)'
 # A first field that can hold an incident number: empty, the token null, a
 # quoted empty field, or an integer, quoted or not.
 FIRST_FIELD_OK = r'^(?:null|""|("?)[+-]?[0-9]+\1|)(?:,|\z)'
@@ -83,7 +86,11 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
 
 def ingest_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(cleaned rows with file_name and line_no, quarantined lines)."""
-    parsed = parse_report_lines(lines)
+    return split_parsed(parse_report_lines(lines))
+
+
+def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``ingest_lines`` for lines that are parsed already."""
     cleaned = clean_reports(good_records(parsed), keep=("file_name", "line_no"))
     return cleaned, bad_lines(parsed)
 
@@ -92,16 +99,19 @@ def read_incident_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read headed export files with the declared 13-field schema, as raw records.
 
     For files on storage rather than lines in a table. ``null`` and empty
-    fields become NULL and doubled quotes are unescaped; malformed records
-    are dropped by Spark's CSV reader.
+    fields become NULL and doubled quotes are unescaped. Malformed records stay:
+    ``bad_record`` holds their text, and is NULL for good ones. Spark reads that
+    column only together with others.
     """
-    raw = (spark.read.schema(CSV_SCHEMA)
+    raw = (spark.read.schema(StructType(CSV_SCHEMA.fields + [StructField("bad_record", StringType())]))
            .option("header", True)
            .option("nullValue", "null")
            .option("escape", '"')
-           .option("mode", "DROPMALFORMED")
+           .option("mode", "PERMISSIVE")
+           .option("columnNameOfCorruptRecord", "bad_record")
+           .option("columnPruning", False)
            .csv(path))
-    return raw.toDF(*[f.name for f in RAW_SCHEMA.fields])
+    return raw.toDF(*[f.name for f in RAW_SCHEMA.fields], "bad_record")
 
 
 def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:

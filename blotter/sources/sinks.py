@@ -61,6 +61,9 @@ def stage_counts(counts: DataFrame, table: str, path: str | None = None) -> Data
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     writer = (counts.write.format("csv")
               .option("sep", ",")
+              .option("escape", '"')
+              .option("multiLine", True)
+              .option("lineSep", "\n")
               .option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False)
               .mode("overwrite"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -13,3 +14,15 @@ def table_path(source_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Scan a Parquet table; filters and projections applied later reach the scan."""
     return spark.read.parquet(table_path(source_dir, name))
+
+
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because there is nothing at its path yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, on any storage that Spark reaches, is a file and not a folder."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(place) and files.getFileStatus(place).isFile()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from blotter.sources.tables import is_file, is_missing
 from blotter.schema import RAW_SCHEMA
 
 REPORT_LINE_SCHEMA = StructType([
@@ -34,7 +34,7 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     recorded in each new checkpoint.
     """
     current = spark.conf.get(_PROVIDER_KEY, None)
-    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+    if current is None:
         spark.conf.set(_PROVIDER_KEY, ROCKSDB_PROVIDER)
     if spark.conf.get(_CHANGELOG_KEY, None) is None:
         spark.conf.set(_CHANGELOG_KEY, "true")
@@ -50,8 +50,8 @@ def parquet_stream(spark: SparkSession, path: str, schema: StructType,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
-        folder, name = os.path.split(path)
+    if is_file(spark, path):
+        folder, name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
@@ -106,7 +106,9 @@ def latest_snapshot(spark: SparkSession, table: str) -> int | None:
     """The batch id covered by the newest snapshot of ``table``, or None."""
     try:
         snaps = spark.read.parquet(snapshot_dir(table))
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return None
     return snaps.agg(F.max("upto")).first()[0]
 
@@ -139,7 +141,9 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str], values: Seq
     """
     try:
         rows = _upserts(spark, path, keys, values)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return spark.createDataFrame([], schema)
     return _newest(rows, keys, values)
 
@@ -155,7 +159,9 @@ def compact_upserts(spark: SparkSession, path: str, keys: Sequence[str], values:
     """
     try:
         written = spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return None
     upto = written.agg(F.max("batch")).first()[0]
     if upto is None:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
 
+from blotter.sources.tables import is_missing
 from blotter.operators.association import pair_incidents
 from blotter.operators.cleaning import clean_reports
 from blotter.operators.ranking import rank_district_categories
@@ -66,7 +67,9 @@ def _dirs(spark: SparkSession, job: str, source_dir: str, out_dir: str | None) -
 def _read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -143,9 +146,9 @@ def offence_events(spark: SparkSession, source_dir: str, max_files: int | None =
 def hourly_window_updates(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
     """Running counts per district and one-hour event-time window, without a lateness limit."""
     return (offence_events(spark, source_dir, max_files)
-            .groupBy(F.window("event_time", "1 hour").alias("w"), "district")
+            .groupBy(F.col("event_time").alias("window_start"), "district")
             .agg(F.count(F.lit(1)).alias("n"))
-            .select("district", F.col("w.start").alias("window_start"), "n"))
+            .select("district", "window_start", "n"))
 
 
 def closed_hourly_windows(spark: SparkSession, source_dir: str, max_files: int | None = None,

@@ -28,13 +28,5 @@ def test_state_is_keyed_by_source(spark, out_dir):
     assert a != context.state_dir(spark, "models/m", "/data/b", out_dir)
 
 
-def test_fingerprint_follows_rewrites(out_dir):
-    path = os.path.join(out_dir, "table.parquet")
-    assert context.table_fingerprint(path) == ""
-    with open(path, "w") as fh:
-        fh.write("one")
-    first = context.table_fingerprint(path)
-    time.sleep(0.01)
-    with open(path, "w") as fh:
-        fh.write("other")
-    assert first and context.table_fingerprint(path) != first
+def test_path_and_uri_share_a_folder(spark, out_dir):
+    assert context.source_key("/data/a") == context.source_key("file:///data/a/")

@@ -77,10 +77,11 @@ def secret_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     def joined(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
-              for kind in BASE_KINDS]
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
     known = F.filter("secrets", lambda s: s["kind_no"] < len(BASE_KINDS))
-    return found.select("doc_id", *counts, F.sha2(joined(known), 256).alias("base_sha256"),
+    return found.select("doc_id", *map(count, BASE_KINDS), F.sha2(joined(known), 256).alias("base_sha256"),
                         joined(F.col("secrets")).alias("spans"))
 
 

@@ -103,11 +103,13 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
                         lambda s: F.length(F.regexp_extract(s["value"], ASSIGNMENT, 1)) >= 6)
     found = docs.withColumn("secrets", F.concat(
         assigned, _spans(body, ACCESS_KEY, "access", 1), _spans(body, HEX_KEY, "hex", 2)))
-    by_entropy = F.concat(*[
-        F.filter(_spans(body, c.pattern, "entropy", 3),
-                 lambda s, bits=c.bits: ~F.regexp_like(s["value"], F.lit(ALLOWED)) & (_peak_entropy(s["value"]) >= bits))
-        for c in CHARSETS])
-    further = F.filter(by_entropy, lambda s: ~F.exists(
+
+    def random(charset: Charset) -> Column:
+        """Candidates of the class that are random and not on the allow-list."""
+        return F.filter(_spans(body, charset.pattern, "entropy", 3), lambda s: ~F.regexp_like(s["value"], F.lit(ALLOWED))
+                        & (_peak_entropy(s["value"]) >= charset.bits))
+
+    further = F.filter(F.concat(*map(random, CHARSETS)), lambda s: ~F.exists(
         F.col("secrets"), lambda known: (known["start"] < s["end"]) & (s["start"] < known["end"])))
     return found.withColumn("secrets", F.array_sort(F.concat("secrets", further)))
 

@@ -259,3 +259,39 @@ def resolution_outcome_mix(df: DataFrame) -> DataFrame:
     total = F.sum("n").over(Window.partitionBy("year", "category"))
     return counts.select("year", "category", "resolution", "n",
                          F.try_divide(F.col("n"), total.cast("double")).alias("share"))
+
+
+def incident_size_profile(df: DataFrame) -> DataFrame:
+    """Per (district, year, offences): incidents with so many offence rows there, and their share.
+
+    Rows without an incident are left out. The window runs over the distinct
+    sizes of one district and year.
+    """
+    from pyspark.sql import Window
+
+    sizes = (df.where(F.col("incident_id").isNotNull()).groupBy("district", "year", "incident_id")
+               .agg(F.count(F.lit(1)).alias("offences")))
+    profile = sizes.groupBy("district", "year", "offences").agg(F.count(F.lit(1)).alias("incidents"))
+    total = F.sum("incidents").over(Window.partitionBy("district", "year"))
+    return profile.withColumn("pct", F.col("incidents") / total * 100)
+
+
+def unusual_district_days(daily: DataFrame, days: int = 28, limit: float = 3.0) -> DataFrame:
+    """Days whose count lies over ``limit`` standard deviations above the ``days`` days before.
+
+    ``daily`` holds (district, incident_date, n). Days without a row count as
+    zero: they add nothing to the sums below, and are never high themselves.
+    """
+    from pyspark.sql import Window
+
+    district = Window.partitionBy("district")
+    before = district.orderBy(F.unix_date("incident_date")).rangeBetween(-days, -1)
+    total, squares = F.coalesce(F.sum("n").over(before), F.lit(0)), F.coalesce(F.sum(F.col("n") * F.col("n")).over(before), F.lit(0))
+    return (daily.where(F.col("district").isNotNull())
+            .withColumn("age", F.date_diff("incident_date", F.min("incident_date").over(district)))
+            .withColumn("expected", total / days)
+            .withColumn("spread", F.sqrt(days * squares - total * total) / days)
+            .where((F.col("age") >= days) & (F.col("spread") > 0))
+            .withColumn("score", (F.col("n") - F.col("expected")) / F.col("spread"))
+            .where(F.col("score") > limit)
+            .select("district", "incident_date", "n", "expected", "score"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators import headlines, ranking, summaries
 from blotter.plans.common import cleaned_reports, csv_report, json_dashboard, offence_classes
+from blotter.operators.forecast import daily_district_counts
 from blotter.plans.context import state_dir
 from blotter.plans.ingest import CLEANED_REPORTS_SQL
 from blotter.sources import stage_counts
@@ -169,6 +170,16 @@ def district_year_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return summaries.district_year_trend(cleaned_reports(spark, source_dir))
 
 
+def incident_size_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many incidents have one, two or more offences, per district and year."""
+    return summaries.incident_size_profile(cleaned_reports(spark, source_dir))
+
+
+def unusual_district_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which a district recorded far more offences than in the four weeks before."""
+    return summaries.unusual_district_days(daily_district_counts(cleaned_reports(spark, source_dir)))
+
+
 def chronic_addresses(spark: SparkSession, source_dir: str, min_days: int = 10) -> DataFrame:
     """Addresses with offences on many distinct days, busiest first."""
     return summaries.chronic_addresses(cleaned_reports(spark, source_dir), min_days)
@@ -397,6 +408,25 @@ FROM (SELECT district, year, n, lag(n) OVER (PARTITION BY district ORDER BY year
       FROM (SELECT district, year, count(category) AS n FROM cleaned
             WHERE district IS NOT NULL AND year IS NOT NULL GROUP BY district, year))
 """
+INCIDENT_SIZE_PROFILE_SQL = _C + """
+SELECT district, year, offences, count(*) AS incidents,
+       count(*) / sum(count(*)) OVER (PARTITION BY district, year) * 100 AS pct
+FROM (SELECT district, year, incident_id, count(*) AS offences FROM cleaned
+      WHERE incident_id IS NOT NULL GROUP BY ALL)
+GROUP BY district, year, offences
+"""
+UNUSUAL_DISTRICT_DAYS_SQL = _C + """
+, daily AS (SELECT district, incident_date AS d, count(*) AS n FROM cleaned
+            WHERE district IS NOT NULL AND incident_date IS NOT NULL GROUP BY ALL)
+, calendar AS (SELECT district, CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS d
+               FROM daily GROUP BY district)
+, scored AS (SELECT district, d AS incident_date, coalesce(n, 0) AS n, avg(coalesce(n, 0)) OVER w AS expected,
+                    stddev_pop(coalesce(n, 0)) OVER w AS spread, count(*) OVER w AS days
+             FROM calendar LEFT JOIN daily USING (district, d)
+             WINDOW w AS (PARTITION BY district ORDER BY d ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT district, incident_date, n, expected, (n - expected) / spread AS score
+FROM scored WHERE days = 28 AND spread > 0 AND (n - expected) / spread > 3
+"""
 CHRONIC_ADDRESSES_SQL = _C + """
 SELECT district, address, count(DISTINCT incident_date) AS days, count(*) AS n FROM cleaned
 WHERE district IS NOT NULL AND address IS NOT NULL AND incident_date IS NOT NULL

@@ -96,8 +96,8 @@ def fit_count_model(train: DataFrame, num_features: int = 5000, reg_param: float
 
 
 def save_model(model, path: str) -> None:
-    """Save a fitted pipeline, replacing an earlier one at ``path``."""
-    model.write().overwrite().save(path)
+    """Save a fitted pipeline to the new folder ``path``."""
+    model.save(path)
 
 
 def load_model(path: str):

@@ -4,15 +4,22 @@ Everything a job writes goes under one root, read from the session: the
 setting ``blotter.output.dir`` if present, else the shared folder that the
 cluster names in ``spark.checkpoint.dir``. Nothing here picks a
 machine-local temporary folder.
+
+Results replace each other without anything being deleted: every run writes a
+new folder, and the newest finished one counts.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import time
+import uuid
 
 from pyspark.sql import SparkSession
 
+from blotter.sources.tables import newest_finished
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as configured for the session."""
@@ -57,3 +64,13 @@ def job_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
 def state_dir(spark: SparkSession, job: str, source_dir: str, out_dir: str | None = None) -> str:
     """Folder for a job's outputs and state that belong to one input (reports, tables, models, stream checkpoints)."""
     return f"{job_dir(spark, job, out_dir)}/{source_key(source_dir)}"
+
+
+def new_output(spark: SparkSession, job: str, source_dir: str, out_dir: str | None = None) -> str:
+    """A folder that does not exist yet for one run's result; names sort by time."""
+    return f"{state_dir(spark, job, source_dir, out_dir)}/run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def newest_output(spark: SparkSession, job: str, source_dir: str, out_dir: str | None = None) -> str | None:
+    """The newest result of the job that was written to its end, None if there is none."""
+    return newest_finished(spark, state_dir(spark, job, source_dir, out_dir))

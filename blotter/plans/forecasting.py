@@ -9,17 +9,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators import forecast
 from blotter.plans.common import cleaned_reports, json_dashboard
-from blotter.plans.context import state_dir
+from blotter.plans.context import new_output, newest_output, state_dir
 from blotter.plans.ingest import CLEANED_REPORTS_SQL
 from blotter.sources import read_table
 from blotter.sources.lineage import checkpoint
-from blotter.sources.tables import is_missing
+from blotter.sources.tables import mark_finished
 
 FIRST_VALIDATION_YEAR = 2014
 FORECAST_START = dt.date(2017, 1, 1)
@@ -27,33 +26,34 @@ FORECAST_DAYS = 30
 BACKTEST_YEARS = range(2010, 2017)
 
 
-def daily_district_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def daily_district_counts(spark: SparkSession, source_dir: str, stored_table: str | None = None) -> DataFrame:
     """Offences per district and day, the label series of the forecast."""
-    return forecast.daily_district_counts(cleaned_reports(spark, source_dir))
+    return forecast.daily_district_counts(cleaned_reports(spark, source_dir, stored_table))
 
 
 def daily_counts_split(spark: SparkSession, source_dir: str,
-                       first_validation_year: int = FIRST_VALIDATION_YEAR) -> DataFrame:
+                       first_validation_year: int = FIRST_VALIDATION_YEAR,
+                       stored_table: str | None = None) -> DataFrame:
     """The daily series with each district-day marked 'train' or 'validation'."""
-    return forecast.split_by_year(daily_district_counts(spark, source_dir), first_validation_year)
+    return forecast.split_by_year(daily_district_counts(spark, source_dir, stored_table), first_validation_year)
 
 
-def _split_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+def _split_rows(spark: SparkSession, source_dir: str, stored_table: str | None = None) -> DataFrame:
     # The model makes many passes over its input; a reliable checkpoint keeps
     # them off the raw table and survives the loss of an executor.
-    return checkpoint(daily_counts_split(spark, source_dir))
+    return checkpoint(daily_counts_split(spark, source_dir, stored_table=stored_table))
 
 
-def model_path(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> str:
-    """Where the count model of this source is saved."""
-    return state_dir(spark, "models/count_model", source_dir, out_dir)
+COUNT_MODEL = "models/count_model"
 
 
-def _train(spark: SparkSession, source_dir: str, out_dir: str | None):
-    rows = _split_rows(spark, source_dir)
+def _train(spark: SparkSession, source_dir: str, out_dir: str | None, stored_table: str | None = None):
+    rows = _split_rows(spark, source_dir, stored_table)
     model = forecast.fit_count_model(rows.where(F.col("split") == F.lit("train")))
     if model is not None:
-        forecast.save_model(model, model_path(spark, source_dir, out_dir))
+        path = new_output(spark, COUNT_MODEL, source_dir, out_dir)
+        forecast.save_model(model, path)
+        mark_finished(spark, path)
     return model, rows
 
 
@@ -63,17 +63,14 @@ def load_count_model(spark: SparkSession, source_dir: str, out_dir: str | None =
     New rows in the table do not change it: ``train_count_model`` fits it anew.
     None if the source has no training rows.
     """
-    try:
-        return forecast.load_model(model_path(spark, source_dir, out_dir))
-    except AnalysisException as error:
-        if not is_missing(error):
-            raise
-        return _train(spark, source_dir, out_dir)[0]
+    saved = newest_output(spark, COUNT_MODEL, source_dir, out_dir)
+    return forecast.load_model(saved) if saved else _train(spark, source_dir, out_dir)[0]
 
 
-def train_count_model(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_count_model(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                      stored_table: str | None = None) -> DataFrame:
     """Fit the count model on years before 2014, save it, and report accuracy per split."""
-    model, rows = _train(spark, source_dir, out_dir)
+    model, rows = _train(spark, source_dir, out_dir, stored_table)
     return forecast.tolerance_accuracy(forecast.score(model, rows))
 
 
@@ -83,30 +80,24 @@ def district_level_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def forecast_grid(spark: SparkSession, source_dir: str, start: dt.date = FORECAST_START,
-                  days: int = FORECAST_DAYS) -> DataFrame:
+                  days: int = FORECAST_DAYS, stored_table: str | None = None) -> DataFrame:
     """Every district with each day of the forecast window."""
-    return forecast.forecast_grid(cleaned_reports(spark, source_dir), start, days)
+    return forecast.forecast_grid(cleaned_reports(spark, source_dir, stored_table), start, days)
 
 
-def _forecast_counts(spark: SparkSession, source_dir: str, out_dir: str | None) -> DataFrame:
-    model = load_count_model(spark, source_dir, out_dir)
-    return forecast.forecast_counts(model, forecast_grid(spark, source_dir))
-
-
-def _alarming(spark: SparkSession, source_dir: str, out_dir: str | None) -> DataFrame:
-    model = load_count_model(spark, source_dir, out_dir)
-    return forecast.alarming_district(model, forecast_grid(spark, source_dir))
-
-
-def forecast_district_counts(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def forecast_district_counts(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                             stored_table: str | None = None) -> DataFrame:
     """Whole-number daily forecasts per district from the saved model; appended for the page."""
-    res = _forecast_counts(spark, source_dir, out_dir)
+    model = load_count_model(spark, source_dir, out_dir)
+    res = forecast.forecast_counts(model, forecast_grid(spark, source_dir, stored_table=stored_table))
     return json_dashboard(res, state_dir(spark, "forecast_page/district_counts", source_dir, out_dir))
 
 
-def alarming_district_forecast(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def alarming_district_forecast(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                               stored_table: str | None = None) -> DataFrame:
     """The district with the highest forecast on each day; appended for the page."""
-    res = _alarming(spark, source_dir, out_dir)
+    model = load_count_model(spark, source_dir, out_dir)
+    res = forecast.alarming_district(model, forecast_grid(spark, source_dir, stored_table=stored_table))
     return json_dashboard(res, state_dir(spark, "forecast_page/alarming_district", source_dir, out_dir))
 
 

@@ -8,7 +8,7 @@ from blotter.operators import quality
 from blotter.operators.cleaning import clean_for_export
 from blotter.operators.indexing import with_row_index
 from blotter.plans.common import cleaned_reports, raw_reports
-from blotter.plans.context import state_dir
+from blotter.plans.context import new_output
 from blotter.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
 from blotter.sources import read_table, write_csv_report, write_parquet_table, write_partitioned_by_year
 from blotter.sources.csv_lines import bad_lines, parse_report_lines, split_parsed
@@ -18,9 +18,9 @@ from blotter.sources.lineage import checkpoint
 def clean_offence_reports(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the raw offence rows and store them as the Parquet offence table.
 
-    Returns the stored table, which replaces any earlier copy.
+    Returns the stored table, which takes the place of any earlier copy.
     """
-    path = state_dir(spark, "offence_table", source_dir, out_dir)
+    path = new_output(spark, "offence_table", source_dir, out_dir)
     write_parquet_table(cleaned_reports(spark, source_dir), path)
     return spark.read.schema(CLEAN_SCHEMA).parquet(path)
 
@@ -28,14 +28,14 @@ def clean_offence_reports(spark: SparkSession, source_dir: str, out_dir: str | N
 def ingest_report_csv(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the export files' lines, quarantine bad lines, clean and store the records.
 
-    Both outputs replace earlier copies. Returns the stored offence table, with
+    Both outputs take the place of earlier copies. Returns the stored offence table, with
     each row's file_name and line_no.
     """
     # Stored once parsed, since both outputs need the lines.
     cleaned, bad = split_parsed(checkpoint(parse_report_lines(read_table(spark, source_dir, "report_lines"))))
-    table = state_dir(spark, "ingested_table", source_dir, out_dir)
+    table = new_output(spark, "ingested_table", source_dir, out_dir)
     write_parquet_table(cleaned, table)
-    write_parquet_table(bad, state_dir(spark, "ingest_quarantine", source_dir, out_dir))
+    write_parquet_table(bad, new_output(spark, "ingest_quarantine", source_dir, out_dir))
     return spark.read.schema(cleaned.schema).parquet(table)
 
 
@@ -46,7 +46,7 @@ def quarantine_report_lines(spark: SparkSession, source_dir: str, out_dir: str |
     cleaned table stored by ``ingest_report_csv`` is left as it is.
     """
     bad = bad_lines(parse_report_lines(read_table(spark, source_dir, "report_lines")))
-    quarantine = state_dir(spark, "quarantine", source_dir, out_dir)
+    quarantine = new_output(spark, "quarantine", source_dir, out_dir)
     write_parquet_table(bad, quarantine)
     return spark.read.schema(bad.schema).parquet(quarantine)
 
@@ -62,8 +62,8 @@ def export_reports_for_mapping(spark: SparkSession, source_dir: str, out_dir: st
     indexed = with_row_index(clean_for_export(raw_reports(spark, source_dir)), "offence_id")
     # Partitions hold consecutive index ranges in order and are sorted inside,
     # so folding them into one file keeps the index order without a new sort.
-    write_csv_report(indexed.sortWithinPartitions("row_index"), state_dir(spark, "mapping_export", source_dir, out_dir),
-                     single_file=single_file)
+    path = new_output(spark, "mapping_export", source_dir, out_dir)
+    write_csv_report(indexed.sortWithinPartitions("row_index"), path, single_file=single_file)
     return indexed
 
 
@@ -72,7 +72,7 @@ def write_reports_by_year(spark: SparkSession, source_dir: str, out_dir: str | N
 
     Period queries over the stored table read only the years they filter on.
     """
-    path = state_dir(spark, "offence_table_by_year", source_dir, out_dir)
+    path = new_output(spark, "offence_table_by_year", source_dir, out_dir)
     write_partitioned_by_year(cleaned_reports(spark, source_dir), path)
     return spark.read.schema(CLEAN_SCHEMA).parquet(path).select(*CLEAN_COLUMNS)
 

@@ -6,68 +6,74 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators import association
 from blotter.plans.common import cleaned_reports, csv_report, json_dashboard
-from blotter.plans.context import state_dir
+from blotter.plans.context import new_output, state_dir
 from blotter.plans.ingest import CLEANED_REPORTS_SQL
 
 
-def multi_offence_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
+def multi_offence_incidents(spark: SparkSession, source_dir: str, stored_table: str | None = None) -> DataFrame:
     """Incidents recorded with more than one offence row."""
-    return association.multi_offence_incidents(cleaned_reports(spark, source_dir))
+    return association.multi_offence_incidents(cleaned_reports(spark, source_dir, stored_table))
 
 
-def anchor_incidents(spark: SparkSession, source_dir: str, anchor: str = "VEHICLE THEFT") -> DataFrame:
+def anchor_incidents(spark: SparkSession, source_dir: str, anchor: str = "VEHICLE THEFT",
+                     stored_table: str | None = None) -> DataFrame:
     """Multi-offence incidents that include the anchor category."""
-    return association.anchor_incidents(cleaned_reports(spark, source_dir), anchor)
+    return association.anchor_incidents(cleaned_reports(spark, source_dir, stored_table), anchor)
 
 
-def incident_companions(spark: SparkSession, source_dir: str, anchor: str = "VEHICLE THEFT") -> DataFrame:
+def incident_companions(spark: SparkSession, source_dir: str, anchor: str = "VEHICLE THEFT",
+                        stored_table: str | None = None) -> DataFrame:
     """Categories repeated at least twice in incidents with the anchor."""
-    return association.incident_companions(cleaned_reports(spark, source_dir), anchor)
+    return association.incident_companions(cleaned_reports(spark, source_dir, stored_table), anchor)
 
 
-def vehicle_theft_companions(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def vehicle_theft_companions(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                             stored_table: str | None = None) -> DataFrame:
     """Categories that repeatedly accompany vehicle thefts; written as CSV."""
-    res = association.companion_totals(cleaned_reports(spark, source_dir), "VEHICLE THEFT")
-    return csv_report(res, state_dir(spark, "vehicle_theft_companions", source_dir, out_dir))
+    res = association.companion_totals(cleaned_reports(spark, source_dir, stored_table), "VEHICLE THEFT")
+    return csv_report(res, new_output(spark, "vehicle_theft_companions", source_dir, out_dir))
 
 
-def larceny_theft_companions(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def larceny_theft_companions(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                             stored_table: str | None = None) -> DataFrame:
     """Categories that repeatedly accompany larceny thefts; written as CSV."""
-    res = association.companion_totals(cleaned_reports(spark, source_dir), "LARCENY-THEFT")
-    return csv_report(res, state_dir(spark, "larceny_theft_companions", source_dir, out_dir))
+    res = association.companion_totals(cleaned_reports(spark, source_dir, stored_table), "LARCENY-THEFT")
+    return csv_report(res, new_output(spark, "larceny_theft_companions", source_dir, out_dir))
 
 
-def companion_totals_all_anchors(spark: SparkSession, source_dir: str) -> DataFrame:
+def companion_totals_all_anchors(spark: SparkSession, source_dir: str, stored_table: str | None = None) -> DataFrame:
     """Repeated companions for every category as anchor, in one pass."""
-    return association.companion_totals_all_anchors(cleaned_reports(spark, source_dir))
+    return association.companion_totals_all_anchors(cleaned_reports(spark, source_dir, stored_table))
 
 
-def incident_baskets(spark: SparkSession, source_dir: str) -> DataFrame:
+def incident_baskets(spark: SparkSession, source_dir: str, stored_table: str | None = None) -> DataFrame:
     """Each incident's sorted list of offence categories."""
-    return association.incident_baskets(cleaned_reports(spark, source_dir))
+    return association.incident_baskets(cleaned_reports(spark, source_dir, stored_table))
 
 
-def category_pair_incidents(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def category_pair_incidents(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                            stored_table: str | None = None) -> DataFrame:
     """Incidents holding each pair of categories; written as CSV."""
-    res = association.category_pairs(cleaned_reports(spark, source_dir))
-    return csv_report(res, state_dir(spark, "category_pair_incidents", source_dir, out_dir))
+    res = association.category_pairs(cleaned_reports(spark, source_dir, stored_table))
+    return csv_report(res, new_output(spark, "category_pair_incidents", source_dir, out_dir))
 
 
-def category_dependencies(spark: SparkSession, source_dir: str) -> DataFrame:
+def category_dependencies(spark: SparkSession, source_dir: str, stored_table: str | None = None) -> DataFrame:
     """Shared incidents divided by each category's rows, both directions of each pair."""
-    return association.category_dependencies(cleaned_reports(spark, source_dir))
+    return association.category_dependencies(cleaned_reports(spark, source_dir, stored_table))
 
 
 def top_category_dependencies(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                              k: int = 5) -> DataFrame:
+                              k: int = 5, stored_table: str | None = None) -> DataFrame:
     """The k strongest dependencies; appended to the dashboard."""
-    res = association.top_dependencies(cleaned_reports(spark, source_dir), k)
+    res = association.top_dependencies(cleaned_reports(spark, source_dir, stored_table), k)
     return json_dashboard(res, state_dir(spark, "dashboard/top_category_dependencies", source_dir, out_dir))
 
 
-def frequent_category_sets(spark: SparkSession, source_dir: str, min_share: float = 0.001) -> DataFrame:
+def frequent_category_sets(spark: SparkSession, source_dir: str, min_share: float = 0.001,
+                           stored_table: str | None = None) -> DataFrame:
     """Sets of two or more categories that occur together in many incidents."""
-    return association.frequent_category_sets(cleaned_reports(spark, source_dir), min_share)
+    return association.frequent_category_sets(cleaned_reports(spark, source_dir, stored_table), min_share)
 
 
 # Expected-result SQL (DuckDB) for the association jobs, over the raw tables.

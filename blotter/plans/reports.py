@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.operators import headlines, ranking, summaries
 from blotter.plans.common import cleaned_reports, csv_report, json_dashboard, offence_classes
 from blotter.operators.forecast import daily_district_counts
-from blotter.plans.context import state_dir
+from blotter.plans.context import new_output, state_dir
 from blotter.plans.ingest import CLEANED_REPORTS_SQL
 from blotter.sources import stage_counts
 
@@ -15,184 +15,196 @@ from blotter.sources import stage_counts
 PERIOD = (2016, 11, 3)
 
 
-def monthly_category_report(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def monthly_category_report(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                            stored_table: str | None = None) -> DataFrame:
     """Offences per calendar month and category, years pooled, months named; written as CSV."""
-    res = summaries.monthly_category_report(cleaned_reports(spark, source_dir))
-    return csv_report(res, state_dir(spark, "monthly_category_report", source_dir, out_dir))
+    res = summaries.monthly_category_report(cleaned_reports(spark, source_dir, stored_table))
+    return csv_report(res, new_output(spark, "monthly_category_report", source_dir, out_dir))
 
 
-def monthly_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_counts(spark: SparkSession, source_dir: str, stored_table: str | None = None) -> DataFrame:
     """Offences per calendar month, years pooled."""
-    return summaries.monthly_counts(cleaned_reports(spark, source_dir))
+    return summaries.monthly_counts(cleaned_reports(spark, source_dir, stored_table))
 
 
-def hourly_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def hourly_counts(spark: SparkSession, source_dir: str, stored_table: str | None = None) -> DataFrame:
     """Offences per hour of the day."""
-    return summaries.hourly_counts(cleaned_reports(spark, source_dir))
+    return summaries.hourly_counts(cleaned_reports(spark, source_dir, stored_table))
 
 
-def yearly_category_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def yearly_category_counts(spark: SparkSession, source_dir: str, stored_table: str | None = None) -> DataFrame:
     """Offences per year and category, for trends across years."""
-    return summaries.yearly_category_counts(cleaned_reports(spark, source_dir))
+    return summaries.yearly_category_counts(cleaned_reports(spark, source_dir, stored_table))
 
 
-def weekday_hour_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def weekday_hour_counts(spark: SparkSession, source_dir: str, stored_table: str | None = None) -> DataFrame:
     """Offences per weekday and hour."""
-    return summaries.weekday_hour_counts(cleaned_reports(spark, source_dir))
+    return summaries.weekday_hour_counts(cleaned_reports(spark, source_dir, stored_table))
 
 
-def category_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def category_counts(spark: SparkSession, source_dir: str, stored_table: str | None = None) -> DataFrame:
     """Offence rows per category."""
-    return summaries.category_counts(cleaned_reports(spark, source_dir))
+    return summaries.category_counts(cleaned_reports(spark, source_dir, stored_table))
 
 
-def district_resolution_counts(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def district_resolution_counts(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                               stored_table: str | None = None) -> DataFrame:
     """Offences per district and outcome; written as CSV."""
-    res = summaries.district_resolution_counts(cleaned_reports(spark, source_dir))
-    return csv_report(res, state_dir(spark, "district_resolution_counts", source_dir, out_dir))
+    res = summaries.district_resolution_counts(cleaned_reports(spark, source_dir, stored_table))
+    return csv_report(res, new_output(spark, "district_resolution_counts", source_dir, out_dir))
 
 
-def incident_weights(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def incident_weights(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                     stored_table: str | None = None) -> DataFrame:
     """Severity weight of each incident location for the map layer; written as CSV part files."""
-    res = summaries.incident_weights(cleaned_reports(spark, source_dir))
-    return csv_report(res, state_dir(spark, "incident_weights", source_dir, out_dir), single_file=False)
+    res = summaries.incident_weights(cleaned_reports(spark, source_dir, stored_table))
+    return csv_report(res, new_output(spark, "incident_weights", source_dir, out_dir), single_file=False)
 
 
-def resolution_points(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def resolution_points(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                      stored_table: str | None = None) -> DataFrame:
     """Distinct incident map points with their outcome; written as CSV part files."""
-    res = summaries.resolution_points(cleaned_reports(spark, source_dir))
-    return csv_report(res, state_dir(spark, "resolution_points", source_dir, out_dir), single_file=False)
+    res = summaries.resolution_points(cleaned_reports(spark, source_dir, stored_table))
+    return csv_report(res, new_output(spark, "resolution_points", source_dir, out_dir), single_file=False)
 
 
-def district_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
+def district_addresses(spark: SparkSession, source_dir: str, stored_table: str | None = None) -> DataFrame:
     """Distinct addresses of each district."""
-    return summaries.district_addresses(cleaned_reports(spark, source_dir))
+    return summaries.district_addresses(cleaned_reports(spark, source_dir, stored_table))
 
 
-def address_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def address_counts(spark: SparkSession, source_dir: str, stored_table: str | None = None) -> DataFrame:
     """Offences at each address of each district."""
-    return summaries.address_counts(cleaned_reports(spark, source_dir))
+    return summaries.address_counts(cleaned_reports(spark, source_dir, stored_table))
 
 
-def repeat_address_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+def repeat_address_totals(spark: SparkSession, source_dir: str, stored_table: str | None = None) -> DataFrame:
     """Repeat addresses and their offences in the three central districts."""
-    return summaries.repeat_address_totals(cleaned_reports(spark, source_dir))
+    return summaries.repeat_address_totals(cleaned_reports(spark, source_dir, stored_table))
 
 
-def address_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+def address_correlation(spark: SparkSession, source_dir: str, stored_table: str | None = None) -> DataFrame:
     """Correlation of repeat addresses with their offence totals across the central districts."""
-    return summaries.address_correlation(cleaned_reports(spark, source_dir))
+    return summaries.address_correlation(cleaned_reports(spark, source_dir, stored_table))
 
 
-def resolution_rate_by_district(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def resolution_rate_by_district(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                                stored_table: str | None = None) -> DataFrame:
     """Resolved share per district, highest first; written as CSV."""
-    res = summaries.resolution_rate(cleaned_reports(spark, source_dir))
-    return csv_report(res, state_dir(spark, "resolution_rate_by_district", source_dir, out_dir))
+    res = summaries.resolution_rate(cleaned_reports(spark, source_dir, stored_table))
+    return csv_report(res, new_output(spark, "resolution_rate_by_district", source_dir, out_dir))
 
 
-def resolution_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+def resolution_correlation(spark: SparkSession, source_dir: str, stored_table: str | None = None) -> DataFrame:
     """Correlation of resolved with total offences across districts."""
-    return summaries.resolution_correlation(cleaned_reports(spark, source_dir))
+    return summaries.resolution_correlation(cleaned_reports(spark, source_dir, stored_table))
 
 
-def monthly_resolution_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_resolution_rate(spark: SparkSession, source_dir: str, stored_table: str | None = None) -> DataFrame:
     """Resolved share per district and month, for trend charts."""
-    return summaries.monthly_resolution_rate(cleaned_reports(spark, source_dir))
+    return summaries.monthly_resolution_rate(cleaned_reports(spark, source_dir, stored_table))
 
 
-def collar_class_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def collar_class_counts(spark: SparkSession, source_dir: str, stored_table: str | None = None) -> DataFrame:
     """Total, blue-collar and white-collar offences per year and district."""
-    return summaries.class_counts(cleaned_reports(spark, source_dir), offence_classes(spark, source_dir))
+    return summaries.class_counts(cleaned_reports(spark, source_dir, stored_table), offence_classes(spark, source_dir))
 
 
-def collar_class_shares(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def collar_class_shares(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                        stored_table: str | None = None) -> DataFrame:
     """Blue- and white-collar shares per year and district; written as CSV."""
-    res = summaries.class_shares(cleaned_reports(spark, source_dir), offence_classes(spark, source_dir))
-    return csv_report(res, state_dir(spark, "collar_class_shares", source_dir, out_dir))
+    res = summaries.class_shares(cleaned_reports(spark, source_dir, stored_table), offence_classes(spark, source_dir))
+    return csv_report(res, new_output(spark, "collar_class_shares", source_dir, out_dir))
 
 
-def collar_yearly_peaks(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def collar_yearly_peaks(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                        stored_table: str | None = None) -> DataFrame:
     """Largest single-district blue and white counts per year; written as CSV."""
-    res = summaries.class_yearly_peaks(cleaned_reports(spark, source_dir), offence_classes(spark, source_dir))
-    return csv_report(res, state_dir(spark, "collar_yearly_peaks", source_dir, out_dir))
+    res = summaries.class_yearly_peaks(cleaned_reports(spark, source_dir, stored_table),
+                                       offence_classes(spark, source_dir))
+    return csv_report(res, new_output(spark, "collar_yearly_peaks", source_dir, out_dir))
 
 
 def top_categories_by_district(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                               table: str = "district_category_counts") -> DataFrame:
+                               table: str = "district_category_counts", stored_table: str | None = None) -> DataFrame:
     """Three leading categories per district, ties kept, single-offence groups dropped.
 
     The (district, category, count) counts are staged as a comma-delimited
     catalog table first; the ranking reads the staged table and is written
     as one CSV file.
     """
-    staged = stage_counts(ranking.district_category_counts(cleaned_reports(spark, source_dir)), table,
-                          state_dir(spark, "staged/" + table, source_dir, out_dir))
+    staged = stage_counts(ranking.district_category_counts(cleaned_reports(spark, source_dir, stored_table)), table,
+                          new_output(spark, "staged/" + table, source_dir, out_dir))
     return csv_report(ranking.rank_district_categories(staged),
-                      state_dir(spark, "top_categories_by_district", source_dir, out_dir))
+                      new_output(spark, "top_categories_by_district", source_dir, out_dir))
 
 
 def top_categories_by_hour(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                           table: str = "hour_category_counts") -> DataFrame:
+                           table: str = "hour_category_counts", stored_table: str | None = None) -> DataFrame:
     """Three leading categories per hour of the day, ties kept, from staged counts."""
-    staged = stage_counts(ranking.hour_category_counts(cleaned_reports(spark, source_dir)), table,
-                          state_dir(spark, "staged/" + table, source_dir, out_dir))
-    return csv_report(ranking.rank_hour_categories(staged), state_dir(spark, "top_categories_by_hour", source_dir, out_dir))
+    staged = stage_counts(ranking.hour_category_counts(cleaned_reports(spark, source_dir, stored_table)), table,
+                          new_output(spark, "staged/" + table, source_dir, out_dir))
+    return csv_report(ranking.rank_hour_categories(staged),
+                      new_output(spark, "top_categories_by_hour", source_dir, out_dir))
 
 
 def top_categories_by_month(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                            table: str = "month_category_counts") -> DataFrame:
+                            table: str = "month_category_counts", stored_table: str | None = None) -> DataFrame:
     """Three leading categories per calendar month, ties kept, from staged counts."""
-    staged = stage_counts(summaries.monthly_category_counts(cleaned_reports(spark, source_dir)), table,
-                          state_dir(spark, "staged/" + table, source_dir, out_dir))
-    return csv_report(ranking.rank_month_categories(staged), state_dir(spark, "top_categories_by_month", source_dir, out_dir))
+    staged = stage_counts(summaries.monthly_category_counts(cleaned_reports(spark, source_dir, stored_table)), table,
+                          new_output(spark, "staged/" + table, source_dir, out_dir))
+    return csv_report(ranking.rank_month_categories(staged),
+                      new_output(spark, "top_categories_by_month", source_dir, out_dir))
 
 
-def peak_hour_by_weekday(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def peak_hour_by_weekday(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                         stored_table: str | None = None) -> DataFrame:
     """Busiest hour or hours of each weekday; written as CSV."""
-    res = ranking.peak_hour_by_weekday(cleaned_reports(spark, source_dir))
-    return csv_report(res, state_dir(spark, "peak_hour_by_weekday", source_dir, out_dir))
+    res = ranking.peak_hour_by_weekday(cleaned_reports(spark, source_dir, stored_table))
+    return csv_report(res, new_output(spark, "peak_hour_by_weekday", source_dir, out_dir))
 
 
 def dominant_category_by_hour_district(spark: SparkSession, source_dir: str,
-                                       out_dir: str | None = None) -> DataFrame:
+                                       out_dir: str | None = None, stored_table: str | None = None) -> DataFrame:
     """Commonest category or categories per hour and district, catch-all left out; CSV."""
-    res = ranking.dominant_category(cleaned_reports(spark, source_dir))
-    return csv_report(res, state_dir(spark, "dominant_category_by_hour_district", source_dir, out_dir))
+    res = ranking.dominant_category(cleaned_reports(spark, source_dir, stored_table))
+    return csv_report(res, new_output(spark, "dominant_category_by_hour_district", source_dir, out_dir))
 
 
-def top_addresses_by_district(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_addresses_by_district(spark: SparkSession, source_dir: str, stored_table: str | None = None) -> DataFrame:
     """Addresses with the most offences in each district, ties kept."""
-    return ranking.top_addresses_by_district(cleaned_reports(spark, source_dir))
+    return ranking.top_addresses_by_district(cleaned_reports(spark, source_dir, stored_table))
 
 
-def district_year_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+def district_year_trend(spark: SparkSession, source_dir: str, stored_table: str | None = None) -> DataFrame:
     """Offences per district and year with the change from the district's previous year."""
-    return summaries.district_year_trend(cleaned_reports(spark, source_dir))
+    return summaries.district_year_trend(cleaned_reports(spark, source_dir, stored_table))
 
 
-def incident_size_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+def incident_size_profile(spark: SparkSession, source_dir: str, stored_table: str | None = None) -> DataFrame:
     """How many incidents have one, two or more offences, per district and year."""
-    return summaries.incident_size_profile(cleaned_reports(spark, source_dir))
+    return summaries.incident_size_profile(cleaned_reports(spark, source_dir, stored_table))
 
 
-def unusual_district_days(spark: SparkSession, source_dir: str) -> DataFrame:
+def unusual_district_days(spark: SparkSession, source_dir: str, stored_table: str | None = None) -> DataFrame:
     """Days on which a district recorded far more offences than in the four weeks before."""
-    return summaries.unusual_district_days(daily_district_counts(cleaned_reports(spark, source_dir)))
+    return summaries.unusual_district_days(daily_district_counts(cleaned_reports(spark, source_dir, stored_table)))
 
 
-def chronic_addresses(spark: SparkSession, source_dir: str, min_days: int = 10) -> DataFrame:
+def chronic_addresses(spark: SparkSession, source_dir: str, min_days: int = 10,
+                      stored_table: str | None = None) -> DataFrame:
     """Addresses with offences on many distinct days, busiest first."""
-    return summaries.chronic_addresses(cleaned_reports(spark, source_dir), min_days)
+    return summaries.chronic_addresses(cleaned_reports(spark, source_dir, stored_table), min_days)
 
 
-def district_weekday_hour_grid(spark: SparkSession, source_dir: str) -> DataFrame:
+def district_weekday_hour_grid(spark: SparkSession, source_dir: str, stored_table: str | None = None) -> DataFrame:
     """Each district's offences by weekday and hour, with each cell's share, for patrol planning."""
-    return summaries.district_weekday_hour_grid(cleaned_reports(spark, source_dir))
+    return summaries.district_weekday_hour_grid(cleaned_reports(spark, source_dir, stored_table))
 
 
-def resolution_outcome_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+def resolution_outcome_mix(spark: SparkSession, source_dir: str, stored_table: str | None = None) -> DataFrame:
     """Share of each resolution outcome within every category and year."""
-    return summaries.resolution_outcome_mix(cleaned_reports(spark, source_dir))
+    return summaries.resolution_outcome_mix(cleaned_reports(spark, source_dir, stored_table))
 
 
 def period_totals(spark: SparkSession, source_dir: str, out_dir: str | None = None,

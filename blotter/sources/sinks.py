@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_csv_report(df: DataFrame, path: str, header: bool = True, single_file: bool = True,
-                     mode: str = "overwrite") -> None:
-    """Write a report as CSV with a header row.
+def write_csv_report(df: DataFrame, path: str, header: bool = True,
+                     single_file: bool = True) -> None:
+    """Write a report as CSV with a header row to a new folder.
 
     ``single_file`` folds the result into one part file. Use it only for
     results whose size does not grow with the input (rankings, league
@@ -15,8 +15,7 @@ def write_csv_report(df: DataFrame, path: str, header: bool = True, single_file:
     """
     out = df.coalesce(1) if single_file else df
     # Spark's CSV writer trims values by default; text is kept exactly.
-    (out.write.mode(mode)
-        .option("header", header)
+    (out.write.option("header", header)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -29,12 +28,12 @@ def append_json_report(df: DataFrame, path: str) -> None:
 
 
 def write_parquet_table(df: DataFrame, path: str) -> None:
-    """Write a Parquet table, replacing any earlier copy."""
-    df.write.mode("overwrite").parquet(path)
+    """Write a Parquet table to a new folder."""
+    df.write.parquet(path)
 
 
 def write_partitioned_by_year(df: DataFrame, path: str, column: str = "year") -> None:
-    """Write Parquet partitioned by year, replacing any earlier copy.
+    """Write Parquet partitioned by year to a new folder.
 
     NULL years land in Spark's default partition and read back as NULL. Rows
     are sorted by year inside each task so a task keeps one file open at a
@@ -44,20 +43,21 @@ def write_partitioned_by_year(df: DataFrame, path: str, column: str = "year") ->
     year into one task.
     """
     (df.sortWithinPartitions(column)
-       .write.mode("overwrite")
-       .partitionBy(column)
+       .write.partitionBy(column)
        .parquet(path))
 
 
-def stage_counts(counts: DataFrame, table: str, path: str | None = None) -> DataFrame:
+def stage_counts(counts: DataFrame, table: str, path: str) -> DataFrame:
     """Store counts as a comma-delimited catalog table and return that table.
 
-    The table is dropped and re-created on every call, so a rerun replaces the
-    earlier counts. ``path`` places the table's files in a shared folder
-    instead of the warehouse. Later steps read the staged table, not the plan
-    that made it, so the count job runs once.
+    Its files go to the new folder ``path``, and the name is pointed at them, so
+    a rerun replaces the earlier counts and deletes no files. A table whose
+    files the catalog itself keeps is not replaced. Later steps read the staged
+    table, not the plan that made it, so the count job runs once.
     """
     spark = counts.sparkSession
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED":
+        raise ValueError(f"{table} is not a staging table: dropping it would delete its files")
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     writer = (counts.write.format("csv")
               .option("sep", ",")
@@ -66,8 +66,6 @@ def stage_counts(counts: DataFrame, table: str, path: str | None = None) -> Data
               .option("lineSep", "\n")
               .option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False)
-              .mode("overwrite"))
-    if path:
-        writer = writer.option("path", path)
+              .option("path", path))
     writer.saveAsTable(table)
     return spark.table(table)

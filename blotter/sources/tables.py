@@ -21,8 +21,26 @@ def is_missing(error: AnalysisException) -> bool:
     return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path``, on any storage that Spark reaches, is a file and not a folder."""
+def _storage(spark: SparkSession, path: str):
+    """``path`` and the storage it lies on, whatever kind Spark reaches."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return place, place.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file and not a folder."""
+    place, files = _storage(spark, path)
     return files.exists(place) and files.getFileStatus(place).isFile()
+
+
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Leave the mark that Spark's own writers leave in a folder they have completed."""
+    place, files = _storage(spark, f"{folder}/_SUCCESS")
+    files.create(place).close()
+
+
+def newest_finished(spark: SparkSession, folder: str) -> str | None:
+    """Of the ``run-`` folders in ``folder``, the last by name that was written to its end."""
+    place, files = _storage(spark, f"{folder}/run-*/_SUCCESS")
+    names = [str(found.getPath().getParent().getName()) for found in files.globStatus(place) or []]
+    return f"{folder}/{max(names)}" if names else None

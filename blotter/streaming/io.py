@@ -82,11 +82,11 @@ def start_upsert_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict |
                       name: str | None = None) -> StreamingQuery:
     """Write each micro-batch's updated aggregate rows under ``path/batch=<id>``.
 
-    A batch that is run again after a failure overwrites its own folder, so
-    the sink is idempotent; ``read_latest`` assembles the current result.
+    A batch that is run again after a failure adds the same rows once more,
+    which changes nothing: ``read_latest`` takes one row for each key.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        batch.write.mode("append").parquet(f"{path}/batch={batch_id}")
 
     writer = (df.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint)
@@ -153,7 +153,7 @@ def compact_upserts(spark: SparkSession, path: str, keys: Sequence[str], values:
 
     Safe while the stream runs: only batches up to the last one seen are
     folded in, and the snapshot goes to a new folder named by that batch id
-    (rewriting it is idempotent). Nothing is deleted; later reads skip the
+    (writing it again adds equal rows). Nothing is deleted; later reads skip the
     folded batches. Returns the batch id covered, or None when nothing was
     written yet.
     """
@@ -167,7 +167,7 @@ def compact_upserts(spark: SparkSession, path: str, keys: Sequence[str], values:
     if upto is None:
         return None
     rows = _upserts(spark, path, keys, values).where(F.col("batch") <= F.lit(upto))
-    _newest(rows, keys, values).write.mode("overwrite").parquet(f"{snapshot_dir(path)}/upto={upto}")
+    _newest(rows, keys, values).write.mode("append").parquet(f"{snapshot_dir(path)}/upto={upto}")
     return upto
 
 

@@ -91,7 +91,7 @@ def test_empty_tables_give_results(spark, out_dir, empty_source):
 def test_period_jobs_read_one_year_of_a_stored_table(spark, out_dir):
     source = data_dir("sf0.001")
     ingest.write_reports_by_year(spark, source, out_dir)
-    [stored] = glob.glob(f"{out_dir}/offence_table_by_year/*")
+    [stored] = glob.glob(f"{out_dir}/offence_table_by_year/*/*")
     counts = reports.district_period_counts(spark, source, stored_table=stored)
     assert "PartitionFilters: [isnotnull(year" in counts._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(str, counts.collect())) == sorted(map(str, reports.district_period_counts(spark, source).collect()))

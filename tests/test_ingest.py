@@ -140,7 +140,7 @@ def test_export_index_is_dense_in_offence_id_order(spark, out_dir):
     ordered = [r.offence_id for r in sorted(export, key=lambda r: r.row_index)]
     keys = [(o is not None, (o or "").encode("utf-8")) for o in ordered]
     assert keys == sorted(keys)
-    parts = sorted(glob.glob(f"{out_dir}/mapping_export/*/part-*.csv"))
+    parts = sorted(glob.glob(f"{out_dir}/mapping_export/*/*/part-*.csv"))
     written = [spark.read.option("header", True).option("multiLine", True).csv(part) for part in parts]
     assert all(part.columns[0] == "row_index" for part in written)
     assert [int(r.row_index) for part in written for r in part.select("row_index").collect()] == list(range(len(export)))

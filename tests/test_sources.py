@@ -38,7 +38,7 @@ def test_staged_table_replaces_earlier_counts(spark, out_dir):
     first = spark.createDataFrame([("A ", 1)], "category string, n bigint")
     second = spark.createDataFrame([("B,C", 2), (None, 0)], "category string, n bigint")
     stage_counts(first, "staged_probe", f"{out_dir}/staged")
-    staged = stage_counts(second, "staged_probe", f"{out_dir}/staged")
+    staged = stage_counts(second, "staged_probe", f"{out_dir}/staged_again")
     assert sorted(map(tuple, staged.collect()), key=str) == [("B,C", 2), (None, 0)]
 
 

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators import forecast
+from blotter.operators import forecast, resolution
 from blotter.plans.common import cleaned_reports, json_dashboard
 from blotter.plans.context import new_output, newest_output, state_dir
 from blotter.plans.ingest import CLEANED_REPORTS_SQL
@@ -110,6 +110,18 @@ def forecast_lookup(spark: SparkSession, source_dir: str, out_dir: str | None =
                                      forecast.alarming_district(model, grid))
 
 
+def resolution_likelihood(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                          stored_table: str | None = None) -> DataFrame:
+    """How likely each offence is to be resolved, by a model of the years before 2014, which is saved."""
+    rows = resolution.resolution_rows(cleaned_reports(spark, source_dir, stored_table), FIRST_VALIDATION_YEAR)
+    model, share = resolution.fit_resolution_model(rows)
+    if model is not None:
+        path = new_output(spark, "models/resolution", source_dir, out_dir)
+        model.save(path)
+        mark_finished(spark, path)
+    return resolution.resolution_likelihood(rows, model, share)
+
+
 def district_level_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each district-day of the window forecast as the district's mean training count."""
     return forecast.district_level_forecast(daily_counts_split(spark, source_dir),

@@ -3,15 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from blotter.operators import quality
-from blotter.operators.cleaning import clean_for_export
+from blotter.operators import merging, quality
+from blotter.operators.cleaning import clean_for_export, clean_reports
 from blotter.operators.indexing import with_row_index
 from blotter.plans.common import cleaned_reports, raw_reports
 from blotter.plans.context import new_output
 from blotter.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
 from blotter.sources import read_table, write_csv_report, write_parquet_table, write_partitioned_by_year
-from blotter.sources.csv_lines import bad_lines, parse_report_lines, split_parsed
+from blotter.sources.csv_lines import (
+    bad_lines,
+    good_records,
+    parse_records,
+    parse_report_lines,
+    read_export_lines,
+    split_parsed,
+)
 from blotter.sources.lineage import checkpoint
 
 
@@ -51,6 +59,59 @@ def quarantine_report_lines(spark: SparkSession, source_dir: str, out_dir: str |
     return spark.read.schema(bad.schema).parquet(quarantine)
 
 
+def load_export_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Load all CSV export files in ``folder`` into a cleaned table and set unreadable records aside.
+
+    Returns one row for each record: a good one has the cleaned columns, a bad
+    one its text in ``bad_record``. Both kinds are stored, each in a table of its own.
+    """
+    parsed = checkpoint(parse_records(read_export_lines(spark, folder), ["file_name"]))
+    cleaned = clean_reports(good_records(parsed, ["file_name"]), keep=["file_name"])
+    bad = parsed.where(~F.col("good")).select("file_name", F.regexp_replace("line", r"\r\z", "").alias("bad_record"))
+    table = new_output(spark, "loaded_table", folder, out_dir)
+    quarantine = new_output(spark, "load_quarantine", folder, out_dir)
+    write_parquet_table(cleaned, table)
+    write_parquet_table(bad, quarantine)
+    good = spark.read.schema(cleaned.schema).parquet(table).withColumn("bad_record", F.lit(None).cast("string"))
+    return good.unionByName(spark.read.schema(bad.schema).parquet(quarantine), allowMissingColumns=True)
+
+
+def merge_export_files(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                       stored_table: str | None = None) -> DataFrame:
+    """Bring the offence table up to date with the export files' lines, one row for each offence.
+
+    Starts from ``stored_table``, or the cleaned raw rows without one. The merged
+    table takes the place of the stored offence table; bad lines, and good ones
+    without an offence_id, are set aside.
+    """
+    parsed = checkpoint(parse_report_lines(read_table(spark, source_dir, "report_lines")))
+    arrived, _ = split_parsed(parsed)
+    merged = merging.merge_offences(cleaned_reports(spark, source_dir, stored_table), arrived)
+    path = new_output(spark, "offence_table", source_dir, out_dir)
+    write_parquet_table(merged, path)
+    # The last field of a record is the offence's id.
+    unmatched = ~F.col("good") | F.element_at("fields", -1).isNull()
+    write_parquet_table(parsed.where(unmatched).select("file_name", "line_no", "line"),
+                        new_output(spark, "merge_quarantine", source_dir, out_dir))
+    return spark.read.schema(merged.schema).parquet(path)
+
+
+def harmonise_spellings(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                        stored_table: str | None = None) -> DataFrame:
+    """Store the offence table with one spelling for values that differ only in case, spacing or punctuation.
+
+    Returns the spellings found and the standard one of each.
+    """
+    rows = cleaned_reports(spark, source_dir, stored_table)
+    found = merging.spelling_variants(rows)
+    # Stored first, so that Spark knows its size when it is joined to the rows.
+    path = new_output(spark, "spellings", source_dir, out_dir)
+    write_parquet_table(found, path)
+    variants = spark.read.schema(found.schema).parquet(path)
+    write_parquet_table(merging.apply_spellings(rows, variants), new_output(spark, "harmonised_table", source_dir, out_dir))
+    return variants
+
+
 def export_reports_for_mapping(spark: SparkSession, source_dir: str, out_dir: str | None = None,
                                single_file: bool = False) -> DataFrame:
     """Second cleaning for the mapping tool, every row exported with a running index.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.operators import headlines, ranking, summaries
+from blotter.operators import headlines, ranking, repeats, summaries
 from blotter.plans.common import cleaned_reports, csv_report, json_dashboard, offence_classes
 from blotter.operators.forecast import daily_district_counts
 from blotter.plans.context import new_output, state_dir
@@ -191,6 +191,11 @@ def unusual_district_days(spark: SparkSession, source_dir: str, stored_table: st
     return summaries.unusual_district_days(daily_district_counts(cleaned_reports(spark, source_dir, stored_table)))
 
 
+def near_repeat_rates(spark: SparkSession, source_dir: str, stored_table: str | None = None) -> DataFrame:
+    """How often an incident of each category follows another close by within two weeks."""
+    return repeats.near_repeat_rates(cleaned_reports(spark, source_dir, stored_table))
+
+
 def chronic_addresses(spark: SparkSession, source_dir: str, min_days: int = 10,
                       stored_table: str | None = None) -> DataFrame:
     """Addresses with offences on many distinct days, busiest first."""

@@ -17,12 +17,17 @@ the declared 13-field schema; all other lines go to the quarantine.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from blotter.operators.cleaning import clean_reports
 from blotter.schema import CSV_SCHEMA, RAW_SCHEMA
+from blotter.sources.tables import plain_path
 
 # One CSV field: quoted (doubled quotes inside), unquoted (not starting with a
 # quote, no comma), or empty. Quoted text is matched without backtracking, so a
@@ -39,6 +44,9 @@ FIRST_FIELD_OK = r'^(?:null|""|("?)[+-]?[0-9]+\1|)(?:,|\z)'
 # The digits of a leading integer, for the 64-bit range check.
 LEADING_INTEGER = r'^"?([+-]?[0-9]+)'
 
+# What tells one line of the export files from another.
+LINE_PLACE = ("file_name", "line_no")
+
 
 def _unquote(field):
     quoted = field.startswith('"')
@@ -54,10 +62,15 @@ def parse_report_lines(lines: DataFrame) -> DataFrame:
     values, NULL where empty) for every line that is neither a header nor
     blank.
     """
+    return parse_records(lines.where(F.col("line_no") != 1), LINE_PLACE)
+
+
+def parse_records(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``parse_report_lines`` for lines without headers; ``keep`` names the columns that say where a line is from."""
     line = F.col("line")
     text = F.when(line.endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(line)
-    staged = lines.select("file_name", "line_no", "line", text.alias("_text"))
-    body = staged.where((F.col("line_no") != 1) & (F.col("_text") != F.lit("")))
+    staged = lines.select(*keep, "line", text.alias("_text"))
+    body = staged.where(F.col("_text") != F.lit(""))
     t = F.col("_text")
     # Each check is one pass over the line; the optimizer may copy them into
     # later filters, so none of them builds intermediate values.
@@ -70,13 +83,13 @@ def parse_report_lines(lines: DataFrame) -> DataFrame:
                 .drop("_text"))
 
 
-def good_records(parsed: DataFrame) -> DataFrame:
-    """The good lines as raw records under the declared schema, with file_name and line_no."""
+def good_records(parsed: DataFrame, keep: Sequence[str] = LINE_PLACE) -> DataFrame:
+    """The good lines as raw records under the declared schema, with the columns that say where they are from."""
     f = F.col("fields")
     cols = [F.get(f, 0).try_cast("bigint").alias(RAW_SCHEMA.fields[0].name)]
     cols += [F.get(f, i).cast(field.dataType).alias(field.name)
              for i, field in enumerate(RAW_SCHEMA.fields) if i > 0]
-    return parsed.where(F.col("good")).select("file_name", "line_no", *cols)
+    return parsed.where(F.col("good")).select(*keep, *cols)
 
 
 def bad_lines(parsed: DataFrame) -> DataFrame:
@@ -95,6 +108,35 @@ def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return cleaned, bad_lines(parsed)
 
 
+def _without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches less the first record of each file: the first row of a stretch that starts at byte 0."""
+    path, start = None, None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        paths, starts = batch.column("path"), batch.column("start")
+        new = pc.or_(pc.not_equal(paths[1:], paths[:-1]), pc.not_equal(starts[1:], starts[:-1]))
+        first = pa.array([(paths[0].as_py(), starts[0].as_py()) != (path, start)])
+        header = pc.and_(pa.concat_arrays([first, new]), pc.equal(starts, 0))
+        path, start = paths[-1].as_py(), starts[-1].as_py()
+        yield batch.filter(pc.invert(header)).select(["path", "line"])
+
+
+def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """(file_name, line) for every record of the files in ``folder`` but their headers.
+
+    Only a line feed ends a record. ``file_name`` is the file's path below the
+    folder. Large files are read in stretches by several tasks.
+    """
+    read = (spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(folder)
+            .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"),
+                    F.col("value").alias("line")))
+    root = plain_path(spark, folder) + "/"
+    whole = F.url_decode(F.replace(F.col("path"), F.lit("+"), F.lit("%2B")))
+    name = F.substr(whole, F.position(F.lit(root), whole) + len(root))
+    return read.mapInArrow(_without_headers, "path string, line string").select(name.alias("file_name"), "line")
+
+
 def read_incident_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read headed export files with the declared 13-field schema, as raw records.
 

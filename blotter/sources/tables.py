@@ -33,6 +33,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.exists(place) and files.getFileStatus(place).isFile()
 
 
+def plain_path(spark: SparkSession, path: str) -> str:
+    """``path`` in full, without its storage's name."""
+    place, files = _storage(spark, path)
+    return files.makeQualified(place).toUri().getPath()
+
+
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Leave the mark that Spark's own writers leave in a folder they have completed."""
     place, files = _storage(spark, f"{folder}/_SUCCESS")

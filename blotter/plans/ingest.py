@@ -230,6 +230,18 @@ SELECT CAST(row_number() OVER (ORDER BY offence_id NULLS FIRST) - 1 AS BIGINT) A
 FROM exported
 """
 
+HARMONISE_SPELLINGS_SQL = CLEANED_REPORTS_SQL + """
+, counts AS (
+  SELECT column_name, value, count(*) AS n,
+         list_aggregate(regexp_extract_all(lower(value), '[\\p{L}\\p{M}\\p{N}]+'), 'string_agg', ' ') AS key
+  FROM (SELECT category, district, resolution, address FROM cleaned)
+  UNPIVOT (value FOR column_name IN (category, district, resolution, address))
+  GROUP BY column_name, value
+)
+SELECT column_name, value, n, first(value) OVER (PARTITION BY column_name, key ORDER BY n DESC, value) AS standard
+FROM counts WHERE key <> '' QUALIFY count(*) OVER (PARTITION BY column_name, key) > 1
+"""
+
 
 def _quality_row(name: str, unparsable: str = "false") -> str:
     missing = f"{name} IS NULL" if name == "incident_num" else f"({name} IS NULL OR {name} = '')"

@@ -463,3 +463,21 @@ FROM (SELECT year, category, resolution, count(*) AS n FROM cleaned
       WHERE year IS NOT NULL AND category IS NOT NULL AND resolution IS NOT NULL
       GROUP BY year, category, resolution)
 """
+
+# Every pair of rows of a category is compared, by the haversine formula.
+NEAR_REPEAT_RATES_SQL = _C + """
+, placed AS (
+  SELECT DISTINCT category, incident_id, incident_date, radians(x) AS lon, radians(y) AS lat FROM cleaned
+  WHERE incident_id IS NOT NULL AND category IS NOT NULL AND incident_date IS NOT NULL
+    AND x BETWEEN -180 AND 180 AND y > -90 AND y < 90
+), followed AS (
+  SELECT DISTINCT b.category, b.incident_id
+  FROM placed a JOIN placed b ON a.category = b.category AND b.incident_date - a.incident_date BETWEEN 1 AND 14
+   AND a.incident_id <> b.incident_id
+  WHERE 2 * 6371000 * asin(sqrt(pow(sin((b.lat - a.lat) / 2), 2)
+                                + cos(a.lat) * cos(b.lat) * pow(sin((b.lon - a.lon) / 2), 2))) <= 200
+)
+SELECT category, count(DISTINCT p.incident_id) AS incidents, count(DISTINCT f.incident_id) AS repeats,
+       count(DISTINCT f.incident_id) / count(DISTINCT p.incident_id) * 100 AS pct
+FROM placed p LEFT JOIN followed f USING (category, incident_id) GROUP BY category
+"""

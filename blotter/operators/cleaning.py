@@ -49,18 +49,18 @@ def clean_reports(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     def part(i: int):
         return F.get(F.col("_date"), F.lit(i)).try_cast("int")
 
-    return parts.select(
+    return sanitize_delimiters(parts.select(
         *k,
         F.col("incident_num").cast("bigint").alias("incident_id"),
-        _swap(F.col("category"), [("/", "-"), (",", "-")]).alias("category"),
-        _swap(F.col("descript"), [(",", ";")]).alias("description"),
+        F.col("category"),
+        F.col("descript").alias("description"),
         F.col("day_of_week"),
         parse_report_date(F.col("report_date")).alias("incident_date"),
         F.col("report_time").alias("time_of_day"),
         hour_of_day(F.col("report_time")).alias("hour"),
         F.col("pd_district").alias("district"),
-        _swap(F.col("resolution"), [(",", ";")]).alias("resolution"),
-        _swap(F.col("address"), [("/", "-")]).alias("address"),
+        F.col("resolution"),
+        F.col("address"),
         to_number(F.col("x")).alias("x"),
         to_number(F.col("y")).alias("y"),
         F.col("location"),
@@ -68,7 +68,7 @@ def clean_reports(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         part(0).alias("month"),
         part(1).alias("day"),
         part(2).alias("year"),
-    )
+    ))
 
 
 def sanitize_delimiters(df: DataFrame) -> DataFrame:
@@ -99,9 +99,8 @@ def clean_for_export(raw: DataFrame) -> DataFrame:
     becomes '-' in address and category (commas stay), and the date is parsed
     once, with year, month and day taken from the parsed date.
     """
-    res = F.col("resolution")
     staged = _blanked(raw).withColumn("_date", parse_report_date(F.col("report_date")))
-    return staged.select(
+    return relabel_unresolved(staged.select(
         F.col("incident_num").cast("bigint").alias("incident_id"),
         _swap(F.col("category"), [("/", "-")]).alias("category"),
         F.col("descript").alias("description"),
@@ -109,7 +108,7 @@ def clean_for_export(raw: DataFrame) -> DataFrame:
         F.col("_date").alias("incident_date"),
         F.col("report_time").alias("time_of_day"),
         F.col("pd_district").alias("district"),
-        F.when(res == F.lit(UNRESOLVED), F.lit("NO RESOLUTION")).otherwise(res).alias("resolution"),
+        F.col("resolution"),
         _swap(F.col("address"), [("/", "-")]).alias("address"),
         to_number(F.col("x")).alias("x"),
         to_number(F.col("y")).alias("y"),
@@ -118,4 +117,4 @@ def clean_for_export(raw: DataFrame) -> DataFrame:
         F.year("_date").alias("year"),
         F.month("_date").alias("month"),
         F.dayofmonth("_date").alias("day"),
-    )
+    ))

@@ -31,10 +31,11 @@ class Charset(NamedTuple):
 
 WINDOW = 24
 #: Runs that mix letters and digits; a random one has over four bits in a window of 24.
+#: An equals sign before a run gives it a name, and after it is padding; a run with a value behind it is the name.
 CHARSETS = (
     Charset("upper_hex", r"(?<![A-Za-z0-9])(?=[A-F]*[0-9])(?=[0-9]*[A-F])[0-9A-F]{24,}(?![A-Za-z0-9])", 2.9),
-    Charset("mixed", r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[^A-Z\s]*[A-Z])(?=[^a-z\s]*[a-z])"
-                     r"[A-Za-z0-9+/_-]{24,}={0,2}(?![A-Za-z0-9+/_=-])", 3.9),
+    Charset("mixed", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[^A-Z\s]*[A-Z])(?=[^a-z\s]*[a-z])"
+                     r"[A-Za-z0-9+/_-]{24,}(?!=*[A-Za-z0-9+/_-])={0,2}", 3.9),
 )
 #: Placeholders and well-known public strings.
 ALLOWED = r"(?i)example|sample|dummy|placeholder|x{6}|0{8}|abcdef|123456|lorem|sha(1|256|512)-"

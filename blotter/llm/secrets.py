@@ -22,7 +22,7 @@ BASE_KINDS = ("assign", "access", "hex")
 
 
 class Charset(NamedTuple):
-    """Candidate strings of one character class, and the entropy per character that marks them."""
+    """Candidate strings of one character class, and the entropy per character that marks them in a full window."""
 
     name: str
     pattern: str
@@ -30,12 +30,18 @@ class Charset(NamedTuple):
 
 
 WINDOW = 24
-#: Runs that mix letters and digits; a random one has over four bits in a window of 24.
+#: About nine in ten random strings or more reach their class's limit; of 24 capitals alone, six in ten do. Shorter runs
+#: of letters are left out: long words are as varied as random letters. Numbers with an exponent have one letter only.
 #: An equals sign before a run gives it a name, and after it is padding; a run with a value behind it is the name.
 CHARSETS = (
-    Charset("upper_hex", r"(?<![A-Za-z0-9])(?=[A-F]*[0-9])(?=[0-9]*[A-F])[0-9A-F]{24,}(?![A-Za-z0-9])", 2.9),
     Charset("mixed", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[^A-Z\s]*[A-Z])(?=[^a-z\s]*[a-z])"
-                     r"[A-Za-z0-9+/_-]{24,}(?!=*[A-Za-z0-9+/_-])={0,2}", 3.9),
+                     r"[A-Za-z0-9+/_-]{16,}(?!=*[A-Za-z0-9+/_-])={0,2}", 3.9),
+    Charset("upper_hex", r"(?<![A-Za-z0-9])(?=[A-F]*[0-9])(?=[0-9]*[A-F][0-9]*[A-F])[0-9A-F]{16,}(?![A-Za-z0-9])", 2.9),
+    Charset("lower_hex", r"(?<![A-Za-z0-9])(?=[a-f]*[0-9])(?=[0-9]*[a-f][0-9]*[a-f])[0-9a-f]{16,}(?![A-Za-z0-9])", 2.9),
+    Charset("upper_digits", r"(?<![A-Za-z0-9])(?=[A-Z]*[0-9])(?=[0-9]*[A-Z][0-9]*[A-Z])[0-9A-Z]{16,}(?!=*[A-Za-z0-9])={0,6}", 3.7),
+    Charset("lower_digits", r"(?<![A-Za-z0-9])(?=[a-z]*[0-9])(?=[0-9]*[a-z][0-9]*[a-z])[0-9a-z]{16,}(?!=*[A-Za-z0-9])", 3.7),
+    Charset("letters", r"(?<![A-Za-z0-9])(?=[A-Za-z][a-z]*[A-Z])(?=[A-Z]*[a-z])[A-Za-z]{20,}(?!=*[A-Za-z0-9])={0,2}", 4.0),
+    Charset("one_case", r"(?<![A-Za-z0-9])(?:[A-Z]?[a-z]{31,}|[A-Z]{24,})(?!=*[A-Za-z0-9])", 3.8),
 )
 #: Placeholders and well-known public strings.
 ALLOWED = r"(?i)example|sample|dummy|placeholder|x{6}|0{8}|abcdef|123456|lorem|sha(1|256|512)-"
@@ -61,7 +67,11 @@ def _spans(text: Column, pattern: str, kind: str, kind_no: int) -> Column:
 
 
 def _peak_entropy(value: Column) -> Column:
-    """The highest entropy, in bits per character, of any window of ``value``."""
+    """The highest entropy, in bits per character, of any window of ``value``.
+
+    A shorter value is a window of its own. It cannot reach the entropy of a full
+    one, so what it lacks to its own maximum is taken from that of a full window.
+    """
     terms = F.array(*[F.lit(n * math.log2(n) if n else 0.0) for n in range(WINDOW + 2)])
 
     def count(window: Column, char: Column) -> Column:
@@ -72,19 +82,22 @@ def _peak_entropy(value: Column) -> Column:
         return F.element_at(terms, n + 2) - F.element_at(terms, n + 1)
 
     def slide(state: Column, char: Column) -> Column:
-        full = F.length(state["window"]) == WINDOW
+        full = F.length(state["window"]) == state["width"]
         oldest = F.substring(state["window"], 1, 1)
         total = F.when(full, state["total"] - change(count(state["window"], oldest) - 1)).otherwise(state["total"])
         rest = F.when(full, F.substring(state["window"], 2, WINDOW)).otherwise(state["window"])
-        return F.struct(rest.alias("rest"), total.alias("total"), char.alias("char"), state["peak"].alias("peak"))
+        return F.struct(rest.alias("rest"), total.alias("total"), char.alias("char"), state["peak"].alias("peak"),
+                        state["width"].alias("width"))
 
     def take(moved: Column) -> Column:
         window = F.concat(moved["rest"], moved["char"])
         total = moved["total"] + change(count(moved["rest"], moved["char"]))
-        bits = F.when(F.length(window) == WINDOW, F.lit(math.log2(WINDOW)) - total / WINDOW).otherwise(F.lit(0.0))
-        return F.struct(window.alias("window"), total.alias("total"), F.greatest(moved["peak"], bits).alias("peak"))
+        bits = F.when(F.length(window) == moved["width"], F.lit(math.log2(WINDOW)) - total / moved["width"]).otherwise(F.lit(0.0))
+        return F.struct(window.alias("window"), total.alias("total"), F.greatest(moved["peak"], bits).alias("peak"),
+                        moved["width"].alias("width"))
 
-    first = F.struct(F.lit("").alias("window"), F.lit(0.0).alias("total"), F.lit(0.0).alias("peak"))
+    first = F.struct(F.lit("").alias("window"), F.lit(0.0).alias("total"), F.lit(0.0).alias("peak"),
+                     F.least(F.length(value), F.lit(WINDOW)).alias("width"))
     return F.aggregate(F.split(value, ""), first, lambda state, char: take(slide(state, char)), lambda state: state["peak"])
 
 
@@ -95,7 +108,9 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     ``kind_no`` and the ``value`` found; entries are sorted by start, then kind.
     Kinds are ``assign`` (a value of six characters or more given to a name such as
     password), ``access`` (access key ids), ``hex`` (24 or more lower-case hex
-    digits), and ``entropy`` for strings outside those whose entropy is high.
+    digits), and ``entropy`` for strings outside those whose entropy is high: from 16
+    characters on, from 20 if they are letters alone, and if those have one case, from 24 capitals or 32
+    small letters; shorter ones cannot be told from words.
 
     Null and empty texts have no entries. An input column named ``secrets`` is replaced.
     """
@@ -110,9 +125,13 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
         return F.filter(_spans(body, charset.pattern, "entropy", 3), lambda s: ~F.regexp_like(s["value"], F.lit(ALLOWED))
                         & (_peak_entropy(s["value"]) >= charset.bits))
 
-    further = F.filter(F.concat(*map(random, CHARSETS)), lambda s: ~F.exists(
-        F.col("secrets"), lambda known: (known["start"] < s["end"]) & (s["start"] < known["end"])))
-    return found.withColumn("secrets", F.array_sort(F.concat("secrets", further)))
+    def apart(spans: Column, others: Column) -> Column:
+        return F.filter(spans, lambda s: ~F.exists(others, lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"])))
+
+    # A string can be a candidate of several classes, whole or in part: the first that finds it random counts.
+    for charset in CHARSETS:
+        found = found.withColumn("secrets", F.concat("secrets", apart(random(charset), F.col("secrets"))))
+    return found.withColumn("secrets", F.array_sort("secrets"))
 
 
 def redact_secrets(docs: DataFrame, text: str = "text", mark: str = "[SECRET]") -> DataFrame:

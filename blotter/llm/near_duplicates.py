@@ -202,6 +202,11 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     only if its whole group has no id. Rows that repeat an id are rows of their
     own. Input columns with an added column's name are replaced.
     """
+    return _with_groups(docs, id, text).drop("_root")
+
+
+def _with_groups(docs: DataFrame, id: str, text: str) -> DataFrame:
+    """The result of ``near_duplicates`` with ``_root``, which tells groups apart even if they share an id or have none."""
     signed = checkpoint(with_arrow_columns(
         docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_key"),
                     F.octet_length(text).cast("bigint").alias("bytes")),
@@ -214,7 +219,8 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     first = (grouped.groupBy("root", "id").agg(F.sum("rows").alias("rows")).groupBy("root")
              .agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "rows")).alias("first")))
     groups = (grouped.select("class", "root").distinct().join(first, "root")
-              .select(F.col("class").alias("_class"), F.col("first.id").alias("_id"), (F.col("first.rows") > 1).alias("_many")))
+              .select(F.col("class").alias("_class"), F.col("root").alias("_root"), F.col("first.id").alias("_id"),
+                      (F.col("first.rows") > 1).alias("_many")))
     added = ("component_id", "kept", "repeated")
     marked = with_arrow_columns(docs.drop(*[c for c in docs.columns if c.lower() in added]),
                                 "n_shingles bigint, _class bigint", lambda batch: _classes_only(batch, text))
@@ -227,8 +233,8 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
 
 def drop_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row of each group of near duplicates, and its own columns only."""
-    kept = near_duplicates(docs, id, text).where("kept")
+    kept = _with_groups(docs, id, text).where("kept")
     if docs.groupBy(id).count().where("count > 1").isEmpty():
         return kept.select(docs.columns)
     single = kept.where("not repeated").select(docs.columns)
-    return single.union(kept.where("repeated").dropDuplicates(["component_id"]).select(docs.columns))
+    return single.union(kept.where("repeated").dropDuplicates(["_root"]).select(docs.columns))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.decontamination import find_contamination
 from blotter.llm.jobs import toxicity_model
-from blotter.llm.mixing import mix_sources
+from blotter.llm.mixing import WORD, mix_sources
 from blotter.llm.near_duplicates import drop_near_duplicates
 from blotter.llm.secrets import redact_secrets
 from blotter.llm.toxicity import score_toxicity
@@ -45,8 +45,19 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents that the mix takes words of, with how many."""
-    return mix_sources(docs).where("taken > 0")
+    """The mix itself: a row for each time a document is taken, ``taken`` being the words of that row.
+
+    A document taken in part has its first words only.
+    """
+    mixed = mix_sources(docs).where("taken > 0")
+    left = F.col("taken") - F.col("_earlier") * F.col("size")
+    first_words = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0)), 1,
+                                       F.col("taken").cast("int")), "")
+    return (mixed.withColumn("_earlier", F.explode(F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")) - 1)))
+            .withColumn("taken", F.least("size", left))
+            .withColumn("text", F.when(F.col("taken") < F.col("size"), first_words).otherwise(F.col("text")))
+            .withColumn("n_chars", F.length("text").cast("bigint"))
+            .select(mixed.columns))
 
 
 STAGES = [

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from blotter.llm import jobs
+from blotter.llm.mixing import mix_sources
 from tests.conftest import data_dir
 
 ASSIGNED = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -36,6 +39,17 @@ def test_secret_digests(spark, texts):
         assert [row.n_assign, row.n_access, row.n_hex] == [sum(s[1] == k for s in spans) for k in range(3)]
 
 
+def test_mix_repeats_and_cuts_documents(spark):
+    rows = [(i, f" a{i}\n" + "b  c\t" * 5 + "d" * (i == 0), "few" if i < 2 else "many", 0) for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, n_chars bigint")
+    planned = {r.doc_id: r.taken for r in mix_sources(docs).collect() if r.taken}
+    written, texts = Counter(), {r[0]: r[1] for r in rows}
+    for r in corpus_pipeline.mix(spark, docs, "").collect():
+        assert len(r.text.split()) == r.taken and texts[r.doc_id].startswith(r.text) and r.n_chars == len(r.text)
+        written[r.doc_id] += r.taken
+    assert written == planned and max(planned.values()) == 36 and min(planned.values()) < 11
+
+
 def test_every_page_is_read_back(spark, out_dir):
     pages = spark.read.parquet(f"{data_dir('odd')}/pages.parquet")
     got = {r.page_id: r.payload_digest for r in jobs.page_archive(spark, data_dir("odd"), f"file://{out_dir}").collect()}

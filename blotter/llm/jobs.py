@@ -9,12 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.decontamination import find_contamination
+from blotter.llm.fill_in_middle import fill_in_middle, restored_text
 from blotter.llm.mixing import mix_sources
 from blotter.llm.near_duplicates import near_duplicates
 from blotter.llm.quality_ranking import fit_ranking, rank_quality
 from blotter.llm.repetition import repetition_coverage
 from blotter.llm.secrets import BASE_KINDS, find_secrets
 from blotter.llm.shared_passages import remove_shared_passages
+from blotter.llm.simhash import group_fingerprints, with_fingerprints
 from blotter.llm.token_counts import count_tokens
 from blotter.llm.toxicity import ToxicWords, fit_toxicity, score_toxicity
 from blotter.llm.web_archive import find_captures, read_captures, write_archive
@@ -109,3 +111,16 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity of each document."""
     return score_toxicity(_texts(spark, source_dir), toxicity_model(spark, source_dir)).select(
         "doc_id", _held_out(5, 0).alias("held_out"), "score", "predicted")
+
+
+def fill_in_middle_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of each document's fill-in-middle text and of the document restored from it."""
+    return fill_in_middle(_texts(spark, source_dir)).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(), 256).alias("restored_sha256"))
+
+
+def similar_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SimHash of each document and the group of fingerprints that it belongs to."""
+    return group_fingerprints(with_fingerprints(_texts(spark, source_dir)).drop("text")).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

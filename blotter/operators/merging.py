@@ -12,24 +12,37 @@ from blotter.schema import CLEAN_COLUMNS
 SPELLED_COLUMNS = ("category", "district", "resolution", "address")
 
 
-def merge_offences(store: DataFrame, arrived: DataFrame, order: Sequence[str] = ("file_name", "line_no")) -> DataFrame:
+def merge_offences(store: DataFrame, arrived: DataFrame, order: Sequence[str] = ("file_name", "line_no"),
+                   stored: Column | None = None) -> DataFrame:
     """The cleaned rows of ``store`` with those of ``arrived`` merged in by offence_id, one row for each.
 
     An arrived row replaces a stored one whole, NULLs included; of several, the
     last in ``order`` counts. ``source`` says where a row is from, 'export' or
-    'store'. Arrived rows without offence_id are left out; stored ones count as
+    ``stored``, by default 'store'. Arrived rows without offence_id are left out; stored ones count as
     one offence. Each task keeps one row per offence before the shuffle.
     """
-    def rows(df: DataFrame, source: str, place: Column) -> DataFrame:
-        return df.select("offence_id", F.struct(*CLEAN_COLUMNS, F.lit(source).alias("source")).alias("row"), place.alias("place"))
+    def rows(df: DataFrame, source: Column, place: Column) -> DataFrame:
+        return df.select("offence_id", F.struct(*CLEAN_COLUMNS, source.alias("source")).alias("row"), place.alias("place"))
 
-    new = rows(arrived.where(F.col("offence_id").isNotNull()), "export", F.struct(*order))
-    old = rows(store, "store", F.lit(None).cast(new.schema["place"].dataType))
+    new = rows(arrived.where(F.col("offence_id").isNotNull()), F.lit("export"), F.struct(*order))
+    old = rows(store, F.lit("store") if stored is None else stored, F.lit(None).cast(new.schema["place"].dataType))
     # A NULL place is the smallest, but max_by passes over rows whose order is NULL.
     both = old.union(new).withColumn("place", F.struct("place"))
     return both.groupBy("offence_id").agg(F.max_by("row", "place").alias("row")).select("row.*")
 
 
+def usable_updates(updates: DataFrame) -> DataFrame:
+    """(offence_id, recorded_at, update_id, outcome) of the entries that name an offence, a time and an outcome."""
+    return (updates.where("pd_id IS NOT NULL AND recorded_at IS NOT NULL AND resolution <> ''")
+            .select(F.col("pd_id").alias("offence_id"), "recorded_at", "update_id", F.col("resolution").alias("outcome")))
+
+
+def latest_outcomes(updates: DataFrame) -> DataFrame:
+    """(offence_id, outcome): the outcome recorded last for each offence; of entries at one time, the last number's."""
+    return (usable_updates(updates).groupBy("offence_id")
+            .agg(F.max_by("outcome", F.struct("recorded_at", "update_id")).alias("outcome")))
+
+
 def spelling_key(value: Column) -> Column:
     """The lower-case words of a text; everything but letters, marks and numbers only separates them."""
     return F.array_join(F.regexp_extract_all(F.lower(value), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0)), " ")

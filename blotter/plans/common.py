@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.cleaning import clean_reports
-from blotter.schema import CLEAN_SCHEMA
+from blotter.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
 from blotter.sources import append_json_report, read_table, write_csv_report
 from blotter.sources.lineage import checkpoint
 
@@ -17,12 +17,14 @@ def raw_reports(spark: SparkSession, source_dir: str) -> DataFrame:
 def cleaned_reports(spark: SparkSession, source_dir: str, stored_table: str | None = None) -> DataFrame:
     """The cleaned offence rows; projections and filters applied later reach the scan.
 
-    They are cleaned from the raw table, or read from ``stored_table``, a
-    folder that holds them already: if it is partitioned by year, a job over
-    one year reads that year alone.
+    They are cleaned from the raw table, or read from ``stored_table``, which
+    holds them already: a folder or a table's name. If it is partitioned by
+    year, a job over one year reads that year alone.
     """
-    if stored_table:
+    if stored_table and "/" in stored_table:
         return spark.read.schema(CLEAN_SCHEMA).parquet(stored_table)
+    if stored_table:
+        return spark.table(stored_table).select(*CLEAN_COLUMNS)
     return clean_reports(raw_reports(spark, source_dir))
 
 

@@ -18,7 +18,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-from blotter.sources.tables import newest_finished
+from blotter.sources.tables import finished_runs, newest_finished
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -74,3 +74,8 @@ def new_output(spark: SparkSession, job: str, source_dir: str, out_dir: str | No
 def newest_output(spark: SparkSession, job: str, source_dir: str, out_dir: str | None = None) -> str | None:
     """The newest result of the job that was written to its end, None if there is none."""
     return newest_finished(spark, state_dir(spark, job, source_dir, out_dir))
+
+
+def superseded_outputs(spark: SparkSession, job: str, source_dir: str, out_dir: str | None = None) -> list[str]:
+    """The finished results of the job that a newer one has replaced. Nothing reads them any more but jobs that began before."""
+    return finished_runs(spark, state_dir(spark, job, source_dir, out_dir))[:-1]

@@ -10,6 +10,7 @@ from blotter.operators.cleaning import clean_for_export, clean_reports
 from blotter.operators.indexing import with_row_index
 from blotter.plans.common import cleaned_reports, raw_reports
 from blotter.plans.context import new_output
+from blotter.plans.offence_table import store_offences
 from blotter.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
 from blotter.sources import read_table, write_csv_report, write_parquet_table, write_partitioned_by_year
 from blotter.sources.csv_lines import (
@@ -28,9 +29,7 @@ def clean_offence_reports(spark: SparkSession, source_dir: str, out_dir: str | N
 
     Returns the stored table, which takes the place of any earlier copy.
     """
-    path = new_output(spark, "offence_table", source_dir, out_dir)
-    write_parquet_table(cleaned_reports(spark, source_dir), path)
-    return spark.read.schema(CLEAN_SCHEMA).parquet(path)
+    return spark.table(store_offences(cleaned_reports(spark, source_dir), source_dir, out_dir))
 
 
 def ingest_report_csv(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -41,10 +40,8 @@ def ingest_report_csv(spark: SparkSession, source_dir: str, out_dir: str | None
     """
     # Stored once parsed, since both outputs need the lines.
     cleaned, bad = split_parsed(checkpoint(parse_report_lines(read_table(spark, source_dir, "report_lines"))))
-    table = new_output(spark, "ingested_table", source_dir, out_dir)
-    write_parquet_table(cleaned, table)
     write_parquet_table(bad, new_output(spark, "ingest_quarantine", source_dir, out_dir))
-    return spark.read.schema(cleaned.schema).parquet(table)
+    return spark.table(store_offences(cleaned, source_dir, out_dir))
 
 
 def quarantine_report_lines(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -81,19 +78,17 @@ def merge_export_files(spark: SparkSession, source_dir: str, out_dir: str | None
     """Bring the offence table up to date with the export files' lines, one row for each offence.
 
     Starts from ``stored_table``, or the cleaned raw rows without one. The merged
-    table takes the place of the stored offence table; bad lines, and good ones
-    without an offence_id, are set aside.
+    table takes the place of the stored offence table; to merge into that, give
+    its name. Bad lines, and good ones without an offence_id, are set aside.
     """
     parsed = checkpoint(parse_report_lines(read_table(spark, source_dir, "report_lines")))
     arrived, _ = split_parsed(parsed)
     merged = merging.merge_offences(cleaned_reports(spark, source_dir, stored_table), arrived)
-    path = new_output(spark, "offence_table", source_dir, out_dir)
-    write_parquet_table(merged, path)
     # The last field of a record is the offence's id.
     unmatched = ~F.col("good") | F.element_at("fields", -1).isNull()
     write_parquet_table(parsed.where(unmatched).select("file_name", "line_no", "line"),
                         new_output(spark, "merge_quarantine", source_dir, out_dir))
-    return spark.read.schema(merged.schema).parquet(path)
+    return spark.table(store_offences(merged, source_dir, out_dir))
 
 
 def harmonise_spellings(spark: SparkSession, source_dir: str, out_dir: str | None = None,

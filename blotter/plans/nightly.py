@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.plans import forecasting, mining, reports
 from blotter.plans.common import cleaned_reports
-from blotter.plans.context import new_output
-from blotter.sources import write_partitioned_by_year
+from blotter.plans.offence_table import store_offences
 
 REPORTS = (
     reports.monthly_category_report,
@@ -49,8 +48,7 @@ def nightly_report_run(spark: SparkSession, source_dir: str, out_dir: str | None
     The table is stored by year, so that reports on a period read that year
     alone. Returns the numbers of all reports in one table.
     """
-    stored = new_output(spark, "offence_table", source_dir, out_dir)
-    write_partitioned_by_year(cleaned_reports(spark, source_dir), stored)
+    stored = store_offences(cleaned_reports(spark, source_dir), source_dir, out_dir, by_year=True)
     made = [report_measures(report.__name__, report(spark, source_dir, out_dir, stored_table=stored)) for report in REPORTS]
     for job in (reports.incident_weights, reports.resolution_points, forecasting.train_count_model,
                 forecasting.forecast_district_counts, forecasting.alarming_district_forecast):

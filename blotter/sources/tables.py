@@ -45,8 +45,13 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
     files.create(place).close()
 
 
-def newest_finished(spark: SparkSession, folder: str) -> str | None:
-    """Of the ``run-`` folders in ``folder``, the last by name that was written to its end."""
+def finished_runs(spark: SparkSession, folder: str) -> list[str]:
+    """The ``run-`` folders in ``folder`` that were written to their end, the oldest first."""
     place, files = _storage(spark, f"{folder}/run-*/_SUCCESS")
     names = [str(found.getPath().getParent().getName()) for found in files.globStatus(place) or []]
-    return f"{folder}/{max(names)}" if names else None
+    return [f"{folder}/{name}" for name in sorted(names)]
+
+
+def newest_finished(spark: SparkSession, folder: str) -> str | None:
+    """Of the ``run-`` folders in ``folder``, the last by name that was written to its end."""
+    return (finished_runs(spark, folder) or [None])[-1]

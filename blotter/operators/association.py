@@ -147,22 +147,22 @@ def category_dependencies(df: DataFrame) -> DataFrame:
     """
     counts = (df.where(F.col("category").isNotNull()).groupBy("incident_id", "category")
               .agg(F.count(F.lit(1)).alias("n")))
-    incidents = counts.groupBy("incident_id").agg(F.collect_list(F.struct("category", "n")).alias("cats"))
-
-    def entries(c):
-        """The category's rows, and one shared incident for every other category beside it."""
-        own = F.struct(c["category"].alias("category"), F.lit(None).cast("string").alias("depends_on"),
-                       c["n"].alias("rows"), F.lit(0).cast("bigint").alias("shared"))
-        others = F.filter("cats", lambda o: (o["category"] != c["category"]) & F.col("incident_id").isNotNull())
-        return F.array_append(F.transform(others, lambda o: F.struct(
-            c["category"].alias("category"), o["category"].alias("depends_on"),
-            F.lit(0).cast("bigint").alias("rows"), F.lit(1).cast("bigint").alias("shared"))), own)
-
-    sums = (incidents.select(F.inline(F.flatten(F.transform("cats", entries))))
-            .groupBy("category", "depends_on").agg(F.sum("rows").alias("rows"), F.sum("shared").alias("shared")))
-    return (sums.withColumn("n", F.sum("rows").over(Window.partitionBy("category")))
-            .where(F.col("depends_on").isNotNull())
-            .select("category", "depends_on", (F.col("shared") / F.col("n")).alias("dependency")))
+    incidents = counts.groupBy("incident_id").agg(F.array_sort(F.collect_list(F.struct("category", "n"))).alias("cats"))
+
+    def entries(c, i):
+        """The category's rows, and one shared incident with every category after it."""
+        after = F.when(F.col("incident_id").isNotNull(), F.slice("cats", i + 2, F.size("cats"))).otherwise(F.array().cast(cats))
+        shared = F.transform(after, lambda o: F.struct(c["category"].alias("a"), o["category"].alias("b"), F.lit(1).cast("bigint").alias("n")))
+        return F.concat(F.array(F.struct(c["category"].alias("a"), F.lit(None).cast("string").alias("b"), c["n"].alias("n"))), shared)
+
+    cats = incidents.schema["cats"].dataType
+    sums = incidents.select(F.inline(F.flatten(F.transform("cats", entries)))).groupBy("a", "b").agg(F.sum("n").alias("n"))
+    # What is left is a row for each category and pair; pairs count in both directions.
+    there, back = (F.struct(F.col(x).alias("category"), F.col(y).alias("depends_on"), "n") for x, y in ("ab", "ba"))
+    both = sums.select(F.inline(F.when(F.col("b").isNull(), F.array(there)).otherwise(F.array(there, back))))
+    rows = F.sum(F.when(F.col("depends_on").isNull(), F.col("n"))).over(Window.partitionBy("category"))
+    return (both.withColumn("rows", rows).where(F.col("depends_on").isNotNull())
+            .select("category", "depends_on", (F.col("n") / F.col("rows")).alias("dependency")))
 
 
 def top_dependencies(df: DataFrame, k: int = 5) -> DataFrame:

@@ -33,15 +33,20 @@ def offence_classes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def csv_report(result: DataFrame, path: str, single_file: bool = True) -> DataFrame:
-    """Write ``result`` as CSV with a header and return the written report.
+    """Write ``result`` as CSV with a header and return it as stored.
 
-    The returned DataFrame reads the files just written, so using it does not
-    run the analysis a second time.
+    Using the returned DataFrame does not run the analysis a second time: it
+    reads the file just written or, for a report of many part files, the
+    checkpoint that they were written from, which splits across tasks.
     """
-    write_csv_report(result, path, single_file=single_file)
+    if not single_file:
+        kept = checkpoint(result)
+        write_csv_report(kept, path, single_file=False)
+        return kept
+    write_csv_report(result, path)
     # The writer leaves NULL unquoted and empty and writes an empty string as
     # "". A null marker that never occurs in text keeps the two apart on read.
-    # Quoted values may span lines, so each part file is parsed whole.
+    # Quoted values may span lines, so the file is parsed whole.
     return (result.sparkSession.read.schema(result.schema)
             .option("header", True).option("escape", '"')
             .option("nullValue", "\u0000")

@@ -12,7 +12,7 @@ from blotter.plans.common import cleaned_reports, raw_reports
 from blotter.plans.context import new_output
 from blotter.plans.offence_table import store_offences
 from blotter.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
-from blotter.sources import read_table, write_csv_report, write_parquet_table, write_partitioned_by_year
+from blotter.sources import join_files, read_table, write_csv_report, write_parquet_table, write_partitioned_by_year
 from blotter.sources.csv_lines import (
     bad_lines,
     good_records,
@@ -22,6 +22,7 @@ from blotter.sources.csv_lines import (
     split_parsed,
 )
 from blotter.sources.lineage import checkpoint
+from blotter.sources.tables import full_uri, mark_finished, part_files
 
 
 def clean_offence_reports(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -62,7 +63,7 @@ def load_export_files(spark: SparkSession, folder: str, out_dir: str | None = No
     Returns one row for each record: a good one has the cleaned columns, a bad
     one its text in ``bad_record``. Both kinds are stored, each in a table of its own.
     """
-    parsed = checkpoint(parse_records(read_export_lines(spark, folder), ["file_name"]))
+    parsed = parse_records(read_export_lines(spark, folder), ["file_name"])
     cleaned = clean_reports(good_records(parsed, ["file_name"]), keep=["file_name"])
     bad = parsed.where(~F.col("good")).select("file_name", F.regexp_replace("line", r"\r\z", "").alias("bad_record"))
     table = new_output(spark, "loaded_table", folder, out_dir)
@@ -108,18 +109,23 @@ def harmonise_spellings(spark: SparkSession, source_dir: str, out_dir: str | Non
 
 
 def export_reports_for_mapping(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                               single_file: bool = False) -> DataFrame:
+                               single_file: bool = True) -> DataFrame:
     """Second cleaning for the mapping tool, every row exported with a running index.
 
     The index follows the byte order of offence_id, NULL first, and is the
-    first column. The export is written in parallel as CSV part files, in index
-    order by part number; ``single_file=True`` has one task write them all.
+    first column. Many tasks write the rows as CSV parts, in index order by part
+    number; one then joins them to the file ``offences.csv`` behind a header.
+    ``single_file=False`` leaves parts, each with a header, for tools that read folders.
     """
     indexed = with_row_index(clean_for_export(raw_reports(spark, source_dir)), "offence_id")
-    # Partitions hold consecutive index ranges in order and are sorted inside,
-    # so folding them into one file keeps the index order without a new sort.
     path = new_output(spark, "mapping_export", source_dir, out_dir)
-    write_csv_report(indexed.sortWithinPartitions("row_index"), path, single_file=single_file)
+    if not single_file:
+        write_csv_report(indexed, path, single_file=False)
+        return indexed
+    write_csv_report(indexed, f"{path}/parts", header=False, single_file=False)
+    join_files(spark, part_files(spark, f"{path}/parts"), f"{full_uri(spark, path)}/offences.csv",
+               first=",".join(indexed.columns).encode() + b"\n")
+    mark_finished(spark, path)
     return indexed
 
 

@@ -2,6 +2,7 @@
 
 from blotter.sources.sinks import (
     append_json_report,
+    join_files,
     stage_counts,
     write_csv_report,
     write_parquet_table,
@@ -11,6 +12,7 @@ from blotter.sources.tables import read_table, table_path
 
 __all__ = [
     "append_json_report",
+    "join_files",
     "read_table",
     "stage_counts",
     "table_path",

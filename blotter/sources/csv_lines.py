@@ -17,16 +17,15 @@ the declared 13-field schema; all other lines go to the quarantine.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from blotter.operators.cleaning import clean_reports
 from blotter.schema import CSV_SCHEMA, RAW_SCHEMA
+from blotter.sources.lineage import checkpoint
 from blotter.sources.tables import plain_path
 
 # One CSV field: quoted (doubled quotes inside), unquoted (not starting with a
@@ -108,33 +107,21 @@ def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return cleaned, bad_lines(parsed)
 
 
-def _without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches less the first record of each file: the first row of a stretch that starts at byte 0."""
-    path, start = None, None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        paths, starts = batch.column("path"), batch.column("start")
-        new = pc.or_(pc.not_equal(paths[1:], paths[:-1]), pc.not_equal(starts[1:], starts[:-1]))
-        first = pa.array([(paths[0].as_py(), starts[0].as_py()) != (path, start)])
-        header = pc.and_(pa.concat_arrays([first, new]), pc.equal(starts, 0))
-        path, start = paths[-1].as_py(), starts[-1].as_py()
-        yield batch.filter(pc.invert(header)).select(["path", "line"])
-
-
 def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     """(file_name, line) for every record of the files in ``folder`` but their headers.
 
     Only a line feed ends a record. ``file_name`` is the file's path below the
-    folder. Large files are read in stretches by several tasks.
+    folder. Large files are read in stretches by several tasks; a file's header is
+    the first record of the stretch that starts at its first byte. The records are
+    stored once, as finding the headers and returning the rest both need them.
     """
-    read = (spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(folder)
-            .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"),
-                    F.col("value").alias("line")))
     root = plain_path(spark, folder) + "/"
-    whole = F.url_decode(F.replace(F.col("path"), F.lit("+"), F.lit("%2B")))
-    name = F.substr(whole, F.position(F.lit(root), whole) + len(root))
-    return read.mapInArrow(_without_headers, "path string, line string").select(name.alias("file_name"), "line")
+    whole = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    records = checkpoint(spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(folder).select(
+        F.substr(whole, F.position(F.lit(root), whole) + len(root)).alias("file_name"), F.col("value").alias("line"),
+        (F.col("_metadata.file_block_start") == 0).alias("begins"), F.monotonically_increasing_id().alias("place")))
+    headers = records.where("begins").groupBy("file_name").agg(F.min("place").alias("place"))
+    return records.join(headers, "place", "left_anti").select("file_name", "line")
 
 
 def read_incident_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -2,7 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import hashlib
+import shutil
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
+
+COPY_BYTES = 16 << 20
 
 
 def write_csv_report(df: DataFrame, path: str, header: bool = True,
@@ -50,22 +59,39 @@ def write_partitioned_by_year(df: DataFrame, path: str, column: str = "year") ->
 def stage_counts(counts: DataFrame, table: str, path: str) -> DataFrame:
     """Store counts as a comma-delimited catalog table and return that table.
 
-    Its files go to the new folder ``path``, and the name is pointed at them, so
-    a rerun replaces the earlier counts and deletes no files. A table whose
-    files the catalog itself keeps is not replaced. Later steps read the staged
-    table, not the plan that made it, so the count job runs once.
+    Its files go to the new folder ``path``. The table's name is ``table`` and a
+    key of that folder, so runs that overlap keep their own counts, and no table of
+    anyone else's is touched. Later steps read the staged table, not the plan
+    that made it, so the count job runs once.
     """
-    spark = counts.sparkSession
-    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED":
-        raise ValueError(f"{table} is not a staging table: dropping it would delete its files")
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    writer = (counts.write.format("csv")
-              .option("sep", ",")
-              .option("escape", '"')
-              .option("multiLine", True)
-              .option("lineSep", "\n")
-              .option("ignoreLeadingWhiteSpace", False)
-              .option("ignoreTrailingWhiteSpace", False)
-              .option("path", path))
-    writer.saveAsTable(table)
-    return spark.table(table)
+    name = f"{table}_{hashlib.sha1(path.encode()).hexdigest()[:12]}"
+    (counts.write.format("csv")
+     .option("sep", ",")
+     .option("escape", '"')
+     .option("multiLine", True)
+     .option("lineSep", "\n")
+     .option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False)
+     .option("path", path)
+     .saveAsTable(name))
+    return counts.sparkSession.table(name)
+
+
+def join_files(spark: SparkSession, parts: list[str], target: str, first: bytes = b"") -> None:
+    """Write one file: ``first``, then the bytes of the files ``parts`` in their order.
+
+    All are given as full URIs. One file has one writer, so a single task copies them; it does nothing else.
+    """
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, path = FileSystem.from_uri(target)
+        # Should the task run twice, the second copy takes the place of the first as a whole.
+        unfinished = f"{path}.{uuid.uuid4().hex}"
+        with files.open_output_stream(unfinished) as out:
+            out.write(first)
+            for part in parts:
+                with files.open_input_stream(FileSystem.from_uri(part)[1]) as source:
+                    shutil.copyfileobj(source, out, COPY_BYTES)
+        files.move(unfinished, path)
+        yield from batches
+
+    spark.range(1, numPartitions=1).mapInArrow(copy, "id bigint").collect()

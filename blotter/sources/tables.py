@@ -39,6 +39,19 @@ def plain_path(spark: SparkSession, path: str) -> str:
     return files.makeQualified(place).toUri().getPath()
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the name of its storage, by default the cluster's, as programs other than Spark need it."""
+    place, files = _storage(spark, path)
+    uri = files.makeQualified(place).toUri()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath()}"
+
+
+def part_files(spark: SparkSession, folder: str) -> list[str]:
+    """Full URIs of the part files in a folder that Spark wrote, in the order of their tasks."""
+    place, files = _storage(spark, f"{folder}/part-*")
+    return [f"{full_uri(spark, folder)}/{name}" for name in sorted(str(f.getPath().getName()) for f in files.globStatus(place) or [])]
+
+
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Leave the mark that Spark's own writers leave in a folder they have completed."""
     place, files = _storage(spark, f"{folder}/_SUCCESS")

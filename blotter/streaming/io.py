@@ -97,6 +97,26 @@ def start_upsert_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict |
     return writer.start()
 
 
+def start_count_sink(df: DataFrame, path: str, checkpoint: str, count: str, trigger: dict | None = None) -> StreamingQuery:
+    """Count equal rows over all micro-batches; each batch writes the totals so far under ``path/batch=<id>``.
+
+    The totals start from those of the batch before, so a batch that is run again
+    after a failure writes the same ones. Use it for few different rows.
+    """
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        totals = batch.groupBy(*batch.columns).agg(F.count(F.lit(1)).alias(count))
+        if batch_id:
+            before = batch.sparkSession.read.schema(totals.schema).parquet(f"{path}/batch={batch_id - 1}")
+            totals = totals.union(before).groupBy(*batch.columns).agg(F.sum(count).alias(count))
+        totals.coalesce(1).write.mode("append").parquet(f"{path}/batch={batch_id}")
+
+    return (df.writeStream.foreachBatch(write_batch)
+            .option("checkpointLocation", checkpoint)
+            .outputMode("update")
+            .trigger(**(trigger or {"availableNow": True}))
+            .start())
+
+
 def snapshot_dir(table: str) -> str:
     """Folder of the compacted snapshots of an upsert table."""
     return table.rstrip("/") + "_snapshots"

@@ -19,13 +19,12 @@ root, keyed by the source folder, unless ``out_dir`` is given.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from blotter.sources.tables import is_missing
-from blotter.operators.association import pair_incidents
 from blotter.operators.cleaning import clean_reports
 from blotter.operators.ranking import rank_district_categories
 from blotter.plans.context import state_dir
@@ -39,6 +38,7 @@ from blotter.streaming.io import (
     read_latest,
     report_line_stream,
     run,
+    start_count_sink,
     start_file_sink,
     start_upsert_sink,
     use_rocksdb_state,
@@ -52,8 +52,8 @@ TOTALS_SCHEMA = StructType([StructField(n, LongType()) for n in TOTALS])
 DISTRICT_CATEGORY_SCHEMA = StructType([CLEAN_SCHEMA["district"], CLEAN_SCHEMA["category"],
                                        StructField("n", LongType())])
 WEIGHT_SCHEMA = StructType([CLEAN_SCHEMA[k] for k in WEIGHT_KEYS] + [StructField("weight", LongType())])
-SET_SCHEMA = StructType([StructField("incident_id", LongType(), True),
-                         StructField("items", ArrayType(StringType()), True)])
+PAIR_SCHEMA = StructType([StructField("category_a", StringType()), StructField("category_b", StringType()),
+                          StructField("incidents", LongType())])
 WINDOW_SCHEMA = StructType([StructField("district", StringType()),
                             StructField("window_start", TimestampType()),
                             StructField("n", LongType())])
@@ -120,17 +120,32 @@ def incident_weight_updates(spark: SparkSession, source_dir: str, max_files: int
             .groupBy(*WEIGHT_KEYS).agg(F.count(F.lit(1)).alias("weight")))
 
 
-def category_set_updates(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
-    """Each incident's distinct categories, kept in the state store.
+def new_category_pairs(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
+    """(category_a, category_b) for every incident that a micro-batch completes the pair in.
 
-    The state per incident holds at most one entry per category, so it stays
-    small however many rows the incident has, and the aggregation runs in the
-    JVM. Each micro-batch emits the new sets of the incidents it touched.
+    The state store keeps each incident's categories with the times of the
+    batches that brought them, so a category that comes again completes nothing. A
+    batch that is repeated after a failure has its first time again.
     """
-    return (cleaned_offences(spark, source_dir, max_files)
+    seen = (cleaned_offences(spark, source_dir, max_files)
             .where(F.col("incident_id").isNotNull() & F.col("category").isNotNull())
-            .groupBy("incident_id")
-            .agg(F.array_sort(F.collect_set("category")).alias("items")))
+            .withColumn("at", F.current_timestamp())
+            .groupBy("incident_id").agg(F.collect_set(F.struct("category", "at")).alias("seen"))
+            .withColumn("now", F.current_timestamp()))
+
+    def categories(of_this_batch: bool) -> Column:
+        return F.transform(F.filter("seen", lambda c: (c["at"] == F.col("now")) == of_this_batch), lambda c: c["category"])
+
+    def pair(a: Column, b: Column) -> Column:
+        return F.struct(F.least(a, b).alias("category_a"), F.greatest(a, b).alias("category_b"))
+
+    def completed(a: Column) -> Column:
+        beside = F.filter("new", lambda b: b > a)
+        return F.transform(F.concat("old", beside), lambda b: pair(a, b))
+
+    parts = (seen.select(F.array_distinct(categories(False)).alias("old"), categories(True).alias("new"))
+             .select("old", F.array_except("new", "old").alias("new")))
+    return parts.select(F.inline(F.flatten(F.transform("new", completed))))
 
 
 def offence_events(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
@@ -309,18 +324,17 @@ def stream_incident_weights(spark: SparkSession, source_dir: str, out_dir: str |
 def start_category_pair_incidents(spark: SparkSession, source_dir: str, out_dir: str | None = None,
                                   max_files_per_trigger: int | None = None,
                                   trigger: dict | None = None) -> StreamingQuery:
-    """Keep each incident's category set in the state store; write changed sets per batch."""
+    """Keep each incident's categories in the state store; add the pairs that a batch completes to the counts."""
     use_rocksdb_state(spark)
-    table, checkpoint = _dirs(spark, "category_pair_incidents", source_dir, out_dir)
-    return start_upsert_sink(category_set_updates(spark, source_dir, max_files_per_trigger),
-                             table, checkpoint, trigger)
+    table, checkpoint = _dirs(spark, "category_pair_counts", source_dir, out_dir)
+    return start_count_sink(new_category_pairs(spark, source_dir, max_files_per_trigger), table, checkpoint, "incidents", trigger)
 
 
 def read_category_pair_incidents(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Pairs expanded from the newest category set of every incident, highest first."""
-    table = _dirs(spark, "category_pair_incidents", source_dir, out_dir)[0]
-    latest = read_latest(spark, table, ["incident_id"], ["items"], SET_SCHEMA)
-    return pair_incidents(latest).orderBy(F.desc("incidents"), "category_a", "category_b")
+    """The current count of every pair, highest first."""
+    table = _dirs(spark, "category_pair_counts", source_dir, out_dir)[0]
+    latest = read_latest(spark, table, *UPSERT_JOBS["category_pair_counts"], PAIR_SCHEMA)
+    return latest.orderBy(F.desc("incidents"), "category_a", "category_b")
 
 
 def stream_category_pair_incidents(spark: SparkSession, source_dir: str, out_dir: str | None = None,
@@ -426,7 +440,7 @@ UPSERT_JOBS = {
     "period_totals": ([], TOTALS),
     "top_categories_by_district": (["district", "category"], ["n"]),
     "incident_weights": (WEIGHT_KEYS, ["weight"]),
-    "category_pair_incidents": (["incident_id"], ["items"]),
+    "category_pair_counts": (["category_a", "category_b"], ["incidents"]),
     "hourly_district_windows": (["district", "window_start"], ["n"]),
 }
 

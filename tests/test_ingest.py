@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 import glob
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -135,7 +137,7 @@ def test_year_filter_prunes_partitions(spark, out_dir):
 
 def test_export_index_is_dense_in_offence_id_order(spark, out_dir):
     source = data_dir("odd")
-    export = ingest.export_reports_for_mapping(spark, source, out_dir).collect()
+    export = ingest.export_reports_for_mapping(spark, source, out_dir, single_file=False).collect()
     assert sorted(r.row_index for r in export) == list(range(len(export)))
     ordered = [r.offence_id for r in sorted(export, key=lambda r: r.row_index)]
     keys = [(o is not None, (o or "").encode("utf-8")) for o in ordered]
@@ -144,3 +146,15 @@ def test_export_index_is_dense_in_offence_id_order(spark, out_dir):
     written = [spark.read.option("header", True).option("multiLine", True).csv(part) for part in parts]
     assert all(part.columns[0] == "row_index" for part in written)
     assert [int(r.row_index) for part in written for r in part.select("row_index").collect()] == list(range(len(export)))
+
+
+def test_mapping_export_is_one_file_in_index_order(spark, out_dir):
+    source = data_dir("sf0.001")
+    rows = ingest.export_reports_for_mapping(spark, source, out_dir)
+    path, = glob.glob(f"{out_dir}/mapping_export/*/run-*/offences.csv")
+    with open(path, newline="") as file:
+        header, *lines = csv.reader(file)
+    assert header == rows.columns and [int(line[0]) for line in lines] == list(range(rows.count()))
+    assert len(glob.glob(f"{out_dir}/mapping_export/*/run-*/parts/part-*")) > 1
+    ids = {r.row_index: r.offence_id for r in rows.collect()}
+    assert all(line[13] == (ids[int(line[0])] or "") for line in lines)

@@ -34,12 +34,11 @@ def test_json_dashboard_appends(spark, out_dir):
         assert json.loads(fh.readline()) == {"n": 1, "s": "x"}
 
 
-def test_staged_table_replaces_earlier_counts(spark, out_dir):
-    first = spark.createDataFrame([("A ", 1)], "category string, n bigint")
-    second = spark.createDataFrame([("B,C", 2), (None, 0)], "category string, n bigint")
-    stage_counts(first, "staged_probe", f"{out_dir}/staged")
-    staged = stage_counts(second, "staged_probe", f"{out_dir}/staged_again")
-    assert sorted(map(tuple, staged.collect()), key=str) == [("B,C", 2), (None, 0)]
+def test_staged_counts_of_two_runs_stay_apart(spark, out_dir):
+    first = stage_counts(spark.createDataFrame([("A ", 1)], "category string, n bigint"), "staged_probe", f"{out_dir}/staged")
+    second = stage_counts(spark.createDataFrame([("B,C", 2), (None, 0)], "category string, n bigint"), "staged_probe", f"{out_dir}/again")
+    assert sorted(map(tuple, second.collect()), key=str) == [("B,C", 2), (None, 0)]
+    assert [tuple(r) for r in first.collect()] == [("A ", 1)]
 
 
 def test_export_files_read_with_declared_schema(spark, out_dir):

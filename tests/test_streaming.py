@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators import association, forecast, headlines, ranking, summaries
 from blotter.operators.cleaning import clean_reports
+from blotter.schema import RAW_SCHEMA
 from blotter.sources.csv_lines import ingest_lines
 from blotter.streaming import jobs
 from tests.conftest import data_dir
@@ -69,6 +70,7 @@ def results(spark, arriving):
     deliver_rest(staging, live)
     # Second run resumes from the checkpoints and sees only the new files.
     got = {name: getattr(jobs, name)(spark, live, out, max_files_per_trigger=1) for name in names}
+    got["quarantine"] = jobs.read_stream_quarantine(spark, live, out)
     raw = spark.read.parquet(os.path.join(live, "offence_reports.parquet"))
     lines = spark.read.parquet(os.path.join(live, "report_lines.parquet"))
     return got, clean_reports(raw), lines
@@ -115,6 +117,8 @@ def test_ingest_stream_equals_batch(spark, results):
     got, _, lines = results
     cleaned, bad = ingest_lines(lines)
     same_rows(got["stream_ingest_report_csv"], cleaned)
+    assert bad.count() > 0
+    same_rows(got["quarantine"], bad)
 
 
 def test_late_cutoff_drops_only_late_rows(spark, arriving):
@@ -187,3 +191,24 @@ def test_compaction_keeps_results_and_skips_folded_batches(spark, arriving):
     assert f"(batch#" in plan and f"> {upto})" in plan
     assert jobs.compact(spark, "daily_district_counts", live, out) == upto
     same_rows(jobs.read_daily_district_counts(spark, live, out), want)
+
+
+def test_pair_counts_after_repeated_rows_and_a_repeated_batch(spark, out_dir):
+    # Rows made up for the test: (incident, category) in four deliveries.
+    deliveries = [[(1, "A"), (1, "B"), (2, "B"), (2, "B")], [(1, "B"), (2, "A"), (None, "A"), (3, None)], [(1, "C"), (1, "D"), (3, "A")], [(1, "A")]]
+    folder = f"{out_dir}/offence_reports.parquet"
+    read = lambda: {(r.category_a, r.category_b): r.incidents for r in jobs.read_category_pair_incidents(spark, out_dir, out_dir).collect()}
+    want = [{"AB": 1}, {"AB": 2}, {"AB": 2, "AC": 1, "AD": 1, "BC": 1, "BD": 1, "CD": 1}]
+    for rows, pairs in zip(deliveries, [*want, want[-1]]):
+        (spark.createDataFrame(rows, "incident_num bigint, category string")
+         .select("*", *[F.lit(None).cast("string").alias(f.name) for f in RAW_SCHEMA if f.name not in ("incident_num", "category")])
+         .coalesce(1).write.mode("append").parquet(folder))
+        jobs.stream_category_pair_incidents(spark, out_dir, out_dir)
+        assert read() == {tuple(pair): n for pair, n in pairs.items()}
+    assert jobs.compact(spark, "category_pair_counts", out_dir, out_dir) == 3
+    root = os.path.dirname(next(os.path.dirname(path) for path, _, _ in os.walk(out_dir) if path.endswith("/checkpoint/commits")))
+    for name in ("3", ".3.crc"):  # As if the application had ended before the last batch was marked as done.
+        if os.path.exists(f"{root}/checkpoint/commits/{name}"):
+            os.remove(f"{root}/checkpoint/commits/{name}")
+    jobs.stream_category_pair_incidents(spark, out_dir, out_dir)
+    assert read() == {tuple(pair): n for pair, n in want[-1].items()}

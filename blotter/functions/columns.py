@@ -80,3 +80,8 @@ def pearson(x: Column | str, y: Column | str) -> Column:
 def truncate_prediction(prediction: Column | str) -> Column:
     """A model prediction truncated toward zero, with no clamping."""
     return _col(prediction).cast("bigint")
+
+
+def on_map(x: str = "x", y: str = "y") -> Column:
+    """Whether longitude and latitude name a place on the map; false where one is missing."""
+    return F.coalesce(F.col(x).between(-180, 180) & (F.col(y) > -90) & (F.col(y) < 90), F.lit(False))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from blotter.operators import merging, quality
 from blotter.operators.cleaning import clean_for_export, clean_reports
 from blotter.operators.indexing import with_row_index
+from blotter.operators.repair import repair_reports
 from blotter.plans.common import cleaned_reports, raw_reports
 from blotter.plans.context import new_output
 from blotter.plans.offence_table import store_offences
@@ -108,6 +109,12 @@ def harmonise_spellings(spark: SparkSession, source_dir: str, out_dir: str | Non
     return variants
 
 
+def repair_offence_reports(spark: SparkSession, source_dir: str, out_dir: str | None = None,
+                           stored_table: str | None = None) -> DataFrame:
+    """Fill missing values from what other rows say and make the result the stored offence table."""
+    return spark.table(store_offences(repair_reports(cleaned_reports(spark, source_dir, stored_table)), source_dir, out_dir))
+
+
 def export_reports_for_mapping(spark: SparkSession, source_dir: str, out_dir: str | None = None,
                                single_file: bool = True) -> DataFrame:
     """Second cleaning for the mapping tool, every row exported with a running index.
@@ -244,6 +251,39 @@ FROM counts WHERE key <> '' QUALIFY count(*) OVER (PARTITION BY column_name, key
 """
 
 
+def _commonest_sql(link: str, value: str) -> str:
+    return (f"(SELECT {link} AS link, first(v ORDER BY n DESC, v) AS v FROM (SELECT {link}, {value} AS v, count(*) AS n FROM rows "
+            f"WHERE {link} IS NOT NULL AND {value} IS NOT NULL GROUP BY ALL) GROUP BY {link})")
+
+
+REPAIR_OFFENCE_REPORTS_SQL = CLEANED_REPORTS_SQL + f"""
+, rows AS (SELECT *, CASE WHEN x BETWEEN -180 AND 180 AND y > -90 AND y < 90 THEN {{'x': x, 'y': y}} END AS point FROM cleaned)
+, known AS (
+  SELECT r.*, coalesce(r.category, c.v) AS category_, coalesce(r.district, d.v, da.v) AS district_, coalesce(r.address, a.v) AS address_,
+         coalesce(r.point, p.v, pa.v) AS point_, coalesce(r.incident_date, t.v) AS date_
+  FROM rows r LEFT JOIN {_commonest_sql("description", "category")} c ON c.link = r.description
+  LEFT JOIN {_commonest_sql("incident_id", "district")} d ON d.link = r.incident_id
+  LEFT JOIN {_commonest_sql("address", "district")} da ON da.link = r.address
+  LEFT JOIN {_commonest_sql("incident_id", "address")} a ON a.link = r.incident_id
+  LEFT JOIN {_commonest_sql("incident_id", "point")} p ON p.link = r.incident_id
+  LEFT JOIN {_commonest_sql("address", "point")} pa ON pa.link = r.address
+  LEFT JOIN {_commonest_sql("incident_id", "incident_date")} t ON t.link = r.incident_id
+)
+SELECT incident_id, category_ AS category, description, day_of_week, date_ AS incident_date, time_of_day, hour, district_ AS district,
+       resolution, address_ AS address, CASE WHEN point IS NULL AND point_ IS NOT NULL THEN point_.x ELSE x END AS x,
+       CASE WHEN point IS NULL AND point_ IS NOT NULL THEN point_.y ELSE y END AS y, location, offence_id,
+       CAST(CASE WHEN incident_date IS NULL AND date_ IS NOT NULL THEN month(date_) ELSE month END AS INTEGER) AS month,
+       CAST(CASE WHEN incident_date IS NULL AND date_ IS NOT NULL THEN day(date_) ELSE day END AS INTEGER) AS day,
+       CAST(CASE WHEN incident_date IS NULL AND date_ IS NOT NULL THEN year(date_) ELSE year END AS INTEGER) AS year,
+       list_filter([CASE WHEN category IS NULL AND category_ IS NOT NULL THEN 'category' END,
+                    CASE WHEN district IS NULL AND district_ IS NOT NULL THEN 'district' END,
+                    CASE WHEN address IS NULL AND address_ IS NOT NULL THEN 'address' END,
+                    CASE WHEN point IS NULL AND point_ IS NOT NULL THEN 'point' END,
+                    CASE WHEN incident_date IS NULL AND date_ IS NOT NULL THEN 'incident_date' END], lambda c: c IS NOT NULL) AS filled
+FROM known
+"""
+
+
 def _quality_row(name: str, unparsable: str = "false") -> str:
     missing = f"{name} IS NULL" if name == "incident_num" else f"({name} IS NULL OR {name} = '')"
     return (f"SELECT '{name}' AS column_name, CAST(count_if({missing}) AS BIGINT) AS missing, "

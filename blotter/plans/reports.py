@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.operators import headlines, ranking, repeats, summaries
+from blotter.operators import headlines, hot_spots, outcomes, ranking, repeats, summaries
 from blotter.plans.common import cleaned_reports, csv_report, json_dashboard, offence_classes
 from blotter.operators.forecast import daily_district_counts
 from blotter.plans.context import new_output, state_dir
 from blotter.plans.ingest import CLEANED_REPORTS_SQL
-from blotter.sources import stage_counts
+from blotter.sources import read_table, stage_counts
 
 # Reporting period of the dashboard: the year, its month, and the first day of the "week".
 PERIOD = (2016, 11, 3)
@@ -181,6 +181,21 @@ def district_year_trend(spark: SparkSession, source_dir: str, stored_table: str
     return summaries.district_year_trend(cleaned_reports(spark, source_dir, stored_table))
 
 
+def open_case_backlog(spark: SparkSession, source_dir: str, stored_table: str | None = None) -> DataFrame:
+    """Offences that each district had open at the end of every month."""
+    return outcomes.open_case_backlog(cleaned_reports(spark, source_dir, stored_table), read_table(spark, source_dir, "resolution_updates"))
+
+
+def resolution_time_curves(spark: SparkSession, source_dir: str, stored_table: str | None = None) -> DataFrame:
+    """Share of each category's offences that are still unresolved after so many days."""
+    return outcomes.resolution_time_curves(cleaned_reports(spark, source_dir, stored_table), read_table(spark, source_dir, "resolution_updates"))
+
+
+def hot_spot_areas(spark: SparkSession, source_dir: str, stored_table: str | None = None) -> DataFrame:
+    """Areas in which offences concentrate, for the map and patrol planning."""
+    return hot_spots.hot_spot_areas(cleaned_reports(spark, source_dir, stored_table))
+
+
 def incident_size_profile(spark: SparkSession, source_dir: str, stored_table: str | None = None) -> DataFrame:
     """How many incidents have one, two or more offences, per district and year."""
     return summaries.incident_size_profile(cleaned_reports(spark, source_dir, stored_table))
@@ -481,3 +496,40 @@ SELECT category, count(DISTINCT p.incident_id) AS incidents, count(DISTINCT f.in
        count(DISTINCT f.incident_id) / count(DISTINCT p.incident_id) * 100 AS pct
 FROM placed p LEFT JOIN followed f USING (category, incident_id) GROUP BY category
 """
+
+_USABLE_UPDATES_SQL = """
+, offences AS (SELECT DISTINCT offence_id, category, district, incident_date FROM cleaned WHERE incident_date IS NOT NULL)
+, updates AS (SELECT pd_id, CAST(recorded_at AS DATE) AS recorded, recorded_at, update_id, resolution FROM resolution_updates
+              WHERE pd_id IS NOT NULL AND recorded_at IS NOT NULL AND resolution <> '')
+"""
+
+OPEN_CASE_BACKLOG_SQL = CLEANED_REPORTS_SQL + _USABLE_UPDATES_SQL + """
+, dated AS (SELECT * FROM offences WHERE district IS NOT NULL)
+, months AS (SELECT last_day(CAST(unnest(generate_series(date_trunc('month', min(incident_date)), date_trunc('month', max(incident_date)),
+                                                         INTERVAL 1 MONTH)) AS DATE)) AS month_end FROM dated)
+, spells AS (
+  SELECT district, incident_date, greatest(incident_date, recorded) AS begins, resolution = 'NONE' AS is_open,
+         lead(greatest(incident_date, recorded)) OVER (PARTITION BY offence_id ORDER BY recorded_at NULLS FIRST, update_id) AS ends
+  FROM (SELECT offence_id, district, incident_date, recorded, recorded_at, update_id, resolution FROM dated JOIN updates ON pd_id = offence_id
+        UNION ALL SELECT offence_id, district, incident_date, incident_date, NULL, NULL, 'NONE' FROM dated)
+)
+SELECT d.district, month_end,
+       (SELECT count(*) FROM dated o WHERE o.district = d.district AND last_day(o.incident_date) = month_end) AS reported,
+       (SELECT count(*) FROM spells s WHERE s.district = d.district AND is_open AND begins <= month_end
+                                        AND (ends IS NULL OR ends > month_end)) AS open
+FROM (SELECT DISTINCT district FROM dated) d, months
+"""
+
+RESOLUTION_TIME_CURVES_SQL = CLEANED_REPORTS_SQL + _USABLE_UPDATES_SQL + """
+, solved AS (SELECT pd_id, min(recorded) AS solved FROM updates WHERE resolution <> 'NONE' GROUP BY pd_id)
+, days AS (
+  SELECT category, solved IS NOT NULL AS done,
+         greatest(0, coalesce(solved, (SELECT CAST(max(recorded_at) AS DATE) FROM resolution_updates)) - incident_date) AS days
+  FROM offences LEFT JOIN solved ON pd_id = offence_id WHERE category IS NOT NULL
+)
+, by_day AS (SELECT category, days, count(*) AS n, count_if(done) AS resolved FROM days GROUP BY category, days)
+, risk AS (SELECT *, sum(n) OVER (PARTITION BY category ORDER BY days DESC) AS at_risk FROM by_day)
+SELECT category, CAST(days AS INTEGER) AS days, CAST(at_risk AS BIGINT) AS at_risk, CAST(resolved AS BIGINT) AS resolved,
+       product(1 - resolved / at_risk) OVER (PARTITION BY category ORDER BY days) AS open_share
+FROM risk WHERE resolved > 0
+"""

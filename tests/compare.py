@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("offence_reports", "offence_classes", "report_lines", "forecast_requests")
+TABLES = ("offence_reports", "offence_classes", "report_lines", "forecast_requests", "resolution_updates")
 
 _SPARK_TO_DUCK = {
     "bigint": "BIGINT",

@@ -24,8 +24,8 @@ PARTS = 4096
 
 
 def _source_targets(sizes: DataFrame, weights: tuple[int, ...], max_epochs: int) -> DataFrame:
-    """``target`` for each row of ``part_of``, ``source_size``."""
-    ranked = checkpoint(with_row_index(sizes, "part_of", "rank").withColumn(
+    """``target`` for each row of ``_mix_part_of``, ``source_size``."""
+    ranked = checkpoint(with_row_index(sizes, "_mix_part_of", "rank").withColumn(
         "weight", F.element_at(F.array(*map(F.lit, weights)), (F.col("rank") % len(weights) + 1).cast("int")))
         .withColumn("cap", max_epochs * F.col("source_size")))
     total = ranked.agg(F.sum("source_size")).first()[0] or 0
@@ -38,7 +38,7 @@ def _source_targets(sizes: DataFrame, weights: tuple[int, ...], max_epochs: int)
         if n == clamped or not weight:
             break
         clamped, level = n, (total - used) / weight
-    return ranked.select("part_of", "source_size", F.least(F.col("cap").cast("double"), level * F.col("weight")).alias("target"))
+    return ranked.select("_mix_part_of", "source_size", F.least(F.col("cap").cast("double"), level * F.col("weight")).alias("target"))
 
 
 def mix_sources(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str = "source",
@@ -57,23 +57,23 @@ def mix_sources(docs: DataFrame, id: str = "doc_id", text: str = "text", source:
     are rows of their own. Input columns with an added column's name are replaced.
     """
     sized = (docs.withColumn("size", F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint"))
-             .withColumn("part_of", F.coalesce(F.concat(F.lit("0"), F.col(source).cast("string")), F.lit("1")))
-             .withColumn("draw", F.xxhash64(F.lit(seed), id, text))
-             .withColumn("part", F.pmod("draw", F.lit(PARTS)).cast("int")))
-    parts = checkpoint(sized.groupBy("part_of", "part").agg(F.sum("size").alias("part_size")))
-    targets = _source_targets(parts.groupBy("part_of").agg(F.sum("part_size").alias("source_size")), weights, max_epochs)
-    earlier = Window.partitionBy("part_of").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    begun = (parts.withColumn("before", F.coalesce(F.sum("part_size").over(earlier), F.lit(0)))
-             .join(targets, "part_of")
-             .withColumn("epochs", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))
-             .withColumn("rest", F.floor("target") - F.col("epochs") * F.col("source_size"))
-             .select("part_of", "part", "before", "epochs", "rest", "source_size", "target"))
-    inside = (Window.partitionBy("part_of", "part").orderBy("draw", id, "size")
+             .withColumn("_mix_part_of", F.coalesce(F.concat(F.lit("0"), F.col(source).cast("string")), F.lit("1")))
+             .withColumn("_mix_draw", F.xxhash64(F.lit(seed), id, text))
+             .withColumn("_mix_part", F.pmod("_mix_draw", F.lit(PARTS)).cast("int")))
+    parts = checkpoint(sized.groupBy("_mix_part_of", "_mix_part").agg(F.sum("size").alias("_mix_part_size")))
+    targets = _source_targets(parts.groupBy("_mix_part_of").agg(F.sum("_mix_part_size").alias("source_size")), weights, max_epochs)
+    earlier = Window.partitionBy("_mix_part_of").orderBy("_mix_part").rowsBetween(Window.unboundedPreceding, -1)
+    begun = (parts.withColumn("_mix_before", F.coalesce(F.sum("_mix_part_size").over(earlier), F.lit(0)))
+             .join(targets, "_mix_part_of")
+             .withColumn("_mix_epochs", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))
+             .withColumn("_mix_rest", F.floor("target") - F.col("_mix_epochs") * F.col("source_size"))
+             .select("_mix_part_of", "_mix_part", "_mix_before", "_mix_epochs", "_mix_rest", "source_size", "target"))
+    inside = (Window.partitionBy("_mix_part_of", "_mix_part").orderBy("_mix_draw", id, "size")
               .rowsBetween(Window.unboundedPreceding, -1))
     added = ("size", "source_size", "target", "taken")
     kept = [c for c in docs.columns if c.lower() not in added]
-    return (sized.select(*kept, "size", "part_of", "part", "draw").join(begun, ["part_of", "part"])
-            .withColumn("before", F.col("before") + F.coalesce(F.sum("size").over(inside), F.lit(0)))
-            .withColumn("taken", F.col("epochs") * F.col("size")
-                        + F.greatest(F.lit(0), F.least(F.col("size"), F.col("rest") - F.col("before"))))
+    return (sized.select(*kept, "size", "_mix_part_of", "_mix_part", "_mix_draw").join(begun, ["_mix_part_of", "_mix_part"])
+            .withColumn("_mix_before", F.col("_mix_before") + F.coalesce(F.sum("size").over(inside), F.lit(0)))
+            .withColumn("taken", F.col("_mix_epochs") * F.col("size")
+                        + F.greatest(F.lit(0), F.least(F.col("size"), F.col("_mix_rest") - F.col("_mix_before"))))
             .select(*kept, *added))

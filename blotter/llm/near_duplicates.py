@@ -29,9 +29,9 @@ BANDS = 32
 ROWS = 4
 #: Similarity 0.75 as a fraction, so that the comparison is exact.
 SIMILAR = (3, 4)
-#: Pairs whose signatures agree on fewer coordinates are not compared in full:
-#: for a similarity of 0.75 that is more than four standard deviations low.
-LEAST_AGREEMENT = 0.58
+#: Pairs whose signatures agree on fewer coordinates are not compared in full. One in a hundred million pairs
+#: of similarity 0.75 does, some hundred times fewer than the bands miss.
+LEAST_AGREEMENT = 0.5
 CELL_BYTES = 4 << 20
 SIGNING_BYTES = 1 << 20
 

@@ -77,10 +77,12 @@ def fit_ranking(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: st
                 sample_rows: int = SAMPLE_ROWS, seed: int = 5) -> Ranking:
     """Fit on at most ``sample_rows`` of the documents that ``labels`` marks 1 (better) or 0.
 
-    Which rows are taken depends on a hash of their ids alone. Rows without a
+    Which rows are taken depends on a hash of their ids alone. The score that parts
+    better from poor documents comes from all labelled ones. Rows without a
     label are left out; if either label is missing, every document scores alike.
     """
-    few = (labels.where(F.col(label).isin(0, 1)).select(F.col(id).alias("key"), F.col(label).alias("label"))
+    marks = labels.where(F.col(label).isin(0, 1)).select(F.col(id).alias("key"), F.col(label).alias("label"))
+    few = (marks
            .orderBy(F.xxhash64("key"), "key", "label").limit(sample_rows))
     rows = docs.select(F.col(id).alias("key"), text).join(F.broadcast(few), "key")
     features, labels = _collect_features(rows, text, F.col("label"))
@@ -100,7 +102,19 @@ def fit_ranking(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: st
         miss = 1 / (1 + np.exp(np.clip(difference @ weights, -30, 30)))
         speed = 0.9 * speed + (miss @ difference) / len(miss) - 1e-3 * weights
         weights += 0.05 * speed
-    return Ranking(mean, scale, weights, float(np.quantile(x @ weights, len(poor) / len(labels))))
+    found = Ranking(mean, scale, weights, 0.0)
+    # The cut leaves as many of all labelled documents below it as the labels call poor.
+    share = marks.agg(F.avg(1 - F.col("label"))).first()[0]
+    shared = docs.sparkSession.sparkContext.broadcast(found)
+    scored = with_arrow_columns(docs.select(F.col(id).alias("key"), F.col(text).alias("text")), "raw double",
+                                lambda batch: [pa.array(_raw_scores(text_column(batch, "text"), shared.value))], drop=("text",))
+    cut = scored.join(marks.select("key").distinct(), "key").agg(F.percentile_approx("raw", F.lit(share), F.lit(100_000))).first()[0]
+    return found._replace(cut=cut)
+
+
+def _raw_scores(texts: pa.Array, ranking: Ranking) -> np.ndarray:
+    """Scores before they are set off against the cut."""
+    return ((writing_features(texts) - ranking.mean) / ranking.scale).clip(-8, 8) @ ranking.weights
 
 
 def rank_quality(docs: DataFrame, ranking: Ranking, text: str = "text") -> DataFrame:
@@ -113,7 +127,7 @@ def rank_quality(docs: DataFrame, ranking: Ranking, text: str = "text") -> DataF
 
     def score(batch):
         r = shared.value
-        raw = ((writing_features(text_column(batch, text)) - r.mean) / r.scale).clip(-8, 8) @ r.weights
+        raw = _raw_scores(text_column(batch, text), r)
         return [pa.array(1 / (1 + np.exp(np.clip(r.cut - raw, -30, 30) - np.log(CUT / (1 - CUT)))))]
 
     return with_arrow_columns(docs, "score double", score).withColumn("predicted", (F.col("score") >= CUT).cast("int"))

@@ -27,19 +27,22 @@ class Charset(NamedTuple):
     name: str
     pattern: str
     bits: float
+    #: What a candidate must hold. Patterns do not look for it ahead, or every start would read on to the end of a long line.
+    holds: str = ""
 
 
 WINDOW = 24
 #: About nine in ten random strings or more reach their class's limit; of 24 capitals alone, six in ten do. Shorter runs
 #: of letters are left out: long words are as varied as random letters. Numbers with an exponent have one letter only.
+#: Longer runs of small hex digits are keys in any case, and classes with more digits leave hex digits alone.
 #: An equals sign before a run gives it a name, and after it is padding; a run with a value behind it is the name.
 CHARSETS = (
-    Charset("mixed", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[^A-Z\s]*[A-Z])(?=[^a-z\s]*[a-z])"
-                     r"[A-Za-z0-9+/_-]{16,}(?!=*[A-Za-z0-9+/_-])={0,2}", 3.9),
+    Charset("mixed", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?!=*[A-Za-z0-9+/_-])={0,2}", 3.9,
+            "^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])"),
     Charset("upper_hex", r"(?<![A-Za-z0-9])(?=[A-F]*[0-9])(?=[0-9]*[A-F][0-9]*[A-F])[0-9A-F]{16,}(?![A-Za-z0-9])", 2.9),
-    Charset("lower_hex", r"(?<![A-Za-z0-9])(?=[a-f]*[0-9])(?=[0-9]*[a-f][0-9]*[a-f])[0-9a-f]{16,}(?![A-Za-z0-9])", 2.9),
-    Charset("upper_digits", r"(?<![A-Za-z0-9])(?=[A-Z]*[0-9])(?=[0-9]*[A-Z][0-9]*[A-Z])[0-9A-Z]{16,}(?!=*[A-Za-z0-9])={0,6}", 3.7),
-    Charset("lower_digits", r"(?<![A-Za-z0-9])(?=[a-z]*[0-9])(?=[0-9]*[a-z][0-9]*[a-z])[0-9a-z]{16,}(?!=*[A-Za-z0-9])", 3.7),
+    Charset("lower_hex", r"(?<![A-Za-z0-9])(?=[a-f]*[0-9])(?=[0-9]*[a-f][0-9]*[a-f])[0-9a-f]{16,23}(?![A-Za-z0-9])", 2.9),
+    Charset("upper_digits", r"(?<![A-Za-z0-9])(?![0-9A-F]++(?![A-Za-z0-9]))(?=[A-Z]*[0-9])(?=[0-9]*[A-Z][0-9]*[A-Z])[0-9A-Z]{16,}(?!=*[A-Za-z0-9])={0,6}", 3.7),
+    Charset("lower_digits", r"(?<![A-Za-z0-9])(?![0-9a-f]++(?![A-Za-z0-9]))(?=[a-z]*[0-9])(?=[0-9]*[a-z][0-9]*[a-z])[0-9a-z]{16,}(?!=*[A-Za-z0-9])", 3.7),
     Charset("letters", r"(?<![A-Za-z0-9])(?=[A-Za-z][a-z]*[A-Z])(?=[A-Z]*[a-z])[A-Za-z]{20,}(?!=*[A-Za-z0-9])={0,2}", 4.0),
     Charset("one_case", r"(?<![A-Za-z0-9])(?:[A-Z]?[a-z]{31,}|[A-Z]{24,})(?!=*[A-Za-z0-9])", 3.8),
 )
@@ -122,8 +125,8 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
 
     def random(charset: Charset) -> Column:
         """Candidates of the class that are random and not on the allow-list."""
-        return F.filter(_spans(body, charset.pattern, "entropy", 3), lambda s: ~F.regexp_like(s["value"], F.lit(ALLOWED))
-                        & (_peak_entropy(s["value"]) >= charset.bits))
+        return F.filter(_spans(body, charset.pattern, "entropy", 3), lambda s: F.regexp_like(s["value"], F.lit(charset.holds))
+                        & ~F.regexp_like(s["value"], F.lit(ALLOWED)) & (_peak_entropy(s["value"]) >= charset.bits))
 
     def apart(spans: Column, others: Column) -> Column:
         return F.filter(spans, lambda s: ~F.exists(others, lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"])))

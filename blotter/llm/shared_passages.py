@@ -216,6 +216,9 @@ def remove_shared_passages(docs: DataFrame, id: str = "doc_id", text: str = "tex
     take nothing from each other. Input columns with an added column's name are replaced.
     """
     given = docs.select(F.col(id).cast("bigint").alias("id"), F.col(text).alias("text")).where("id is not null")
+    if not given.groupBy("id").count().where("count > 1").isEmpty():
+        # What is found goes back by id and text, so a repeated row has to have sent its runs from one place.
+        given = given.distinct()
     ranges = int((given.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES) + 1
     found = (given.mapInArrow(lambda batches: _send(batches, ranges, window), SENT)
              .groupBy("range").applyInArrow(lambda blocks: _meet(blocks, ranges), BLOCKS)

@@ -26,11 +26,15 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.sources.tables import full_uri
+
 #: Smaller payloads are stored again rather than referred to.
 LEAST_REVISIT_BYTES = 1000
 BLOCK_ENTRIES = 3000
 #: Records of one file are read by several tasks, each a stretch of this size.
 READ_BYTES = 64 << 20
+#: Payloads that a task returns at once.
+BATCH_BYTES = 32 << 20
 
 CAPTURE = "key string, url string, page_id bigint, file string, offset bigint, length bigint"
 RECORD = "page_id bigint, record_type string, refers_to bigint, payload_bytes bigint, payload_digest string, payload binary"
@@ -143,6 +147,7 @@ def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
     time of capture.
     """
     spark = pages.sparkSession
+    folder = full_uri(spark, folder)
     files, root = _open(folder)
     files.create_dir(root, recursive=True)
     payload = F.coalesce(F.col(html), F.lit(""))
@@ -198,6 +203,7 @@ def find_captures(urls: DataFrame, folder: str, url: str = "url") -> DataFrame:
     The first keys of the index's shards, one for each task that wrote it, are
     held in memory; each shard's own directory is read where its keys are looked up.
     """
+    folder = full_uri(urls.sparkSession, folder)
     shards = sorted((r.first_key, r.file) for r in urls.sparkSession.read.parquet(f"{folder}/shards").collect())
     firsts = [s[0] for s in shards]
 
@@ -214,20 +220,26 @@ def find_captures(urls: DataFrame, folder: str, url: str = "url") -> DataFrame:
 
 def read_captures(captures: DataFrame, folder: str) -> DataFrame:
     """The archived record of each capture; a response's size and digest are taken from the payload read."""
+    folder = full_uri(captures.sparkSession, folder)
+    schema = pa.schema([("page_id", pa.int64()), ("record_type", pa.string()), ("refers_to", pa.int64()),
+                        ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary())])
+
     def read(batches):
         files, root = _open(folder)
         name, source = None, None
         for batch in batches:
-            records = []
+            records, held = [], 0
             for capture in batch.to_pylist():
                 if capture["file"] != name:
                     name = capture["file"]
                     source = files.open_input_file(f"{root}/{name}")
                 source.seek(capture["offset"])
                 records.append(_read_record(source.read(capture["length"])))
-            yield pa.RecordBatch.from_pylist(records, pa.schema([
-                ("page_id", pa.int64()), ("record_type", pa.string()), ("refers_to", pa.int64()),
-                ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary())]))
+                held += len(records[-1]["payload"] or b"")
+                if held >= BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(records, schema)
+                    records, held = [], 0
+            yield pa.RecordBatch.from_pylist(records, schema)
 
     stretch = F.floor(F.col("offset") / READ_BYTES)
     return (captures.select("file", "offset", "length").repartition("file", stretch).sortWithinPartitions("file", "offset")

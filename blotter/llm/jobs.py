@@ -21,6 +21,7 @@ from blotter.llm.token_counts import count_tokens
 from blotter.llm.toxicity import ToxicWords, fit_toxicity, score_toxicity
 from blotter.llm.web_archive import find_captures, read_captures, write_archive
 from blotter.plans.context import state_dir
+from blotter.sources.lineage import checkpoint
 from blotter.sources.tables import read_table
 
 
@@ -122,5 +123,7 @@ def fill_in_middle_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def similar_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
     """SimHash of each document and the group of fingerprints that it belongs to."""
-    return group_fingerprints(with_fingerprints(_texts(spark, source_dir)).drop("text")).select(
+    # Stored, so that the texts are read once.
+    prints = checkpoint(with_fingerprints(_texts(spark, source_dir)).drop("text"))
+    return group_fingerprints(prints).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

@@ -8,7 +8,8 @@ and the shingle's offset in it say where the window would begin and end; places
 outside the text go, and the rest are compared word by word.
 
 Benchmark items are a stated query set: they are handled in blocks of bounded
-size, and each block goes once over all documents.
+size, and each block goes once over all documents. What a block finds is stored
+by itself, for the few texts that have any, and the last block's pass adds it up.
 """
 
 from __future__ import annotations
@@ -24,10 +25,11 @@ from blotter.llm.frames import text_column, with_arrow_columns
 from blotter.llm.words import (
     ALPHANUMERIC, LOWER_VALUES, Texts, covered, find_words, hash_ngrams, text_of_word, text_slices,
 )
+from blotter.sources.lineage import checkpoint
 
 WINDOW = 13
 SHINGLE = 4
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 8 << 20
 PAIRS_AT_ONCE = 1 << 20
 
 FOUND = "n_words bigint, n_hit bigint, hit_spans array<int>, found_items array<string>"
@@ -163,7 +165,7 @@ def _spans(hit: np.ndarray, first: int, last: int) -> list[int]:
 
 
 def _mark(docs: DataFrame, text: str, windows: Windows) -> DataFrame:
-    """``docs`` with what this block of windows adds to the places and items found so far."""
+    """``docs`` with the places and items that this block of windows finds, and those found before if there are any."""
     shared = docs.sparkSession.sparkContext.broadcast(windows)
     before = "hit_spans" in docs.columns and "found_items" in docs.columns
 
@@ -179,7 +181,7 @@ def _mark(docs: DataFrame, text: str, windows: Windows) -> DataFrame:
             rows = len(bounds) - 1
             if before:
                 for i in range(rows):
-                    old = old_spans[texts.first + i]
+                    old = old_spans[texts.first + i] or []
                     for a, b in zip(old[::2], old[1::2]):
                         hit[bounds[i] + a:bounds[i] + b] = True
             here = _items_of(shared.value, np.searchsorted(bounds, begin, "right") - 1, window, rows)
@@ -187,7 +189,7 @@ def _mark(docs: DataFrame, text: str, windows: Windows) -> DataFrame:
             n_words.append(np.diff(bounds))
             n_hit.append(total[bounds[1:]] - total[bounds[:-1]])
             spans += [_spans(hit, bounds[i], bounds[i + 1]) if n_hit[-1][i] else [] for i in range(rows)]
-            items += [sorted({x for x in here[i] if x is not None} | set(old_items[texts.first + i] if before else ()))
+            items += [sorted({x for x in here[i] if x is not None} | set(before and old_items[texts.first + i] or ()))
                       for i in range(rows)]
         empty = [np.zeros(0, np.int64)]
         return [pa.array(np.concatenate(n_words or empty)), pa.array(np.concatenate(n_hit or empty)),
@@ -196,6 +198,17 @@ def _mark(docs: DataFrame, text: str, windows: Windows) -> DataFrame:
     return with_arrow_columns(docs, FOUND, compute)
 
 
+def _add_up(docs: DataFrame, text: str, parts: list[DataFrame]) -> DataFrame:
+    """``docs`` with the places and items that ``parts`` hold for their texts, or null."""
+    found = parts[0]
+    for part in parts[1:]:
+        found = found.union(part)
+    found = found.groupBy("text_key", "text_check").agg(
+        F.flatten(F.collect_list("hit_spans")).alias("hit_spans"), F.flatten(F.collect_list("found_items")).alias("found_items"))
+    same = (F.xxhash64(docs[text]) == found["text_key"]) & (F.hash(docs[text]) == found["text_check"])
+    return docs.join(found, same, "left").drop(found["text_key"], found["text_check"])
+
+
 def find_contamination(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id",
                        item_text: str = "text", window: int = WINDOW) -> DataFrame:
     """``docs`` with the benchmark passages found in each document.
@@ -217,9 +230,15 @@ def find_contamination(docs: DataFrame, items: DataFrame, text: str = "text", it
     source = items.select(F.col(item_id).cast("string").alias("name"), F.col(item_text).alias("text"))
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = int(size // BLOCK_BYTES) + 1
-    out = start
+    parts = []
     for block in range(blocks):
         part = source.where(F.pmod(F.xxhash64("name", "text"), F.lit(blocks)) == block).toArrow().combine_chunks()
         texts = part["text"].chunk(0) if part["text"].num_chunks else pa.array([], pa.string())
-        out = _mark(out, text, _index(start, text, _item_windows(texts, part["name"].to_pylist(), window)))
+        windows = _index(start, text, _item_windows(texts, part["name"].to_pylist(), window))
+        if block < blocks - 1:
+            found = _mark(start.select(F.col(text).alias("text")), "text", windows).where("n_hit > 0")
+            parts.append(checkpoint(
+                found.select(F.xxhash64("text").alias("text_key"), F.hash("text").alias("text_check"), "hit_spans", "found_items")
+                .dropDuplicates(["text_key", "text_check"])))
+    out = _mark(_add_up(start, text, parts) if parts else start, text, windows)
     return out.withColumn("contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))

@@ -32,8 +32,8 @@ from blotter.llm.frames import text_column, with_arrow_columns
 from blotter.llm.words import BYTE_VALUES, Texts, text_slices, word_hashes
 
 SPACE, WHITE, LETTER, NUMBER, OTHER = range(1, 6)
-#: A transducer that has grown beyond this many transitions starts anew.
-MOST_TRANSITIONS = 2_000_000
+#: A transducer that has grown to this many transitions and remembered pairs starts anew, so that it takes some 100 MB.
+LARGEST = 400_000
 LIMIT = 512
 
 
@@ -85,11 +85,23 @@ class Transducer:
         self.tokens = {bytes([b]) for b in range(256)} | {a + b for a, b in ranks}
         self.prefixes = {t[:n] for t in self.tokens for n in range(1, len(t))}
         self.apart: dict[tuple[bytes, bytes], bool] = {}
-        self._clear()
+        self.states, self.numbers, self.steps, self.size = [], {}, [], 0
+        self._number(((b"", b"", 0),))
 
-    def _clear(self) -> None:
-        start = ((b"", b"", 0),)
-        self.states, self.numbers, self.steps, self.size = [start], {start: 0}, [{}], 0
+    def _number(self, state: tuple) -> int:
+        if state not in self.numbers:
+            self.numbers[state] = len(self.states)
+            self.states.append(state)
+            self.steps.append({})
+        return self.numbers[state]
+
+    def _start_anew(self, state: int) -> int:
+        """Forget all but the first state and ``state``, and return the latter's new number."""
+        kept = self.states[0], self.states[state]
+        for known in (self.apart, self.states, self.numbers, self.steps):
+            known.clear()
+        self.size = 0
+        return [self._number(s) for s in kept][1]
 
     def _encode(self, text: bytes) -> list[bytes]:
         parts = [text[i:i + 1] for i in range(len(text))]
@@ -107,22 +119,18 @@ class Transducer:
 
     def _step(self, state: int, byte: int) -> tuple[int, int]:
         """The next state and the change in the number of tokens."""
+        if self.size + len(self.apart) >= LARGEST:
+            state = self._start_anew(state)
         grown = [(since + bytes([byte]), token, count) for since, token, count in self.states[state]]
         last, change = next((since, count + 1) for since, token, count in grown
                             if since in self.tokens and self._stay_apart(token, since))
         after = (*((since, token, count - change) for since, token, count in grown if since in self.prefixes),
                  (b"", last, 0))
-        if after not in self.numbers:
-            self.numbers[after] = len(self.states)
-            self.states.append(after)
-            self.steps.append({})
-        self.steps[state][byte] = self.numbers[after], change
+        self.steps[state][byte] = self._number(after), change
         self.size += 1
         return self.steps[state][byte]
 
     def count(self, chunk: bytes) -> int:
-        if self.size > MOST_TRANSITIONS:
-            self._clear()
         state, total, steps = 0, 0, self.steps
         for byte in chunk:
             state, change = steps[state].get(byte) or self._step(state, byte)

@@ -8,7 +8,8 @@ texts that agree on a band meet in a bucket.
 Texts with equal shingle sets are one class from the start, so exact copies
 cost nothing further. Buckets are compared in cells of bounded size that hold
 the whole texts, and only pairs whose full shingle sets are similar enough
-leave a cell. A pair is compared in its first common bucket alone, and not at
+leave a cell. A prefix filter there spares texts that share a frame and little
+more, however many, from being compared with each other. A pair is compared in its first common bucket alone, and not at
 all once its texts are already linked through others.
 """
 
@@ -29,9 +30,6 @@ BANDS = 32
 ROWS = 4
 #: Similarity 0.75 as a fraction, so that the comparison is exact.
 SIMILAR = (3, 4)
-#: Pairs whose signatures agree on fewer coordinates are not compared in full. One in a hundred million pairs
-#: of similarity 0.75 does, some hundred times fewer than the bands miss.
-LEAST_AGREEMENT = 0.5
 CELL_BYTES = 4 << 20
 SIGNING_BYTES = 1 << 20
 
@@ -110,26 +108,65 @@ def _classes_only(batch: pa.RecordBatch, text: str) -> list:
     return [pa.array(sizes, pa.int64()), pa.array(classes, pa.int64())]
 
 
+class _RarestShingles:
+    """Which sets of a cell can be similar, by the rarest shingles of each. Sets are in order of size.
+
+    Let shingles be ordered by how rarely they occur in the cell. Of two similar
+    sets x and y, x the smaller, at least 3/4 of y and 6/7 of x are common. So one
+    of the first shingles of y, all but 3/4 and one more, is among those of x, all
+    but 6/7 and one more. Texts with little more than a frame in common share none.
+    """
+
+    def __init__(self, sets: list[np.ndarray]):
+        size = np.array([len(s) for s in sets])
+        owner = np.repeat(np.arange(len(sets)), size)
+        _, shingle, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        order = np.lexsort((shingle, count[shingle], owner))
+        left = np.repeat(np.cumsum(size), size) - np.arange(len(order))
+        common, whole = SIMILAR
+        held = order[left * (common + whole) >= 2 * common * size[owner]]
+        asked = order[left * whole >= common * size[owner]]
+        held = held[np.argsort(shingle[held], kind="stable")]
+        self.holder, self.count = owner[held], np.bincount(shingle[held], minlength=len(count))
+        self.begin = np.cumsum(self.count) - self.count
+        # Only shingles that a set before this one holds are worth asking for.
+        first = np.full(len(count), len(sets))
+        np.minimum.at(first, shingle[held], owner[held])
+        asked = asked[first[shingle[asked]] < owner[asked]]
+        self.asked, self.bounds = shingle[asked], np.searchsorted(owner[asked], np.arange(len(sets) + 1))
+
+    def partners(self, i: int) -> np.ndarray:
+        """For each set before set i, whether the two can be similar."""
+        mine = self.asked[self.bounds[i]:self.bounds[i + 1]]
+        count = self.count[mine]
+        place = np.arange(count.sum()) + np.repeat(self.begin[mine] - np.cumsum(count) + count, count)
+        out = np.zeros(len(self.bounds) - 1, bool)
+        out[self.holder[place]] = True
+        return out[:i]
+
+
 def _links_in_cell(cell: pa.Table) -> pa.Table:
     """Links between similar texts of a cell; of two blocks, only links from one to the other."""
     cell = cell.combine_chunks()
     node, block = cell["node"].to_numpy(), cell["block"].to_numpy()
     band = int(cell["band"][0].as_py())
     apart = cell["first_block"][0].as_py() != cell["second_block"][0].as_py()
-    sets, signed = [], []
+    sets, keys = [], []
     for _, grams, bounds in shingle_sets(cell["text"].chunk(0)):
         sets += [np.unique(grams[bounds[i]:bounds[i + 1]]) for i in range(len(bounds) - 1)]
-        signed.append(signatures(grams, bounds))
-    signed = np.concatenate(signed)
-    keys, size = bands(signed), np.array([len(s) for s in sets])
+        keys.append(bands(signatures(grams, bounds)))
+    order = np.argsort([len(s) for s in sets], kind="stable")
+    node, block, keys, sets = node[order], block[order], np.concatenate(keys)[order], [sets[i] for i in order]
+    size, rarest = np.array([len(s) for s in sets]), _RarestShingles(sets)
     group, links = np.arange(len(node)), []
-    for i in range(len(node) - 1):
-        others = np.arange(i + 1, len(node))
-        others = others[group[others] != group[i]]
+    for i in np.flatnonzero(np.diff(rarest.bounds)):
+        others = np.flatnonzero(group[:i] != group[i])
         if apart:
             others = others[block[others] != block[i]]
+        others = others[size[others] * SIMILAR[1] >= size[i] * SIMILAR[0]]
+        if len(others):
+            others = others[rarest.partners(i)[others]]
         others = others[(keys[others] == keys[i]).argmax(1) == band]
-        others = others[(signed[others] == signed[i]).mean(1) >= LEAST_AGREEMENT]
         if not len(others):
             continue
         theirs = np.concatenate([sets[j] for j in others])

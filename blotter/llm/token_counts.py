@@ -32,8 +32,8 @@ from blotter.llm.frames import text_column, with_arrow_columns
 from blotter.llm.words import BYTE_VALUES, Texts, text_slices, word_hashes
 
 SPACE, WHITE, LETTER, NUMBER, OTHER = range(1, 6)
-#: A transducer that has grown to this many transitions and remembered pairs starts anew, so that it takes some 100 MB.
-LARGEST = 400_000
+#: A transducer that has grown to this many transitions and remembered pairs starts anew, so that it takes some 200 MB.
+LARGEST = 900_000
 LIMIT = 512
 
 

@@ -31,6 +31,18 @@ def merge_offences(store: DataFrame, arrived: DataFrame, order: Sequence[str] =
     return both.groupBy("offence_id").agg(F.max_by("row", "place").alias("row")).select("row.*")
 
 
+def replace_offences(store: DataFrame, arrived: DataFrame, buckets: int, order: Sequence[str] = ("file_name", "line_no")) -> DataFrame:
+    """``merge_offences`` for a ``store`` that holds each offence once, in ``buckets`` by offence_id.
+
+    Only the arrived rows are shuffled. ``last_load`` is 'export' for them; other rows keep theirs.
+    """
+    row = F.struct(*CLEAN_COLUMNS, F.lit("export").alias("last_load"))
+    newest = (arrived.where(F.col("offence_id").isNotNull()).repartition(buckets, "offence_id")
+              .groupBy("offence_id").agg(F.max_by(row, F.struct(*order)).alias("new")))
+    return store.join(newest, "offence_id", "full").select(
+        *[F.when(F.col("new").isNotNull(), F.col("new")[c]).otherwise(F.col(c)).alias(c) for c in [*CLEAN_COLUMNS, "last_load"]])
+
+
 def usable_updates(updates: DataFrame) -> DataFrame:
     """(offence_id, recorded_at, update_id, outcome) of the entries that name an offence, a time and an outcome."""
     return (updates.where("pd_id IS NOT NULL AND recorded_at IS NOT NULL AND resolution <> ''")

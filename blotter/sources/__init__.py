@@ -4,6 +4,7 @@ from blotter.sources.sinks import (
     append_json_report,
     join_files,
     stage_counts,
+    write_buckets,
     write_csv_report,
     write_parquet_table,
     write_partitioned_by_year,
@@ -16,6 +17,7 @@ __all__ = [
     "read_table",
     "stage_counts",
     "table_path",
+    "write_buckets",
     "write_csv_report",
     "write_parquet_table",
     "write_partitioned_by_year",

@@ -41,6 +41,15 @@ def write_parquet_table(df: DataFrame, path: str) -> None:
     df.write.parquet(path)
 
 
+def write_buckets(df: DataFrame, path: str, table: str, column: str, buckets: int) -> None:
+    """Write Parquet to a new folder as the catalog table ``table``, its rows dealt over ``buckets`` by ``column``.
+
+    Joins and groupings by that column then leave the rows where they are. Rows
+    that lie in as many partitions by the column already make one file each.
+    """
+    df.write.format("parquet").bucketBy(buckets, column).option("path", path).saveAsTable(table)
+
+
 def write_partitioned_by_year(df: DataFrame, path: str, column: str = "year") -> None:
     """Write Parquet partitioned by year to a new folder.
 

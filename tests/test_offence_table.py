@@ -43,6 +43,19 @@ def test_three_loads(spark, source, out_dir):
     assert len(superseded_outputs(spark, "offence_table", source, out_dir)) == 3
 
 
+def test_later_loads_leave_the_offences_where_they_are(spark, source, out_dir):
+    table = current_offence_table(spark, source, out_dir)
+    plan = table.groupBy("offence_id").count()._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    # Another application knows the folders only.
+    before = normalised(table.collect())
+    version = next(t.name for t in spark.catalog.listTables() if t.name in spark.sql(f"SHOW CREATE TABLE {offence_table(spark, source, out_dir)}").first()[0]
+                   and t.name.startswith("offence_table_version"))
+    spark.sql(f"DROP TABLE {version}")
+    assert normalised(spark.table(offence_table(spark, source, out_dir)).collect()) == before
+    assert normalised(spark.table(load_outcomes(spark, source, out_dir)).collect()) == before
+
+
 def test_a_failed_load_changes_nothing(spark, source, out_dir):
     name = store_offences(ingest.cleaned_reports(spark, source), source, out_dir)
     reader = spark.table(name)

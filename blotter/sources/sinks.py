@@ -11,7 +11,10 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.sources.settings import setting
+
 COPY_BYTES = 16 << 20
+OPEN_FILES = 32
 
 
 def write_csv_report(df: DataFrame, path: str, header: bool = True,
@@ -53,16 +56,15 @@ def write_buckets(df: DataFrame, path: str, table: str, column: str, buckets: in
 def write_partitioned_by_year(df: DataFrame, path: str, column: str = "year") -> None:
     """Write Parquet partitioned by year to a new folder.
 
-    NULL years land in Spark's default partition and read back as NULL. Rows
-    are sorted by year inside each task so a task keeps one file open at a
-    time instead of one per year. There is no shuffle: offence rows arrive
-    roughly in date order, so most input splits hold one or two years and
-    write one or two files each; a shuffle by year alone would funnel a whole
-    year into one task.
+    NULL years land in Spark's default partition and read back as NULL. A task
+    keeps a file open for each year that it meets, up to ``OPEN_FILES``, and so
+    writes its rows as they come; only what is left beyond that many is sorted. There is
+    no shuffle: offence rows arrive roughly in date order, so most input splits
+    hold one or two years and write one or two files each; a shuffle by year
+    alone would funnel a whole year into one task.
     """
-    (df.sortWithinPartitions(column)
-       .write.partitionBy(column)
-       .parquet(path))
+    with setting(df.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", OPEN_FILES):
+        df.write.partitionBy(column).parquet(path)
 
 
 def stage_counts(counts: DataFrame, table: str, path: str) -> DataFrame:

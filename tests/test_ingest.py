@@ -7,8 +7,10 @@ import glob
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.plans import ingest
+from blotter.sources import write_partitioned_by_year
 from blotter.sources.csv_lines import parse_report_lines
 from tests.conftest import data_dir
 
@@ -128,6 +130,15 @@ def test_stored_tables_round_trip(spark, out_dir):
     assert by_year.where("year IS NULL").count() == cleaned.where("year IS NULL").count() > 0
 
 
+def test_more_years_than_open_files(spark, out_dir):
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    rows = spark.range(300, numPartitions=2).withColumn("year", F.expr("cast(nullif(id % 50, 7) as int)"))
+    write_partitioned_by_year(rows, f"{out_dir}/years")
+    stored = spark.read.parquet(f"{out_dir}/years")
+    assert stored.exceptAll(rows).count() == 0 and stored.count() == 300 and spark.conf.get(key) == before
+
+
 def test_year_filter_prunes_partitions(spark, out_dir):
     source = data_dir("sf0.01")
     by_year = ingest.write_reports_by_year(spark, source, out_dir)

@@ -19,7 +19,7 @@ def merge_offences(store: DataFrame, arrived: DataFrame, order: Sequence[str] =
     An arrived row replaces a stored one whole, NULLs included; of several, the
     last in ``order`` counts. ``source`` says where a row is from, 'export' or
     ``stored``, by default 'store'. Arrived rows without offence_id are left out; stored ones count as
-    one offence. Each task keeps one row per offence before the shuffle.
+    one offence. The rows are shuffled first, so that no task sorts its whole input before.
     """
     def rows(df: DataFrame, source: Column, place: Column) -> DataFrame:
         return df.select("offence_id", F.struct(*CLEAN_COLUMNS, source.alias("source")).alias("row"), place.alias("place"))
@@ -28,7 +28,7 @@ def merge_offences(store: DataFrame, arrived: DataFrame, order: Sequence[str] =
     old = rows(store, F.lit("store") if stored is None else stored, F.lit(None).cast(new.schema["place"].dataType))
     # A NULL place is the smallest, but max_by passes over rows whose order is NULL.
     both = old.union(new).withColumn("place", F.struct("place"))
-    return both.groupBy("offence_id").agg(F.max_by("row", "place").alias("row")).select("row.*")
+    return both.repartition("offence_id").groupBy("offence_id").agg(F.max_by("row", "place").alias("row")).select("row.*")
 
 
 def replace_offences(store: DataFrame, arrived: DataFrame, buckets: int, order: Sequence[str] = ("file_name", "line_no")) -> DataFrame:

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import math
 import os
+import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -35,6 +39,12 @@ def test_the_last_arrived_row_of_an_offence_counts(spark):
     assert {(r.offence_id, r.category) for r in again.collect()} == {g[:2] for g in got} and merged.count() == 4
 
 
+def test_merging_sorts_nothing_before_the_shuffle(spark):
+    rows = cleaned(spark, [{"offence_id": "1"}]).withColumns({"file_name": F.lit("f"), "line_no": F.lit(2)})
+    plan = merge_offences(rows.drop("file_name", "line_no"), rows)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "Sort" not in plan.split("Exchange", 1)[1]
+
+
 def test_merged_rows_become_the_stored_table(spark, out_dir):
     source = data_dir("odd")
     merged = ingest.merge_export_files(spark, source, out_dir)
@@ -83,6 +93,25 @@ def test_near_repeats(spark):
         "A": (2, 1), "B": (2, 0), "C": (1, 0), "D": (2, 0)}
 
 
+def test_near_repeats_of_scattered_incidents(spark):
+    """Places and days made up at random over several regions, compared with every pair."""
+    draw = random.Random(5)
+    made = [{"incident_id": i, "category": draw.choice("AB"), "x": -122.4 + draw.uniform(0, 0.05), "y": 37.7 + draw.uniform(0, 0.01),
+             "incident_date": dt.date(2015, 1, 1) + dt.timedelta(draw.randrange(250))} for i in range(1500)]
+
+    def metres(a, b):
+        (x, y), (u, v) = [(math.radians(r["x"]), math.radians(r["y"])) for r in (a, b)]
+        h = math.sin((v - y) / 2) ** 2 + math.cos(y) * math.cos(v) * math.sin((u - x) / 2) ** 2
+        return 2 * 6_371_000 * math.asin(math.sqrt(h))
+
+    repeats = Counter(b["category"] for b in made if any(
+        a["category"] == b["category"] and 1 <= (b["incident_date"] - a["incident_date"]).days <= 14 and metres(a, b) <= 200 for a in made))
+    rates = near_repeat_rates(cleaned(spark, made))
+    assert {r.category: r.repeats for r in rates.collect()} == repeats and min(repeats.values()) > 20
+    # No row is shuffled once for each day or narrow cell: what is found is stored, and the incidents are joined to it.
+    assert "Generate" not in rates._jdf.queryExecution().executedPlan().toString()
+
+
 def test_resolution_likelihood_ranks_validation_years(spark, out_dir):
     rows = forecasting.resolution_likelihood(spark, data_dir("sf0.01"), out_dir).toPandas()
     train, later = rows[rows.split == "train"], rows[rows.split == "validation"]

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.sources.settings import setting
+from blotter.sources.settings import FILE_BYTES, setting
 
 COPY_BYTES = 16 << 20
 OPEN_FILES = 32
@@ -61,10 +61,11 @@ def write_partitioned_by_year(df: DataFrame, path: str, column: str = "year") ->
     writes its rows as they come; only what is left beyond that many is sorted. There is
     no shuffle: offence rows arrive roughly in date order, so most input splits
     hold one or two years and write one or two files each; a shuffle by year
-    alone would funnel a whole year into one task.
+    alone would funnel a whole year into one task. A row group is never split
+    between tasks, so its size is limited to what one task should read.
     """
     with setting(df.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", OPEN_FILES):
-        df.write.partitionBy(column).parquet(path)
+        df.write.partitionBy(column).option("parquet.block.size", FILE_BYTES).parquet(path)
 
 
 def stage_counts(counts: DataFrame, table: str, path: str) -> DataFrame:

@@ -11,6 +11,7 @@ from blotter.operators.cleaning import clean_reports
 from blotter.plans.common import csv_report
 from blotter.sources import append_json_report, stage_counts, write_partitioned_by_year
 from blotter.sources.csv_lines import ingest_lines, read_incident_csv, read_inferred_csv
+from blotter.sources.settings import SHUFFLE_BYTES, bounded_tasks, byte_count, setting
 from tests.golden import GOLDEN_CSV, golden_lines
 
 
@@ -24,6 +25,26 @@ def test_csv_report_round_trip(spark, out_dir):
     assert len([f for f in os.listdir(f"{out_dir}/report") if f.endswith(".csv")]) == 1
 
 
+def test_no_task_of_a_report_reads_a_large_share_of_a_stored_year(spark, out_dir):
+    # Made-up numbers that do not compress: 80 MB in one file.
+    rows = spark.range(10_000_000, numPartitions=1).select(F.xxhash64("id").alias("n"), F.lit(2015).alias("year"))
+    write_partitioned_by_year(rows, f"{out_dir}/years")
+    tasks = spark.read.parquet(f"{out_dir}/years").where("n is not null").groupBy(F.spark_partition_id().alias("task")).count()
+    read = [r["count"] for r in csv_report(tasks, f"{out_dir}/report").collect()]
+    assert sum(read) == 10_000_000 and max(read) <= 5_000_000
+
+
+def test_report_tasks_keep_lower_limits_of_the_session(spark):
+    files, shuffles = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(files), spark.conf.get(shuffles)
+    with setting(spark, files, "1m"):
+        with bounded_tasks(spark):
+            assert (spark.conf.get(files), spark.conf.get(shuffles)) == (str(1 << 20), str(SHUFFLE_BYTES))
+        assert spark.conf.get(files) == "1m"
+    assert (spark.conf.get(files), spark.conf.get(shuffles)) == before
+    assert [byte_count(size) for size in ("16k", "64MB", "7b", "7")] == [16 << 10, 64 << 20, 7, 7]
+
+
 def test_json_dashboard_appends(spark, out_dir):
     df = spark.createDataFrame([(1, "x")], "n bigint, s string")
     append_json_report(df, f"{out_dir}/dash")

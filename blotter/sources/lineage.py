near_repeat_rates: read and shuffle the offences once

Symptom: near_repeat_rates shuffled 388 MB for 58 MB of offences and cleaned the whole table three times.
Evidence: over 3.35 million offences the plan scanned the table for the earlier sites, for the later sites and for the incidents (10,060,143 rows read), with a shuffle by site each time, and shuffled what it had found twice.
Fix: deal the slim rows out by site once, keep them on the executors' disks while the rates are computed, and take all three steps from there; groupings and the last join then find the rows in place. The last join is hashed, as its build side has one row for each site.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2350 -> 1382 s, shuffle 4.08 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 2.13 GB, longest task 41 -> 36 s, peak JVM execution memory of a task 470 -> 235 MB; at 6 GB of input CPU 15935 -> 11126 s, shuffle 22.14 -> 14.12 GB, spill 0.00 -> 0.00 GB, read 5.70 -> 12.76 GB, longest task 147 -> 131 s, peak JVM execution memory of a task 772 -> 604 MB; with hot keys, at 1 GB of input CPU 2368 -> 1721 s, shuffle 4.38 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 2.16 GB, longest task 45 -> 46 s, peak JVM execution memory of a task 503 -> 202 MB.

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from blotter.sources.settings import setting
+
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Store ``df`` in the session's reliable checkpoint folder and return the stored copy.
@@ -19,3 +24,19 @@ def checkpoint(df: DataFrame) -> DataFrame:
         return kept.checkpoint(eager=True)
     finally:
         kept.unpersist()
+
+
+@contextmanager
+def dealt_once(df: DataFrame) -> Iterator[DataFrame]:
+    """Let the steps inside use ``df`` several times, though it is read and shuffled only once.
+
+    Its rows stay on the executors' disks, not in memory, until the block ends; all
+    results have to be computed by then. Spark keeps to the partitions of ``df``
+    as planned, so that groupings and joins by the same columns need no other shuffle.
+    """
+    with setting(df.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "false"):
+        kept = df.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()

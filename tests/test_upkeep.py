@@ -112,6 +112,24 @@ def test_near_repeats_of_scattered_incidents(spark):
     assert "Generate" not in rates._jdf.queryExecution().executedPlan().toString()
 
 
+def test_near_repeats_read_the_offences_once(spark):
+    """Made-up rows, one of them repeated and some without what they need to count."""
+    follows = {"incident_id": 2, "category": "A", "x": 1.0, "y": 1.0, "incident_date": dt.date(2015, 1, 2)}
+    rows = [{**follows, "incident_id": 1, "incident_date": dt.date(2015, 1, 1)}, follows, follows,
+            *[{**follows, "incident_id": 3, c: None} for c in ("category", "x", "y", "incident_date")], {**follows, "incident_id": None}]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    made = cleaned(spark, rows)
+    rates = near_repeat_rates(made.mapInArrow(counted, made.schema))
+    assert [tuple(r) for r in rates.collect()] == [("A", 2, 1, 50.0)]
+    assert read.value == len(rows)
+
+
 def test_resolution_likelihood_ranks_validation_years(spark, out_dir):
     rows = forecasting.resolution_likelihood(spark, data_dir("sf0.01"), out_dir).toPandas()
     train, later = rows[rows.split == "train"], rows[rows.split == "validation"]

@@ -26,13 +26,22 @@ def _with_ids(df: DataFrame) -> DataFrame:
     return df.where(F.col("incident_id").isNotNull())
 
 
-def incident_category_counts(df: DataFrame) -> DataFrame:
-    """(incident_id, category, n): rows per category inside each incident."""
-    return (_with_ids(df).where(F.col("category").isNotNull())
+def incident_category_counts(df: DataFrame, only_ids: bool = True) -> DataFrame:
+    """(incident_id, category, n): rows per category inside each incident.
+
+    Rows without an incident are left out, or count as one unless ``only_ids``.
+    """
+    return ((_with_ids(df) if only_ids else df).where(F.col("category").isNotNull())
             .groupBy("incident_id", "category")
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+def incident_categories(df: DataFrame) -> DataFrame:
+    """(incident_id, cats): the category counts of each incident, and of all rows without one, in one list."""
+    return (incident_category_counts(df, only_ids=False).groupBy("incident_id")
+            .agg(F.collect_list(F.struct("category", "n")).alias("cats")))
+
+
 def multi_offence_incidents(df: DataFrame) -> DataFrame:
     """(incident_id, n) for incidents with more than one row, repeats counted."""
     return (_with_ids(df).groupBy("incident_id")
@@ -59,8 +68,7 @@ def incident_companions(df: DataFrame, anchor: str = "VEHICLE THEFT",
     row already make the incident a multi-offence one, so no separate
     incident count is needed.
     """
-    anchored = (incident_category_counts(df).groupBy("incident_id")
-                .agg(F.collect_list(F.struct("category", "n")).alias("cats"))
+    anchored = (_with_ids(incident_categories(df))
                 .where(F.exists("cats", lambda c: c["category"] == F.lit(anchor))))
 
     def companion(c):
@@ -145,9 +153,7 @@ def category_dependencies(df: DataFrame) -> DataFrame:
     The denominator counts rows, not incidents, so this is not rule
     confidence. Both directions of every pair are listed.
     """
-    counts = (df.where(F.col("category").isNotNull()).groupBy("incident_id", "category")
-              .agg(F.count(F.lit(1)).alias("n")))
-    incidents = counts.groupBy("incident_id").agg(F.array_sort(F.collect_list(F.struct("category", "n"))).alias("cats"))
+    incidents = incident_categories(df).withColumn("cats", F.array_sort("cats"))
 
     def entries(c, i):
         """The category's rows, and one shared incident with every category after it."""

@@ -7,9 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.operators import association, summaries
 from blotter.plans import forecasting, mining, reports
-from blotter.plans.common import cleaned_reports
+from blotter.plans.common import cleaned_reports, offence_classes
 from blotter.plans.offence_table import store_offences
+from blotter.sources.lineage import computed_once
 
 REPORTS = (
     reports.monthly_category_report,
@@ -42,6 +44,17 @@ def report_measures(name: str, report: DataFrame) -> DataFrame:
             .select("report", "labels", "m.*"))
 
 
+def shared_steps(spark: SparkSession, source_dir: str, stored_table: str) -> list[DataFrame]:
+    """What more than one report or forecast works out from the stored table, as each of them writes it."""
+    rows = cleaned_reports(spark, source_dir, stored_table)
+    return [
+        summaries.monthly_category_counts(rows),
+        summaries.class_counts(rows, offence_classes(spark, source_dir)),
+        association.incident_categories(rows),
+        forecasting.forecast_grid(spark, source_dir, stored_table=stored_table),
+    ]
+
+
 def nightly_report_run(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the cleaned offences, write all reports and map layers, train the count model and publish its forecasts.
 
@@ -49,8 +62,9 @@ def nightly_report_run(spark: SparkSession, source_dir: str, out_dir: str | None
     alone. Returns the numbers of all reports in one table.
     """
     stored = store_offences(cleaned_reports(spark, source_dir), source_dir, out_dir, by_year=True)
-    made = [report_measures(report.__name__, report(spark, source_dir, out_dir, stored_table=stored)) for report in REPORTS]
-    for job in (reports.incident_weights, reports.resolution_points, forecasting.train_count_model,
-                forecasting.forecast_district_counts, forecasting.alarming_district_forecast):
-        job(spark, source_dir, out_dir, stored_table=stored)
+    with computed_once(*shared_steps(spark, source_dir, stored)):
+        made = [report_measures(report.__name__, report(spark, source_dir, out_dir, stored_table=stored)) for report in REPORTS]
+        for job in (reports.incident_weights, reports.resolution_points, forecasting.train_count_model,
+                    forecasting.forecast_district_counts, forecasting.alarming_district_forecast):
+            job(spark, source_dir, out_dir, stored_table=stored)
     return reduce(DataFrame.unionByName, made)

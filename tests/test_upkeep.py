@@ -10,10 +10,13 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from blotter.operators import association
 from blotter.operators.merging import apply_spellings, merge_offences, spelling_variants
 from blotter.operators.repeats import near_repeat_rates
 from blotter.operators.resolution import fit_resolution_model, resolution_likelihood, resolution_rows
 from blotter.plans import forecasting, ingest, mining, nightly, reports
+from blotter.plans.common import cleaned_reports
+from blotter.plans.offence_table import offence_table
 from blotter.schema import CLEAN_SCHEMA
 from tests.compare import normalised
 from tests.conftest import data_dir
@@ -154,3 +157,34 @@ def test_nightly_run_gives_the_reports_of_the_single_jobs(spark, out_dir):
         want = nightly.report_measures(name, job(spark, source, f"{out_dir}/single"))
         assert normalised(got.where(F.col("report") == name).collect()) == normalised(want.collect()) != []
     assert got.select("report", "labels", "measure").distinct().count() == got.count()
+
+
+def test_nightly_run_computes_shared_steps_once(spark, out_dir, monkeypatch):
+    sources = {}
+
+    def noting(write):
+        def note(result, path, **options):
+            leaves = result._jdf.queryExecution().optimizedPlan().collectLeaves()
+            sources[path.removeprefix(f"{out_dir}/").removeprefix("dashboard/").split("/")[0]] = {
+                leaves.apply(i).nodeName() for i in range(leaves.size())}
+            return write(result, path, **options)
+        return note
+
+    for plans in (mining, reports):
+        for write in ("csv_report", "json_dashboard"):
+            monkeypatch.setattr(plans, write, noting(getattr(plans, write)))
+    nightly.nightly_report_run(spark, data_dir("sf0.001"), out_dir)
+    kept = {name for name, leaves in sources.items() if leaves == {"InMemoryRelation"}}
+    assert kept == {"monthly_category_report", "collar_class_shares", "collar_yearly_peaks", "vehicle_theft_companions",
+                    "larceny_theft_companions", "top_category_dependencies"}
+    rows = cleaned_reports(spark, data_dir("sf0.001"), offence_table(spark, data_dir("sf0.001"), out_dir))
+    assert "InMemoryRelation" not in association.incident_categories(rows)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_rows_without_incident_accompany_nothing(spark):
+    rows = cleaned(spark, [{"incident_id": i, "category": c} for i, c in [
+        (1, "VEHICLE THEFT"), (1, "A"), (1, "A"), (1, None), (None, "VEHICLE THEFT"), (None, "A"), (None, "A"), (None, "B"), (None, "B")]])
+    assert [tuple(r) for r in association.companion_totals(rows).collect()] == [("A", 2)]
+    # Rows without an incident still count as rows of their category.
+    assert {tuple(r) for r in association.category_dependencies(rows).collect()} == {
+        ("VEHICLE THEFT", "A", 1 / 2), ("A", "VEHICLE THEFT", 1 / 4)}

@@ -6,11 +6,13 @@ import datetime as dt
 import math
 import os
 import random
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from blotter.operators import association
+from blotter.operators import repeats as repeats_operator
 from blotter.operators.merging import apply_spellings, merge_offences, spelling_variants
 from blotter.operators.repeats import near_repeat_rates
 from blotter.operators.resolution import fit_resolution_model, resolution_likelihood, resolution_rows
@@ -18,6 +20,7 @@ from blotter.plans import forecasting, ingest, mining, nightly, reports
 from blotter.plans.common import cleaned_reports
 from blotter.plans.offence_table import offence_table
 from blotter.schema import CLEAN_SCHEMA
+from blotter.sources.lineage import checkpoint
 from tests.compare import normalised
 from tests.conftest import data_dir
 
@@ -96,7 +99,7 @@ def test_near_repeats(spark):
         "A": (2, 1), "B": (2, 0), "C": (1, 0), "D": (2, 0)}
 
 
-def test_near_repeats_of_scattered_incidents(spark):
+def test_near_repeats_of_scattered_incidents(spark, monkeypatch):
     """Places and days made up at random over several regions, compared with every pair."""
     draw = random.Random(5)
     made = [{"incident_id": i, "category": draw.choice("AB"), "x": -122.4 + draw.uniform(0, 0.05), "y": 37.7 + draw.uniform(0, 0.01),
@@ -109,10 +112,19 @@ def test_near_repeats_of_scattered_incidents(spark):
 
     repeats = Counter(b["category"] for b in made if any(
         a["category"] == b["category"] and 1 <= (b["incident_date"] - a["incident_date"]).days <= 14 and metres(a, b) <= 200 for a in made))
+    plans = []
+
+    def noting(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(df)
+
+    monkeypatch.setattr(repeats_operator, "checkpoint", noting)
     rates = near_repeat_rates(cleaned(spark, made))
     assert {r.category: r.repeats for r in rates.collect()} == repeats and min(repeats.values()) > 20
     # No row is shuffled once for each day or narrow cell: what is found is stored, and the incidents are joined to it.
     assert "Generate" not in rates._jdf.queryExecution().executedPlan().toString()
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*)", plans[0])
+    assert any(keys.startswith("region") for keys in shuffles) and not any("cell" in keys for keys in shuffles)
 
 
 def test_near_repeats_read_the_offences_once(spark):
